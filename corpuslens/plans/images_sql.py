@@ -86,3 +86,9 @@ HOLDOUT_SPLIT_SQL = _TENSORS + """
          FROM valid WHERE split = 'train')
 SELECT image_id, CASE WHEN r <= floor(0.8 * n) THEN 'fit' ELSE 'validation' END AS role FROM tr
 """
+
+ATTACH_LABELS_SQL = """
+WITH l AS (SELECT DISTINCT path, label FROM image_labels),
+one AS (SELECT path, min(label) AS label FROM l GROUP BY path HAVING count(*) = 1)
+SELECT f.path, one.label FROM image_files f JOIN one USING (path)
+"""
