@@ -38,13 +38,19 @@ def max_pool2(x: np.ndarray) -> np.ndarray:
 
 
 def adaptive_avg(x: np.ndarray, grid: int) -> np.ndarray:
-    """Average pooling of (N, H, W) into (N, grid, grid) nearly equal cells."""
-    rows = np.array_split(np.arange(x.shape[1]), grid)
-    cols = np.array_split(np.arange(x.shape[2]), grid)
+    """Average pooling of (N, H, W) into (N, grid, grid) cells.
+
+    Cell i covers rows floor(i * H / grid) to ceil((i + 1) * H / grid), so
+    maps smaller than the grid repeat their values instead of leaving cells
+    empty.
+    """
+    h, w = x.shape[1], x.shape[2]
     out = np.empty((x.shape[0], grid, grid), dtype=np.float32)
-    for i, r in enumerate(rows):
-        for j, c in enumerate(cols):
-            out[:, i, j] = x[:, r[0]:r[-1] + 1, c[0]:c[-1] + 1].mean(axis=(1, 2))
+    for i in range(grid):
+        r0, r1 = (i * h) // grid, -(-((i + 1) * h) // grid)
+        for j in range(grid):
+            c0, c1 = (j * w) // grid, -(-((j + 1) * w) // grid)
+            out[:, i, j] = x[:, r0:max(r1, r0 + 1), c0:max(c1, c0 + 1)].mean(axis=(1, 2))
     return out
 
 
@@ -53,7 +59,7 @@ def _relu(v: np.ndarray) -> np.ndarray:
 
 
 def conv_pool_features(batch: np.ndarray, grid: int = 4) -> np.ndarray:
-    """Features of images ``batch`` (N, H, W, C), H and W at least 10.
+    """Features of images ``batch`` (N, H, W, C), H and W at least 8.
 
     Returns (N, grid * grid * MAPS_PER_CHANNEL * C) float32 values.
     """
