@@ -1,33 +1,24 @@
-"""Joins against lookup tables whose size is checked before broadcasting.
-
-Word lists, dictionaries and class-name tables are normally tiny, so shipping
-them to every task avoids shuffling the token table.  The hint is only given
-after counting the lookup side: past ``max_rows`` the join falls back to a
-plain (sort-merge, AQE-managed) join instead of risking executor memory.
+"""Joins against lookup tables (word lists, dictionaries, class names).
+
+Lookup tables are joined without an unconditional broadcast hint.  Spark's
+planner broadcasts a side only when its size estimate (from the files it is
+read from) is below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks with the measured size of shuffled stages; past the bound
+the join stays a sort-merge join.  The small word lists therefore ship to
+every task and the token table is never shuffled for them, while a lookup
+table that grew large falls back to a shuffle join instead of exhausting
+executor memory.  Explicit ``broadcast()`` hints are used only for tables
+whose size is bounded by construction (for example one row per partition).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup rows that may be broadcast.  Word lists are a few dozen bytes a row,
-# so this keeps a broadcast well under a hundred megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
-
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting the lookup when it is small.
 
-    The columns of ``big`` keep their order; lookup columns follow.
-    """
-    joined = big.join(bounded_broadcast(small, max_rows), on, how)
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a lookup table; the columns of ``big`` keep their order
+    and lookup columns follow."""
+    joined = big.join(small, on, how)
     added = [c for c in joined.columns if c not in big.columns]
     return joined.select(*big.columns, *added)

@@ -8,29 +8,25 @@ number cannot be placed and are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGE_COLUMNS = ["doc", "page", "page_uid", "text", "lang", "extracted_at"]
 PAGE_KEY = ["doc", "page"]
 
 
-def newest_first():
-    """Ordering of extractions of one page: newest first, larger uid first."""
-    return [F.col("extracted_at").desc(), F.col("page_uid").desc()]
-
-
 def latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
     """Keep one row per ``key``: the latest extraction, ties to the larger uid.
 
-    Written as ``row_number() = 1`` so Spark plans a partial per-partition
-    group limit before the shuffle on ``key``: repeated extractions and copies
-    are dropped map-side and only one row per key and partition moves.
+    An aggregate ``max_by(row, (extracted_at, page_uid))``: partial aggregation
+    drops older versions and copies map-side, so at most one row per key and
+    partition is shuffled.  Rows equal in both ordering fields are copies, so
+    the pick is deterministic.
     """
-    w = Window.partitionBy(*key).orderBy(*newest_first())
-    return (df.withColumn("_version", F.row_number().over(w))
-              .where(F.col("_version") == 1)
-              .drop("_version"))
+    values = [c for c in df.columns if c not in key]
+    order = F.struct("extracted_at", "page_uid")
+    picked = df.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_row"))
+    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def current_pages(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
