@@ -11,6 +11,7 @@ from corpuslens.sources.tables import read_table
 from corpuslens.sources.word_lists import keyword_set, stop_word_set
 
 ANCHOR_LIST = "anchors_en"
+DANISH_ANCHOR_LIST = "anchors_da"
 FOCUS_BOOK = "Den lange vinter"
 MIN_COUNT_EXCLUSIVE = 10
 
@@ -23,12 +24,12 @@ def line_pairs(spark: SparkSession, base_dir: str, keys: list[str], split: bool
 
 
 def anchor_counts(spark: SparkSession, base_dir: str, by: list[str] | None = None,
-                  book: str | None = None) -> DataFrame:
+                  book: str | None = None, anchor_list: str = ANCHOR_LIST) -> DataFrame:
     """Pair counts for anchor first words after the alphanumeric re-split."""
     pairs = line_pairs(spark, base_dir, ["book"], split=True)
     if book is not None:
         pairs = pairs.where(F.col("book") == book)
-    anchors = keyword_set(read_table(spark, base_dir, "keyword_lists"), ANCHOR_LIST)
+    anchors = keyword_set(read_table(spark, base_dir, "keyword_lists"), anchor_list)
     return collocations.follower_counts(pairs, anchors, by)
 
 
@@ -80,6 +81,13 @@ def anchor_followers(spark: SparkSession, base_dir: str,
     return anchor_counts(spark, base_dir).where(F.col("n") > min_count_exclusive)
 
 
+def danish_anchor_followers(spark: SparkSession, base_dir: str,
+                            min_count_exclusive: int = MIN_COUNT_EXCLUSIVE) -> DataFrame:
+    """The same frequent-follower table for the Danish anchor list."""
+    counts = anchor_counts(spark, base_dir, anchor_list=DANISH_ANCHOR_LIST)
+    return counts.where(F.col("n") > min_count_exclusive)
+
+
 def exclusive_followers(spark: SparkSession, base_dir: str, book: str = FOCUS_BOOK,
                         k: int = 10) -> DataFrame:
     """In one book, the top ``k`` words per anchor that follow only that anchor."""

@@ -86,3 +86,9 @@ WORD_GRAPH_VERTICES_SQL = _BASE + """
 , e AS (SELECT w1, w2 FROM pairs GROUP BY w1, w2 HAVING count(*) > 10)
 SELECT w1 AS word FROM e UNION SELECT w2 FROM e
 """
+
+DANISH_ANCHOR_FOLLOWERS_SQL = _BASE + """
+SELECT w1, w2, count(*) AS n FROM spairs
+WHERE w1 IN (SELECT word FROM keyword_lists WHERE list_name = 'anchors_da')
+GROUP BY w1, w2 HAVING count(*) > 10
+"""

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import sections
+from corpuslens.operators import frequency, sections, tokens
 from corpuslens.operators.ordering import global_ordinal
 from corpuslens.operators.upsert import upsert_latest
 from corpuslens.session import scratch_path
@@ -58,6 +58,18 @@ def label_sections(spark: SparkSession, base_dir: str) -> DataFrame:
     return sections.label_sections(_current(spark, base_dir, ["doc", "page", "text"]))
 
 
+def section_top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of every anthology section, ties kept.
+
+    Pages are labelled with their section first; pages before the first
+    section marker, or in sections without a title, are left out.
+    """
+    cur = _current(spark, base_dir, ["doc", "page", "text"])
+    labelled = sections.label_sections(cur).where(F.col("section").isNotNull())
+    toks = tokens.tokenize(cur.join(labelled, ["doc", "page"]), ["doc", "section"])
+    return frequency.top_words(toks.drop("pos"), k, by=["doc", "section"])
+
+
 def _write_current(df: DataFrame, path: str) -> None:
     # The key shuffle of the version pick already groups rows by (doc, page);
     # sorting inside each file keeps row-group statistics selective on doc.

@@ -1,6 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what the page jobs return."""
 
+from corpuslens.functions.text import WORD_PATTERN_RE2
+
 _WS = " \t\n\r\f\v" + chr(160)
+_PATTERN = WORD_PATTERN_RE2.replace("'", "''")
 
 _BASE = """
 WITH cur AS (
@@ -45,7 +48,7 @@ PAGE_ORDINALS_SQL = _BASE + """
 SELECT doc, page, row_number() OVER (ORDER BY doc, page) AS ordinal FROM cur
 """
 
-LABEL_SECTIONS_SQL = _BASE + f"""
+_SECTIONS = _BASE + f"""
 , contents AS (
   SELECT doc, list_filter(list_transform(string_split(text, chr(10)), lambda x: trim(x, '{_WS}')),
                           lambda x: x <> '' AND x <> 'INDHOLD') AS titles
@@ -60,11 +63,25 @@ LABEL_SECTIONS_SQL = _BASE + f"""
   SELECT d.doc, d.page,
          (SELECT max(m.k) FROM markers m WHERE m.doc = d.doc AND m.page <= d.page) AS k
   FROM docs d
+), labelled AS (
+  SELECT o.doc, o.page, CASE WHEN o.k <= len(c.titles) THEN c.titles[o.k] END AS section
+  FROM owner o JOIN contents c USING (doc)
 )
-SELECT o.doc, o.page, CASE WHEN o.k <= len(c.titles) THEN c.titles[o.k] END AS section
-FROM owner o JOIN contents c USING (doc)
 """
 
+LABEL_SECTIONS_SQL = _SECTIONS + "SELECT doc, page, section FROM labelled"
+
 INGEST_PAGES_SQL = _BASE + _CURRENT
 
 MERGE_PAGE_UPDATES_SQL = _BASE + _CURRENT
+
+SECTION_TOP_WORDS_SQL = _SECTIONS + f"""
+, tok AS (
+  SELECT l.doc, l.section, unnest(regexp_extract_all(lower(c.text), '{_PATTERN}')) AS word
+  FROM labelled l JOIN cur c USING (doc, page) WHERE l.section IS NOT NULL
+)
+SELECT doc, section, word, n, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT doc, section, word, count(*) AS n,
+         rank() OVER (PARTITION BY doc, section ORDER BY count(*) DESC) AS rnk
+  FROM tok GROUP BY doc, section, word) WHERE rnk <= 10
+"""

@@ -49,6 +49,7 @@ CASES = [
     (novels.shared_anchor_followers, novels_sql.SHARED_ANCHOR_FOLLOWERS_SQL),
     (novels.anchor_followers, novels_sql.ANCHOR_FOLLOWERS_SQL),
     (novels.exclusive_followers, novels_sql.EXCLUSIVE_FOLLOWERS_SQL),
+    (novels.danish_anchor_followers, novels_sql.DANISH_ANCHOR_FOLLOWERS_SQL),
     (novels.remove_stop_followers, novels_sql.REMOVE_STOP_FOLLOWERS_SQL),
     (novels.word_graph_edges, novels_sql.WORD_GRAPH_EDGES_SQL),
     (novels.word_graph_vertices, novels_sql.WORD_GRAPH_VERTICES_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (pages.number_pages, pages_sql.NUMBER_PAGES_SQL),
     (pages.page_ordinals, pages_sql.PAGE_ORDINALS_SQL),
     (pages.label_sections, pages_sql.LABEL_SECTIONS_SQL),
+    (pages.section_top_words, pages_sql.SECTION_TOP_WORDS_SQL),
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
     (pages.merge_page_updates, pages_sql.MERGE_PAGE_UPDATES_SQL),
     (topics.document_term_counts, topics_sql.DOCUMENT_TERM_COUNTS_SQL),
