@@ -49,7 +49,6 @@ CASES = [
     (novels.shared_anchor_followers, novels_sql.SHARED_ANCHOR_FOLLOWERS_SQL),
     (novels.anchor_followers, novels_sql.ANCHOR_FOLLOWERS_SQL),
     (novels.exclusive_followers, novels_sql.EXCLUSIVE_FOLLOWERS_SQL),
-    (novels.danish_anchor_followers, novels_sql.DANISH_ANCHOR_FOLLOWERS_SQL),
     (novels.remove_stop_followers, novels_sql.REMOVE_STOP_FOLLOWERS_SQL),
     (novels.word_graph_edges, novels_sql.WORD_GRAPH_EDGES_SQL),
     (novels.word_graph_vertices, novels_sql.WORD_GRAPH_VERTICES_SQL),
@@ -88,6 +87,13 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
+def test_danish_anchor_followers_at_larger_scale(spark, data_root):
+    """Danish anchors are rare in the smaller novels; the larger set has frequent pairs."""
+    sf = os.path.join(data_root, "sf0.1")
+    assert_same_rows(novels.danish_anchor_followers(spark, sf),
+                     novels_sql.DANISH_ANCHOR_FOLLOWERS_SQL, sf)
+
+
 @pytest.mark.parametrize("job,sql", [
     (report_words.top_words_by_theme, report_words_sql.TOP_WORDS_BY_THEME_SQL),
     (report_words.word_counts, report_words_sql.WORD_COUNTS_SQL),
