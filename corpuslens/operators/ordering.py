@@ -121,3 +121,27 @@ def fill_down(df: DataFrame, group_cols: list[str], order_col: str, value_col: s
                  .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(inner),
                                              F.col("_carry")))
                  .drop("_blk", "_carry"))
+
+
+def running_total(df: DataFrame, group_cols: list[str], order_col: str, value_col: str,
+                  out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``out`` = sum of ``value_col`` over the rows of the same group at or before
+    this one by ``order_col`` (an integer column unique within a group).
+
+    Sums run inside blocks of ``block`` order values; each block adds the total
+    of the earlier blocks of its group, taken from a per-block summary, so a
+    very long group is spread over many tasks.  Null values add nothing.
+    """
+    keyed = df.withColumn("_blk", _block(order_col, block))
+    sums = keyed.groupBy(*group_cols, "_blk").agg(
+        F.coalesce(F.sum(value_col), F.lit(0)).alias("_s"))
+    before = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sums.select(*group_cols, "_blk",
+                          F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = F.coalesce(F.sum(value_col).over(inner), F.lit(0)) + F.col("_offset")
+    return (keyed.join(offsets, [*group_cols, "_blk"])
+                 .withColumn(out, running)
+                 .drop("_blk", "_offset"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.functions.text import words
 from corpuslens.operators.joins import lookup_join
+from corpuslens.operators.ordering import running_total
 
 POSITIVE = "positive"
 NEGATIVE = "negative"
@@ -41,18 +43,37 @@ def polarity_counts(tagged: DataFrame) -> DataFrame:
                   .groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")))
 
 
-def document_sentiment(tokens: DataFrame, lexicon: DataFrame, docs: DataFrame,
-                       key: str = "doc") -> DataFrame:
-    """Per document: positive and negative word occurrences and the net score.
+def document_sentiment(per_page: DataFrame, key: str = "doc") -> DataFrame:
+    """Per document: positive and negative word occurrences and the net score,
+    summed from the per-page totals of :func:`page_polarity` (every page has a
+    row there, so documents without any lexicon word get zeros)."""
+    return (per_page.groupBy(key)
+                    .agg(F.sum("positive").cast("long").alias("positive"),
+                         F.sum("negative").cast("long").alias("negative"))
+                    .withColumn("net", F.col("positive") - F.col("negative")))
 
-    ``docs`` lists every document (one row each) so documents without any
-    lexicon word still get zeros.  A word listed with both polarities counts
-    in both.
+
+def page_polarity(pages: DataFrame, lexicon: DataFrame, keys: list[str],
+                  text_col: str = "text") -> DataFrame:
+    """Per row of ``pages`` (one per ``keys``): polarity totals of its words.
+
+    Rows without words keep one null word (``explode_outer``), so they get
+    zeros without a join back to the page list; the lexicon join is a
+    size-checked broadcast, and the aggregation groups on the page key the
+    current-page pick is already partitioned by, so no further shuffle runs.
+    """
+    toks = pages.select(*keys, F.explode_outer(words(F.col(text_col))).alias("word"))
+    tagged = lookup_join(toks, lexicon.select("word", "sentiment"), "word", "left")
+    return polarity_totals(tagged, keys)
+
+
+def sentiment_curve(per_page: DataFrame, doc: str = "doc", page: str = "page") -> DataFrame:
+    """Add ``running_net``: the net score of the document's pages up to and
+    including this one in page order.
+
+    ``per_page`` holds one row per page with its ``net`` score.  The running
+    score is summed in blocks of pages, so one very long document does not
+    land in one task.
     """
-    tagged = lookup_join(tokens.select(key, "word"), lexicon.select("word", "sentiment"), "word")
-    totals = polarity_totals(tagged, [key])
-    return (docs.select(key).join(totals, key, "left")
-                .select(key,
-                        F.coalesce("positive", F.lit(0)).cast("long").alias("positive"),
-                        F.coalesce("negative", F.lit(0)).cast("long").alias("negative"),
-                        F.coalesce("net", F.lit(0)).cast("long").alias("net")))
+    return (running_total(per_page, [doc], page, "net", "running_net")
+            .withColumn("running_net", F.col("running_net").cast("long")))

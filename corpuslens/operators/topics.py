@@ -146,3 +146,18 @@ def dominant_topic(shares: DataFrame, doc_key: list[str] | None = None) -> DataF
     arr = F.col("_arr")
     return (shares.withColumn("_arr", vector_to_array("topic_shares"))
                   .select(*key, (F.array_position(arr, F.array_max(arr))).cast("int").alias("topic")))
+
+
+def topic_shares_long(shares: DataFrame, doc_key: list[str] | None = None) -> DataFrame:
+    """``doc_key, topic, share, dominant``: one row per document and topic.
+
+    Topics are 1-based; ``dominant`` marks the topic with the largest share
+    (the first such topic on a tie), so every document has exactly one.
+    """
+    key = doc_key or DOC_KEY
+    arr = F.col("_arr")
+    return (shares.select(*key, vector_to_array("topic_shares").alias("_arr"))
+                  .select(*key, F.array_position(arr, F.array_max(arr)).cast("int").alias("_top"),
+                          F.posexplode(arr).alias("_pos", "share"))
+                  .select(*key, (F.col("_pos") + 1).cast("int").alias("topic"), "share",
+                          ((F.col("_pos") + 1) == F.col("_top")).alias("dominant")))

@@ -8,16 +8,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import frequency, sections, tokens
+from corpuslens.operators import collocations, frequency, sections, tokens
 from corpuslens.operators.ordering import global_ordinal
 from corpuslens.operators.upsert import upsert_latest
 from corpuslens.session import scratch_path
 from corpuslens.sources.pages import PAGE_COLUMNS, current_pages, pages_without_number
 from corpuslens.sources.tables import read_table
+from corpuslens.sources.word_lists import keyword_set
 
 # Extractions before this instant form the base table of the merge job.
 MERGE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
+# Keyword list whose words anchor the section follower counts (Danish he / she).
+SECTION_ANCHOR_LIST = "anchors_da"
+
 
 def _current(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     return current_pages(read_table(spark, base_dir, "report_pages"), columns)
@@ -70,6 +74,23 @@ def section_top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     return frequency.top_words(toks.drop("pos"), k, by=["doc", "section"])
 
 
+def section_anchor_followers(spark: SparkSession, base_dir: str,
+                             anchor_list: str = SECTION_ANCHOR_LIST) -> DataFrame:
+    """How often each word follows each anchor word within every titled section.
+
+    Pages are labelled with their section, adjacent word pairs are formed on
+    every page of a titled section and re-split at non-alphanumeric
+    characters (as the novel follower jobs do), and pairs whose first word is
+    an anchor are counted per (doc, section).
+    """
+    cur = _current(spark, base_dir, ["doc", "page", "text"])
+    labelled = sections.label_sections(cur).where(F.col("section").isNotNull())
+    pairs = collocations.alnum_split(
+        collocations.bigrams(cur.join(labelled, ["doc", "page"]), ["doc", "section"]))
+    anchors = keyword_set(read_table(spark, base_dir, "keyword_lists"), anchor_list)
+    return collocations.follower_counts(pairs, anchors, by=["doc", "section"])
+
+
 def _write_current(df: DataFrame, path: str) -> None:
     # The key shuffle of the version pick already groups rows by (doc, page);
     # sorting inside each file keeps row-group statistics selective on doc.

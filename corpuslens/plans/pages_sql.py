@@ -85,3 +85,19 @@ SELECT doc, section, word, n, CAST(rnk AS INTEGER) AS rank FROM (
          rank() OVER (PARTITION BY doc, section ORDER BY count(*) DESC) AS rnk
   FROM tok GROUP BY doc, section, word) WHERE rnk <= 10
 """
+
+SECTION_ANCHOR_FOLLOWERS_SQL = _SECTIONS + f"""
+, arr AS (
+  SELECT l.doc, l.section, regexp_extract_all(lower(c.text), '{_PATTERN}') AS w
+  FROM labelled l JOIN cur c USING (doc, page) WHERE l.section IS NOT NULL
+), idx AS (
+  SELECT doc, section, w, unnest(range(1, len(w))) AS i FROM arr WHERE len(w) >= 2
+), sp AS (
+  SELECT doc, section,
+         string_split_regex(w[i] || ' ' || w[i + 1], '[^\\p{{L}}\\p{{Nd}}]+') AS parts
+  FROM idx
+)
+SELECT doc, section, parts[1] AS w1, parts[2] AS w2, count(*) AS n FROM sp
+WHERE parts[1] IN (SELECT word FROM keyword_lists WHERE list_name = 'anchors_da')
+GROUP BY doc, section, parts[1], parts[2]
+"""

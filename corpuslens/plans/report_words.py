@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corpuslens.functions.text import is_danish_word
 from corpuslens.operators import frequency, sentiment, themes, tokens
 from corpuslens.operators.ordering import position_in_group
+from corpuslens.session import materialize
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.tables import read_table
 from corpuslens.sources.word_lists import (keyword_set, polarity_lexicon, stop_word_set,
@@ -163,7 +164,20 @@ def keyword_counts_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report: positive and negative word occurrences and the net score."""
     pages = current_pages(read_table(spark, base_dir, "report_pages"), ["doc", "page", "text"])
-    toks = tokens.tokenize(pages, ["doc"])
     lexicon = polarity_lexicon(read_table(spark, base_dir, "polarity_words"))
-    docs = pages.select("doc").distinct()
-    return sentiment.document_sentiment(toks, lexicon, docs)
+    return sentiment.document_sentiment(sentiment.page_polarity(pages, lexicon, ["doc", "page"]))
+
+
+def report_polarity_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current page: positive and negative lexicon hits, the net score and
+    the running net score through the report in page order (a sentiment curve).
+
+    The per-page totals (one small row per page) are written once to the
+    shared checkpoint folder, so the running score reads them twice instead
+    of tokenizing the pages twice.
+    """
+    pages = current_pages(read_table(spark, base_dir, "report_pages"), ["doc", "page", "text"])
+    lexicon = polarity_lexicon(read_table(spark, base_dir, "polarity_words"))
+    per_page = materialize(sentiment.page_polarity(pages, lexicon, ["doc", "page"]), "page_polarity")
+    return sentiment.sentiment_curve(per_page).select(
+        "doc", "page", "positive", "negative", "net", "running_net")

@@ -156,3 +156,21 @@ SELECT d.doc, coalesce(positive, 0) AS positive, coalesce(negative, 0) AS negati
        coalesce(positive, 0) - coalesce(negative, 0) AS net
 FROM (SELECT DISTINCT doc FROM cur) d LEFT JOIN hits USING (doc)
 """
+
+REPORT_POLARITY_BY_PAGE_SQL = _BASE + """
+, lex AS (SELECT DISTINCT word, sentiment FROM polarity_words WHERE sentiment IS NOT NULL),
+hits AS (
+  SELECT t.doc, t.page,
+         count(*) FILTER (WHERE l.sentiment = 'positive') AS positive,
+         count(*) FILTER (WHERE l.sentiment = 'negative') AS negative
+  FROM tok t JOIN lex l USING (word) GROUP BY t.doc, t.page
+), per_page AS (
+  SELECT c.doc, c.page, coalesce(positive, 0) AS positive, coalesce(negative, 0) AS negative,
+         coalesce(positive, 0) - coalesce(negative, 0) AS net
+  FROM cur c LEFT JOIN hits USING (doc, page)
+)
+SELECT doc, page, positive, negative, net,
+       CAST(sum(net) OVER (PARTITION BY doc ORDER BY page
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_net
+FROM per_page
+"""

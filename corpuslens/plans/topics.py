@@ -91,3 +91,15 @@ def topic_model_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     topics.topic_contrast(topics.pivot_topics(beta, N_TOPICS)) \
           .write.mode("errorifexists").parquet(f"{out}/topic_contrast")
     return topics.top_topic_terms(beta, 10)
+
+
+def document_topic_shares(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per page, each fitted topic's share and whether it is the page's dominant topic.
+
+    Fits the two-topic LDA as ``fit_topics`` does (writing its tables under
+    ``out_dir``) and returns the page-topic table in long form; pages without
+    a surviving word have no row.
+    """
+    out = out_dir or scratch_path(spark, "document_topic_shares")
+    _fit(spark, base_dir, out)
+    return topics.topic_shares_long(spark.read.parquet(f"{out}/page_topic_shares"))

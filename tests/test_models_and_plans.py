@@ -135,6 +135,21 @@ def test_lda_betas_are_distributions_and_follow_language(spark, sf001):
     assert beta.where(F.col("beta") < 0).count() == 0
 
 
+def test_topic_shares_are_distributions_with_one_dominant_topic(spark, sf0001):
+    shares = topics.document_topic_shares(spark, sf0001).cache()
+    per_page = shares.groupBy("doc", "page").agg(
+        F.sum("share").alias("total"), F.count_if("dominant").alias("n_dominant"),
+        F.max("share").alias("top"), F.max(F.when(F.col("dominant"), F.col("share"))).alias("dom"),
+        F.collect_set("topic").alias("topics")).collect()
+    assert per_page
+    for r in per_page:
+        assert abs(r.total - 1) < 1e-6 and r.n_dominant == 1 and r.dom == r.top
+        assert sorted(r.topics) == [1, 2]
+    pages_with_words = topics.document_term_counts(spark, sf0001).select("doc", "page").distinct()
+    assert pages_with_words.count() == len(per_page)
+    shares.unpersist()
+
+
 def test_word_counts_ignore_row_order_and_repeats(spark, sf001):
     raw = read_table(spark, sf001, "report_pages")
     shuffled = raw.unionByName(raw).repartition(7, "page_uid")

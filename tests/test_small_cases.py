@@ -8,9 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslens.operators import (collocations, frequency, images, metrics, sections, themes,
-                                  tokens, topics)
-from corpuslens.operators.ordering import fill_down, global_ordinal, group_ordinal
+from corpuslens.operators import (collocations, frequency, images, metrics, sections, sentiment,
+                                  themes, tokens, topics)
+from corpuslens.operators.ordering import fill_down, global_ordinal, group_ordinal, running_total
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.word_lists import stop_word_set, theme_dictionary
 
@@ -127,6 +127,32 @@ def test_block_ordinals_and_fill_down_cross_blocks(spark):
     assert filled[("small", 5)] is None
 
 
+def test_running_total_crosses_blocks_and_skips_nulls(spark):
+    rows = [("big", p, None if p % 5 == 0 else (p % 3) - 1) for p in range(-4, 23)]
+    rows += [("small", 7, 4), ("lone", 1, None)]
+    df = spark.createDataFrame(rows, "doc string, page int, v long")
+    got = {(r.doc, r.page): r.t for r in running_total(df, ["doc"], "page", "v", "t", block=4).collect()}
+    expected, acc = {}, {}
+    for doc, page, v in sorted(rows):
+        acc[doc] = acc.get(doc, 0) + (v or 0)
+        expected[(doc, page)] = acc[doc]
+    assert got == expected
+
+
+def test_sentiment_curve_zero_fills_and_carries_the_score(spark):
+    pages = spark.createDataFrame([("a", 1, "Good bad"), ("a", 2, None), ("a", 3, "good, both!"),
+                                   ("b", 2, "bad other"), ("c", 9, "")],
+                                  "doc string, page int, text string")
+    lexicon = spark.createDataFrame([("good", "positive"), ("bad", "negative"),
+                                     ("both", "positive"), ("both", "negative")],
+                                    "word string, sentiment string")
+    per_page = sentiment.page_polarity(pages, lexicon, ["doc", "page"])
+    got = {(r.doc, r.page): (r.positive, r.negative, r.net, r.running_net)
+           for r in sentiment.sentiment_curve(per_page).collect()}
+    assert got == {("a", 1): (1, 1, 0, 0), ("a", 2): (0, 0, 0, 0), ("a", 3): (2, 1, 1, 1),
+                   ("b", 2): (0, 1, -1, -1), ("c", 9): (0, 0, 0, 0)}
+
+
 def test_global_ordinal_is_a_total_order(spark):
     df = spark.range(0, 500).select(F.col("id").alias("k"), (F.col("id") % 7).alias("g")).repartition(5)
     got = {r.k: r.ordinal for r in global_ordinal(df, ["g", "k"], partitions=4).collect()}
