@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.text import trim_space
 from corpuslens.operators.ordering import fill_down, group_ordinal
+from corpuslens.session import materialize
 
 CONTENTS_HEADING = "INDHOLD"
 SECTION_MARKER = r"INDHOLD\s+KAPITEL"
@@ -48,6 +49,25 @@ def contents_titles(text, heading: str = CONTENTS_HEADING):
     return F.filter(lines, lambda x: (x != "") & (x != heading))
 
 
+def page_structure(pages: DataFrame, heading: str = CONTENTS_HEADING,
+                   marker: str = SECTION_MARKER) -> DataFrame:
+    """One narrow row per page: ``doc, page, is_contents, is_marker, titles``.
+
+    ``titles`` (the contents titles) is filled on contents pages only, so the
+    table is a small fraction of the page text.  It is written once to the
+    shared checkpoint folder: section labelling reads it several times, and
+    rereading it is far cheaper than scanning and de-duplicating the page
+    text once per use.
+    """
+    text = F.col("text")
+    is_contents = text.contains(heading)
+    narrow = pages.select("doc", "page",
+                          F.coalesce(is_contents, F.lit(False)).alias("is_contents"),
+                          F.coalesce(text.rlike(marker), F.lit(False)).alias("is_marker"),
+                          F.when(is_contents, contents_titles(text, heading)).alias("titles"))
+    return materialize(narrow, "page_structure")
+
+
 def label_sections(pages: DataFrame, heading: str = CONTENTS_HEADING,
                    marker: str = SECTION_MARKER) -> DataFrame:
     """Section title of every page of documents that have a contents page.
@@ -55,14 +75,16 @@ def label_sections(pages: DataFrame, heading: str = CONTENTS_HEADING,
     The k-th marker page (by page number) starts section k, titled by the k-th
     title of the first contents page (null when there are fewer titles).  A
     page belongs to the last marker at or before it; pages before the first
-    marker get null.  Marker positions and the forward fill run per block of
-    pages, so a very long document is spread over many tasks.
+    marker get null.  The page text is read once into a narrow per-page table
+    (:func:`page_structure`); marker positions and the forward fill run per
+    block of pages on that table, so a very long document is spread over many
+    tasks.
     """
-    contents = first_matching_page(pages, heading).select(
-        "doc", contents_titles(F.col("text"), heading).alias("titles"))
-    docs = pages.join(contents.select("doc"), "doc", "left_semi")
-    markers = group_ordinal(docs.where(F.col("text").rlike(marker)).select("doc", "page"),
-                            ["doc"], "page", out="k")
+    structure = page_structure(pages, heading, marker)
+    contents = (structure.where("is_contents").groupBy("doc")
+                         .agg(F.min_by("titles", "page").alias("titles")))
+    docs = structure.join(contents.select("doc"), "doc", "left_semi")
+    markers = group_ordinal(docs.where("is_marker").select("doc", "page"), ["doc"], "page", out="k")
     titled = (markers.join(contents, "doc")
                      .select("doc", "page",
                              F.struct("k", F.get("titles", F.col("k") - 1).alias("title"))
