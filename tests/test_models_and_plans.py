@@ -15,6 +15,8 @@ from corpuslens.operators import classify, frequency
 from corpuslens.operators.tokens import tokenize
 from corpuslens.plans import image_jobs, pages, report_words, topics
 from corpuslens.session import scratch_path
+from corpuslens.sources import documents
+from corpuslens.sources.images import decode_files
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.tables import read_table
 from corpuslens.streaming import page_upsert
@@ -189,3 +191,20 @@ def test_stream_restart_equals_uninterrupted_run(spark, sf001):
     b = page_upsert.current_from_log(spark, f"{whole}/t")
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() == pages.ingest_pages(spark, sf001).count()
+
+
+def test_image_folder_reads_and_decodes_every_png(spark, tmp_path):
+    sub = tmp_path / "watches"
+    sub.mkdir()
+    img = np.arange(4 * 6 * 3, dtype=np.uint8).reshape(4, 6, 3)
+    (tmp_path / "a.png").write_bytes(encode_png(img, 2))
+    (sub / "b.png").write_bytes(encode_png(img[:, :, :1], 0))
+    # Made-up broken file for the test.
+    (sub / "c.png").write_bytes(b"not an image")
+    (tmp_path / "notes.txt").write_text("ignored", encoding="utf-8")
+    files = documents.read_image_folder(spark, str(tmp_path))
+    decoded = {r.path.rsplit("/", 1)[-1]: r for r in
+               decode_files(files, 2, 3, ["path"]).collect()}
+    assert set(decoded) == {"a.png", "b.png", "c.png"}
+    assert len(decoded["a.png"].pixels) == 2 * 3 * 3 and decoded["a.png"].problem is None
+    assert decoded["c.png"].pixels is None and decoded["c.png"].problem == "undecodable"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from corpuslens.operators import (collocations, frequency, images, metrics, sections, sentiment,
                                   themes, tokens, topics)
 from corpuslens.operators.ordering import fill_down, global_ordinal, group_ordinal, running_total
+from corpuslens.sources import documents
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.word_lists import stop_word_set, theme_dictionary
 
@@ -200,3 +201,29 @@ def test_word_cloud_weight_is_relative_to_largest(spark):
 def test_top_k_keeps_ties(spark, k, expected):
     toks = spark.createDataFrame([(w,) for w in "a a a b b c c".split()], "word string")
     assert {r.word for r in frequency.top_words(toks, k).collect()} == expected
+
+
+def test_pages_are_cut_at_form_feeds(spark):
+    docs = spark.createDataFrame([("a", "one\ftwo\f"), ("b", "x\f\f"), ("c", "no break"),
+                                  ("d", None), ("e", "\fafter blank")], "doc string, text string")
+    got = sorted(tuple(r) for r in documents.split_pages(docs).collect())
+    assert got == [("a", 1, "one"), ("a", 2, "two"), ("b", 1, "x"), ("b", 2, ""),
+                   ("c", 1, "no break"), ("e", 1, ""), ("e", 2, "after blank")]
+
+
+def test_text_and_binary_documents_read_into_pages(spark, tmp_path):
+    # Made-up documents for the test: plain text files with form feeds.
+    (tmp_path / "alpha.txt").write_text("first page\nline two\fsecond page\f", encoding="utf-8")
+    (tmp_path / "beta.txt").write_text("only page", encoding="utf-8")
+    (tmp_path / "skip.dat").write_text("not a document", encoding="utf-8")
+    text_pages = sorted(tuple(r) for r in documents.read_text_pages(spark, str(tmp_path)).collect())
+    assert text_pages == [("alpha.txt", 1, "first page\nline two"), ("alpha.txt", 2, "second page"),
+                          ("beta.txt", 1, "only page")]
+
+    def extractor(content: bytes) -> list[str]:
+        return content.decode("utf-8").split("\f")
+
+    binary_pages = documents.read_binary_pages(spark, str(tmp_path), extractor, glob="*.txt")
+    assert sorted(tuple(r) for r in binary_pages.collect()) == [
+        ("alpha.txt", 1, "first page\nline two"), ("alpha.txt", 2, "second page"),
+        ("alpha.txt", 3, ""), ("beta.txt", 1, "only page")]
