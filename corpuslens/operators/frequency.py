@@ -50,3 +50,22 @@ def keyword_counts(tokens: DataFrame, keywords: DataFrame, by: list[str] | None
     """Occurrences of each keyword (per ``by`` group); unseen keywords give no row."""
     hits = lookup_join(tokens, keywords.select("word"), "word", "left_semi")
     return word_counts(hits, by)
+
+
+def tf_idf(counts: DataFrame, n_docs: int, doc: str = "doc") -> DataFrame:
+    """Term frequency-inverse document frequency of every (document, word).
+
+    ``counts`` holds ``doc, word, n`` with n > 0; ``n_docs`` is the number of
+    documents in it.  ``tf`` = n over the document's word total, ``idf`` =
+    ln(n_docs / documents containing the word), ``tf_idf`` = tf x idf (zero for
+    words found in every document).  Both totals are aggregates with partial
+    combine joined back: per-document totals are one row per document, and a
+    word's document count has at most one input row per document.
+    """
+    totals = counts.groupBy(doc).agg(F.sum("n").alias("_total"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_docs"))
+    return (counts.join(totals, doc).join(spread, "word")
+                  .select(doc, "word", "n",
+                          (F.col("n") / F.col("_total")).alias("tf"),
+                          F.log(F.lit(float(n_docs)) / F.col("_docs")).alias("idf"))
+                  .withColumn("tf_idf", F.col("tf") * F.col("idf")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.text import is_danish_word
 from corpuslens.operators import frequency, sentiment, themes, tokens
-from corpuslens.operators.ordering import position_in_group
+from corpuslens.operators.ordering import position_in_group, top_k_with_ties
 from corpuslens.session import materialize
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.tables import read_table
@@ -181,3 +181,19 @@ def report_polarity_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
     per_page = materialize(sentiment.page_polarity(pages, lexicon, ["doc", "page"]), "page_polarity")
     return sentiment.sentiment_curve(per_page).select(
         "doc", "page", "positive", "negative", "net", "running_net")
+
+
+def report_tf_idf(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per report, the ``k`` words with the highest tf-idf (ties kept): the words
+    that set the report apart from the other reports.
+
+    Cleaned tokens are counted per (doc, word) and that table is written once
+    to the shared checkpoint folder; the document count is a scalar read from
+    it, and the scoring reads it again rather than tokenizing twice.
+    """
+    counts = materialize(frequency.word_counts(cleaned_tokens(spark, base_dir), ["doc"]),
+                         "report_word_counts")
+    n_docs = counts.select("doc").distinct().count()
+    scored = frequency.tf_idf(counts, n_docs)
+    return top_k_with_ties(scored, k, "tf_idf", ["doc"]).select(
+        "doc", "word", "n", "tf", "idf", "tf_idf", "rank")

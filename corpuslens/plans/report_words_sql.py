@@ -174,3 +174,17 @@ SELECT doc, page, positive, negative, net,
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_net
 FROM per_page
 """
+
+REPORT_TF_IDF_SQL = _BASE + """
+, counts AS (SELECT doc, word, count(*) AS n FROM clean GROUP BY doc, word),
+totals AS (SELECT doc, sum(n) AS total FROM counts GROUP BY doc),
+spread AS (SELECT word, count(*) AS docs FROM counts GROUP BY word),
+scored AS (
+  SELECT c.doc, c.word, c.n, c.n / t.total AS tf,
+         ln(CAST((SELECT count(DISTINCT doc) FROM counts) AS DOUBLE) / s.docs) AS idf
+  FROM counts c JOIN totals t USING (doc) JOIN spread s USING (word)
+)
+SELECT doc, word, n, tf, idf, tf_idf, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, tf * idf AS tf_idf, rank() OVER (PARTITION BY doc ORDER BY tf * idf DESC) AS rnk
+  FROM scored) WHERE rnk <= 10
+"""

@@ -62,6 +62,7 @@ CASES = [
     (pages.section_top_words, pages_sql.SECTION_TOP_WORDS_SQL),
     (pages.section_anchor_followers, pages_sql.SECTION_ANCHOR_FOLLOWERS_SQL),
     (report_words.report_polarity_by_page, report_words_sql.REPORT_POLARITY_BY_PAGE_SQL),
+    (report_words.report_tf_idf, report_words_sql.REPORT_TF_IDF_SQL),
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
     (pages.merge_page_updates, pages_sql.MERGE_PAGE_UPDATES_SQL),
     (topics.document_term_counts, topics_sql.DOCUMENT_TERM_COUNTS_SQL),
@@ -104,6 +105,7 @@ def test_danish_anchor_followers_at_larger_scale(spark, data_root):
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
     (pages.section_anchor_followers, pages_sql.SECTION_ANCHOR_FOLLOWERS_SQL),
     (report_words.report_polarity_by_page, report_words_sql.REPORT_POLARITY_BY_PAGE_SQL),
+    (report_words.report_tf_idf, report_words_sql.REPORT_TF_IDF_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_tables(spark, data_root, job, sql):
     """The copy of the tables with nulls, repeated rows and repeated keys."""

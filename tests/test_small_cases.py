@@ -227,3 +227,15 @@ def test_text_and_binary_documents_read_into_pages(spark, tmp_path):
     assert sorted(tuple(r) for r in binary_pages.collect()) == [
         ("alpha.txt", 1, "first page\nline two"), ("alpha.txt", 2, "second page"),
         ("alpha.txt", 3, ""), ("beta.txt", 1, "only page")]
+
+
+def test_tf_idf_scores_against_a_direct_computation(spark):
+    counts_rows = [("a", "x", 3), ("a", "y", 1), ("b", "x", 1), ("b", "z", 4), ("c", "x", 2)]
+    counts = spark.createDataFrame(counts_rows, "doc string, word string, n long")
+    got = {(r.doc, r.word): (r.tf, r.idf, r.tf_idf) for r in frequency.tf_idf(counts, 3).collect()}
+    totals = {"a": 4, "b": 5, "c": 2}
+    docs_with = {"x": 3, "y": 1, "z": 1}
+    for doc, word, n in counts_rows:
+        tf, idf = n / totals[doc], math.log(3 / docs_with[word])
+        assert got[(doc, word)] == pytest.approx((tf, idf, tf * idf))
+    assert got[("a", "x")][2] == 0.0
