@@ -44,9 +44,9 @@ def resume_page_ingest(spark: SparkSession, arrivals_dir: str, out_dir: str | No
                        stop_after: int | None = None) -> DataFrame:
     """Ingest a folder of arrival files one file per micro-batch.
 
-    With ``stop_after`` the first run is stopped after that many batches and
-    a second run resumes from the checkpoint; the result equals one
-    uninterrupted run.
+    With ``stop_after`` the first run ends, as a crash would, after that
+    many batches and a second run resumes from the checkpoint; the result
+    equals one uninterrupted run.
     """
     out = out_dir or scratch_path(spark, "resume_page_ingest")
     table, checkpoint = f"{out}/table", f"{out}/checkpoint"

@@ -13,14 +13,24 @@ checkpoint location, so a stopped run resumes after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from corpuslens.sources.pages import PAGE_COLUMNS, PAGE_KEY, latest_per_key, pages_without_number
 from corpuslens.sources.tables import REPORT_PAGES
 
 
-def _apply_batch(table_dir: str):
+# Message of the failure that ends a run after a set number of batches.
+STOP_MESSAGE = "page upsert run stopped after the requested number of batches"
+
+
+def _apply_batch(table_dir: str, stop_after: int | None = None):
+    handled = [0]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if stop_after is not None and handled[0] >= stop_after:
+            raise RuntimeError(STOP_MESSAGE)
+        handled[0] += 1
         batch = batch.persist()
         pages_without_number(batch).write.mode("overwrite").parquet(
             f"{table_dir}/quarantine/batch_id={batch_id}")
@@ -37,23 +47,24 @@ def run_page_upserts(spark: SparkSession, source: str, table_dir: str, checkpoin
     """Upsert every available extract file under ``source`` into ``table_dir``.
 
     Runs until the available input is processed.  With ``stop_after`` the run
-    is stopped once that many micro-batches have committed, as an interruption
-    would; running again with the same ``checkpoint`` resumes from there.
+    ends the way a crash would once that many micro-batches have committed:
+    the next batch fails before writing anything, so it is neither written
+    nor committed; running again with the same ``checkpoint`` replays it and
+    goes on from there.
     """
     reader = spark.readStream.schema(REPORT_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(source).writeStream
-                   .foreachBatch(_apply_batch(table_dir))
+                   .foreachBatch(_apply_batch(table_dir, stop_after))
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True)
                    .start())
-    if stop_after is None:
+    try:
         query.awaitTermination()
-        return
-    while query.isActive and len(query.recentProgress) < stop_after:
-        query.awaitTermination(0.2)
-    query.stop()
+    except StreamingQueryException as err:
+        if stop_after is None or STOP_MESSAGE not in str(err):
+            raise
 
 
 def current_from_log(spark: SparkSession, table_dir: str) -> DataFrame:

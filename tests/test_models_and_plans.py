@@ -183,6 +183,8 @@ def test_stream_restart_equals_uninterrupted_run(spark, sf001):
     stopped, whole = scratch_path(spark, "stopped"), scratch_path(spark, "whole")
     page_upsert.run_page_upserts(spark, arrivals, f"{stopped}/t", f"{stopped}/c",
                                  max_files_per_trigger=1, stop_after=2)
+    first_run = spark.read.parquet(f"{stopped}/t/changes").select("batch_id").distinct()
+    assert sorted(r.batch_id for r in first_run.collect()) == [0, 1]
     page_upsert.run_page_upserts(spark, arrivals, f"{stopped}/t", f"{stopped}/c",
                                  max_files_per_trigger=1)
     page_upsert.run_page_upserts(spark, arrivals, f"{whole}/t", f"{whole}/c",
