@@ -1,8 +1,11 @@
 """Dictionary themes: tag each word with the first theme that lists it.
 
 The dictionary is reduced to one row per word before the join (a word in two
-lists belongs only to the first), so the broadcast left join never duplicates
-a token; words no theme lists fall into the catch-all category.
+lists belongs only to the first), so the left join never duplicates a row;
+words no theme lists fall into the catch-all category.  Counts are taken
+before tagging: the join then sees one row per (group, word) instead of one
+per token, so even a dictionary too large to broadcast never shuffles raw
+tokens, and a very common word arrives as a single pre-counted row per group.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from corpuslens.operators.ordering import top_k_with_ties
 from corpuslens.sources.word_lists import OTHER_CATEGORY
 
 
-def categorize(tokens: DataFrame, dictionary: DataFrame, other: str = OTHER_CATEGORY) -> DataFrame:
-    """Add ``category`` to every token; ``dictionary`` has one row per word."""
+def categorize(rows: DataFrame, dictionary: DataFrame, other: str = OTHER_CATEGORY) -> DataFrame:
+    """Add ``category`` to every row of ``rows`` (tokens or word counts) by its
+    ``word``; ``dictionary`` has one row per word."""
     lookup = dictionary.select("word", "category")
-    return (lookup_join(tokens, lookup, "word", "left")
+    return (lookup_join(rows, lookup, "word", "left")
             .withColumn("category", F.coalesce(F.col("category"), F.lit(other))))
 
 
@@ -27,28 +31,37 @@ def drop_other(tagged: DataFrame, other: str = OTHER_CATEGORY) -> DataFrame:
     return tagged.where(F.col("category") != other)
 
 
-def category_counts(tagged: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Occurrences per category (per ``by`` group)."""
-    return count_by(tagged, [*(by or []), "category"])
+def tagged_word_counts(tokens: DataFrame, dictionary: DataFrame, by: list[str] | None = None,
+                       keep_other: bool = False) -> DataFrame:
+    """``by, word, n, category``: occurrences per (group, word), counted before
+    the dictionary join; the catch-all category only with ``keep_other``."""
+    tagged = categorize(count_by(tokens, [*(by or []), "word"]), dictionary)
+    return tagged if keep_other else drop_other(tagged)
 
 
-def category_word_counts(tagged: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Occurrences per (category, word) (per ``by`` group)."""
-    return count_by(tagged, [*(by or []), "category", "word"])
+def category_counts(tagged_counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Occurrences per category (per ``by`` group), from tagged word counts."""
+    return (tagged_counts.groupBy(*(by or []), "category")
+                         .agg(F.sum("n").cast("long").alias("n")))
 
 
-def top_words_by_theme(tagged: DataFrame, k: int = 8, by: list[str] | None = None) -> DataFrame:
+def category_word_counts(tagged_counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Occurrences per (category, word) (per ``by`` group), from tagged word counts."""
+    return tagged_counts.select(*(by or []), "category", "word", "n")
+
+
+def top_words_by_theme(tagged_counts: DataFrame, k: int = 8, by: list[str] | None = None) -> DataFrame:
     """The ``k`` most frequent words of each category (per ``by`` group), ties kept."""
-    counts = category_word_counts(tagged, by)
+    counts = category_word_counts(tagged_counts, by)
     return top_k_with_ties(counts, k, "n", [*(by or []), "category"])
 
 
-def theme_share(tagged: DataFrame, by: list[str]) -> DataFrame:
+def theme_share(tagged_counts: DataFrame, by: list[str]) -> DataFrame:
     """Occurrences per (``by``, category) and their share of the group's words.
 
     The group totals are a window over the already aggregated per-category
     counts, so each window partition holds one row per category.
     """
-    counts = category_counts(tagged, by)
+    counts = category_counts(tagged_counts, by)
     total = F.sum("n").over(Window.partitionBy(*by))
     return counts.withColumn("share", F.col("n") / total)

@@ -38,12 +38,14 @@ def cleaned_tokens(spark: SparkSession, base_dir: str, extra: list[str] | None =
     return tokens.clean_words(page_tokens(spark, base_dir, extra), stop, min_chars)
 
 
-def themed_tokens(spark: SparkSession, base_dir: str, dictionary: str = THEME_DICTIONARY,
-                  keep_other: bool = False, min_chars: int | None = None) -> DataFrame:
-    """Cleaned tokens tagged with their theme of ``dictionary``."""
+def themed_counts(spark: SparkSession, base_dir: str, by: list[str] | None = None,
+                  dictionary: str = THEME_DICTIONARY, keep_other: bool = False,
+                  min_chars: int | None = None) -> DataFrame:
+    """Cleaned-word occurrences per (``by`` group, word), tagged with their
+    theme of ``dictionary``."""
     themes_df = theme_dictionary(read_table(spark, base_dir, "theme_words"), dictionary)
-    tagged = themes.categorize(cleaned_tokens(spark, base_dir, min_chars=min_chars), themes_df)
-    return tagged if keep_other else themes.drop_other(tagged)
+    return themes.tagged_word_counts(cleaned_tokens(spark, base_dir, min_chars=min_chars),
+                                     themes_df, by, keep_other)
 
 
 # --- tokens and cleaning -------------------------------------------------------
@@ -120,17 +122,17 @@ def categorize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned-word occurrences per theme."""
-    return themes.category_counts(themed_tokens(spark, base_dir))
+    return themes.category_counts(themed_counts(spark, base_dir))
 
 
 def category_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each theme word per theme."""
-    return themes.category_word_counts(themed_tokens(spark, base_dir))
+    return themes.category_word_counts(themed_counts(spark, base_dir))
 
 
 def top_words_by_theme(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """The ``k`` most frequent words in each theme, over all current pages."""
-    return themes.top_words_by_theme(themed_tokens(spark, base_dir), k)
+    return themes.top_words_by_theme(themed_counts(spark, base_dir), k)
 
 
 def display_order_within(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
@@ -142,7 +144,7 @@ def display_order_within(spark: SparkSession, base_dir: str, k: int = 8) -> Data
 
 def theme_share_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report and theme: occurrences and share of all cleaned words."""
-    return themes.theme_share(themed_tokens(spark, base_dir, keep_other=True) , ["doc"])
+    return themes.theme_share(themed_counts(spark, base_dir, ["doc"], keep_other=True), ["doc"])
 
 
 # --- keywords ------------------------------------------------------------------

@@ -22,7 +22,8 @@ from corpuslens.sources.word_lists import OTHER_CATEGORY, keyword_set, theme_dic
 def _doc_theme_counts(spark: SparkSession, base_dir: str, dictionary: str,
                       min_chars: int | None) -> DataFrame:
     themes_df = theme_dictionary(read_table(spark, base_dir, "theme_words"), dictionary)
-    tagged = themes.categorize(cleaned_tokens(spark, base_dir, min_chars=min_chars), themes_df)
+    tagged = themes.tagged_word_counts(cleaned_tokens(spark, base_dir, min_chars=min_chars), themes_df,
+                                       ["doc"], keep_other=True)
     return materialize(themes.category_word_counts(tagged, ["doc"]), f"doc_theme_counts_{dictionary}")
 
 

@@ -55,8 +55,7 @@ def test_first_theme_wins_and_ties_are_kept(spark):
         ("t", "stats", 2, "model"), ("t", "ethics", 3, "ansvar"), ("t", "law", 4, "ansvar"),
         ("t", "law", 4, "lov")], "dictionary string, category string, priority int, word string"))
     toks = tokens.clean_words(tokens.tokenize(pages, ["doc", "page"]), stop)
-    tagged = themes.drop_other(themes.categorize(toks, dictionary))
-    top = themes.top_words_by_theme(tagged, k=2)
+    top = themes.top_words_by_theme(themes.tagged_word_counts(toks, dictionary), k=2)
     got = {(r.category, r.word, r.n, r.rank) for r in top.collect()}
     assert got == {("sport", "mål", 2, 1), ("stats", "data", 2, 1), ("stats", "model", 1, 2),
                    ("stats", "xg", 1, 2), ("ethics", "ansvar", 2, 1), ("law", "lov", 1, 1)}
