@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators import tokens, topics
 from corpuslens.plans.report_words import page_tokens
-from corpuslens.session import scratch_path
+from corpuslens.session import materialize, scratch_path
 from corpuslens.sources.tables import read_table
 from corpuslens.sources.word_lists import stop_word_set
 
@@ -28,8 +28,14 @@ def document_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sparse page-by-term counts with the vocabulary numbered by frequency."""
-    counts = topics.document_term_counts(topic_tokens(spark, base_dir))
+    """Sparse page-by-term counts with the vocabulary numbered by frequency.
+
+    The page-word counts are written once to the shared checkpoint folder;
+    the vocabulary numbering and the matrix both read them, so the pages are
+    tokenized once.
+    """
+    counts = materialize(topics.document_term_counts(topic_tokens(spark, base_dir)),
+                         "document_term_counts")
     return topics.document_term_matrix(counts, topics.vocabulary(counts))
 
 
