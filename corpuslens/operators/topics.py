@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators.frequency import count_by
 from corpuslens.operators.ordering import global_ordinal, top_k_with_ties
+from corpuslens.session import materialize
 
 DOC_KEY = ["doc", "page"]
 
@@ -108,8 +109,10 @@ def page_term_vectors(tokens: DataFrame, doc_key: list[str] | None = None,
     length); the vocabulary is uncapped.
     """
     key = doc_key or DOC_KEY
-    docs = tokens.groupBy(*key).agg(F.collect_list("word").alias("words"))
-    vocab_size = tokens.select("word").distinct().count()
+    # Written once: the vocabulary count, the vectorizer fit and the transform
+    # all read these arrays instead of tokenizing the pages again.
+    docs = materialize(tokens.groupBy(*key).agg(F.collect_list("word").alias("words")), "page_words")
+    vocab_size = docs.select(F.explode("words").alias("word")).distinct().count()
     cv = CountVectorizer(inputCol="words", outputCol="features",
                          vocabSize=max(vocab_size, 1), minDF=min_df)
     model = cv.fit(docs)
