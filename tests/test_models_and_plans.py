@@ -3,6 +3,7 @@ physical-plan checks and stream restarts."""
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from corpuslens.functions.png import PngError, decode_png_rgb, resize_nearest_hwc
 from corpuslens.operators import classify, frequency
 from corpuslens.operators.tokens import tokenize
-from corpuslens.plans import image_jobs, pages, report_words, topics
+from corpuslens.plans import image_files, image_jobs, pages, report_words, topics
 from corpuslens.session import scratch_path
 from corpuslens.sources import documents
 from corpuslens.sources.images import decode_files
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.tables import read_table
 from corpuslens.streaming import page_upsert
+from oracle import duckdb_rows
 
 
 def _filter_rows(img: np.ndarray, kind: int) -> bytes:
@@ -210,3 +212,96 @@ def test_image_folder_reads_and_decodes_every_png(spark, tmp_path):
     assert set(decoded) == {"a.png", "b.png", "c.png"}
     assert len(decoded["a.png"].pixels) == 2 * 3 * 3 and decoded["a.png"].problem is None
     assert decoded["c.png"].pixels is None and decoded["c.png"].problem == "undecodable"
+
+
+_VALID_TENSORS = """
+WITH t AS (SELECT * FROM image_tensors QUALIFY row_number() OVER (PARTITION BY image_id) = 1)
+SELECT image_id, split, label FROM t
+WHERE len(pixels) = height * width * channels AND label IN (SELECT label FROM class_names)
+"""
+
+
+def _valid_images(base_dir):
+    return {image_id: (split, label) for image_id, split, label in duckdb_rows(_VALID_TENSORS, base_dir)[1]}
+
+
+def test_classifier_reports_both_splits_and_generalises(spark, sf001):
+    valid = _valid_images(sf001)
+    rows = {r.split: r for r in image_jobs.train_classifier(spark, sf001).collect()}
+    assert set(rows) == {"train", "test"}
+    for split, r in rows.items():
+        assert r.n == sum(1 for s, _ in valid.values() if s == split)
+        assert 0 <= r.accuracy <= 1 and 0 < r.loss < -math.log(1e-7)
+    assert rows["test"].accuracy >= 0.8
+
+
+def test_predictions_are_distributions_with_first_maximum(spark, sf001):
+    valid = _valid_images(sf001)
+    rows = image_jobs.predict_images(spark, sf001).collect()
+    assert sorted(r.image_id for r in rows) == sorted(i for i, (s, _) in valid.items() if s == "test")
+    hits = 0
+    for r in rows:
+        p = r.probability
+        assert len(p) == 10 and min(p) >= 0 and abs(sum(p) - 1) < 1e-6
+        assert r.prediction == p.index(max(p))
+        hits += r.prediction == valid[r.image_id][1]
+    assert hits >= 0.8 * len(rows)
+
+
+def test_ingested_files_match_a_direct_decode(spark, sf001):
+    ingested = {r.path: r for r in image_files.ingest_image_files(spark, sf001).collect()}
+    labelled = {r.path: r.label for r in image_files.attach_labels(spark, sf001).collect()}
+    raw = {r.path: bytes(r.content) for r in read_table(spark, sf001, "image_files").collect()}
+    assert ingested and set(ingested) <= set(labelled)
+    for path, label in labelled.items():
+        try:
+            expected = resize_nearest_hwc(decode_png_rgb(raw[path]), 75, 100).astype(np.float32) / 255
+        except (PngError, ValueError, KeyError):
+            assert path not in ingested
+            continue
+        r = ingested[path]
+        assert (r.label, r.height, r.width, r.channels) == (label, 75, 100, 3)
+        assert np.allclose(np.asarray(r.pixels, dtype=np.float32), expected.reshape(-1))
+
+
+def test_watch_classifier_scores_every_decodable_file(spark, sf001):
+    rows = {r.path: r for r in image_files.watch_classifier(spark, sf001).collect()}
+    labelled = {r.path: r.label for r in image_files.attach_labels(spark, sf001).collect()}
+    raw = {r.path: bytes(r.content) for r in read_table(spark, sf001, "image_files").collect()}
+    decodable = set()
+    for path, content in raw.items():
+        try:
+            decode_png_rgb(content)
+            decodable.add(path)
+        except (PngError, ValueError):
+            pass
+    assert set(rows) == decodable
+    for r in rows.values():
+        assert 0 <= r.p_ur <= 1 and r.prediction == int(r.p_ur > 0.5)
+    scored = [p for p in labelled if p in rows]
+    assert scored and sum(rows[p].prediction == labelled[p] for p in scored) >= 0.9 * len(scored)
+
+
+@pytest.mark.slow
+def test_whole_image_job_tabulates_every_test_image(spark, sf001):
+    valid = _valid_images(sf001)
+    grid = image_jobs.image_classifier_training(spark, sf001).collect()
+    assert len(grid) == 100 and {(r.label, r.prediction) for r in grid} == {(a, b) for a in range(10) for b in range(10)}
+    assert sum(r.n for r in grid) == sum(1 for s, _ in valid.values() if s == "test")
+    assert sum(r.n for r in grid if r.label == r.prediction) >= 0.8 * sum(r.n for r in grid)
+
+
+def test_scored_files_get_a_distribution_each(spark, sf001):
+    rows = image_files.score_image_files(spark, sf001).collect()
+    raw = {r.path: bytes(r.content) for r in read_table(spark, sf001, "image_files").collect()}
+    decodable = set()
+    for path, content in raw.items():
+        try:
+            decode_png_rgb(content)
+            decodable.add(path)
+        except (PngError, ValueError):
+            pass
+    assert {r.path for r in rows} == decodable and len(rows) == len(decodable)
+    for r in rows:
+        p = list(r.probability)
+        assert min(p) >= 0 and abs(sum(p) - 1) < 1e-6 and r.prediction == p.index(max(p))
