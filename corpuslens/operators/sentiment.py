@@ -43,11 +43,13 @@ def polarity_counts(tagged: DataFrame) -> DataFrame:
                   .groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")))
 
 
-def document_sentiment(per_page: DataFrame, key: str = "doc") -> DataFrame:
-    """Per document: positive and negative word occurrences and the net score,
-    summed from the per-page totals of :func:`page_polarity` (every page has a
-    row there, so documents without any lexicon word get zeros)."""
-    return (per_page.groupBy(key)
+def document_sentiment(per_page: DataFrame, keys: str | list[str] = "doc") -> DataFrame:
+    """Per document (or per ``keys`` group of pages): positive and negative word
+    occurrences and the net score, summed from the per-page totals of
+    :func:`page_polarity` (every page has a row there, so groups without any
+    lexicon word get zeros)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return (per_page.groupBy(*keys)
                     .agg(F.sum("positive").cast("long").alias("positive"),
                          F.sum("negative").cast("long").alias("negative"))
                     .withColumn("net", F.col("positive") - F.col("negative")))

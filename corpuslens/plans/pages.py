@@ -8,13 +8,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import collocations, frequency, sections, tokens
+from corpuslens.operators import collocations, frequency, sections, sentiment, tokens
 from corpuslens.operators.ordering import global_ordinal
 from corpuslens.operators.upsert import upsert_latest
 from corpuslens.session import scratch_path
 from corpuslens.sources.pages import PAGE_COLUMNS, current_pages, pages_without_number
 from corpuslens.sources.tables import read_table
-from corpuslens.sources.word_lists import keyword_set
+from corpuslens.sources.word_lists import keyword_set, polarity_lexicon
 
 # Extractions before this instant form the base table of the merge job.
 MERGE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -91,6 +91,17 @@ def section_anchor_followers(spark: SparkSession, base_dir: str,
     return collocations.follower_counts(pairs, anchors, by=["doc", "section"])
 
 
+def section_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per titled section: positive, negative and net lexicon occurrences over
+    its pages (a sentiment profile of the anthology's sections)."""
+    cur = _current(spark, base_dir, ["doc", "page", "text"])
+    labelled = sections.label_sections(cur).where(F.col("section").isNotNull())
+    lexicon = polarity_lexicon(read_table(spark, base_dir, "polarity_words"))
+    per_page = sentiment.page_polarity(cur.join(labelled, ["doc", "page"]), lexicon,
+                                       ["doc", "page", "section"])
+    return sentiment.document_sentiment(per_page, ["doc", "section"])
+
+
 def _write_current(df: DataFrame, path: str) -> None:
     # The key shuffle of the version pick already groups rows by (doc, page);
     # sorting inside each file keeps row-group statistics selective on doc.

@@ -101,3 +101,19 @@ SELECT doc, section, parts[1] AS w1, parts[2] AS w2, count(*) AS n FROM sp
 WHERE parts[1] IN (SELECT word FROM keyword_lists WHERE list_name = 'anchors_da')
 GROUP BY doc, section, parts[1], parts[2]
 """
+
+SECTION_POLARITY_SQL = _SECTIONS + f"""
+, lex AS (SELECT DISTINCT word, sentiment FROM polarity_words WHERE sentiment IS NOT NULL),
+tok AS (
+  SELECT l.doc, l.section, unnest(regexp_extract_all(lower(c.text), '{_PATTERN}')) AS word
+  FROM labelled l JOIN cur c USING (doc, page) WHERE l.section IS NOT NULL
+), hits AS (
+  SELECT t.doc, t.section,
+         count(*) FILTER (WHERE l.sentiment = 'positive') AS positive,
+         count(*) FILTER (WHERE l.sentiment = 'negative') AS negative
+  FROM tok t JOIN lex l USING (word) GROUP BY t.doc, t.section
+), secs AS (SELECT DISTINCT doc, section FROM labelled WHERE section IS NOT NULL)
+SELECT s.doc, s.section, coalesce(positive, 0) AS positive, coalesce(negative, 0) AS negative,
+       coalesce(positive, 0) - coalesce(negative, 0) AS net
+FROM secs s LEFT JOIN hits h USING (doc, section)
+"""
