@@ -1,7 +1,10 @@
 """Running word counts over page extracts arriving as a stream.
 
 Repeated copies of an extraction (same ``page_uid``) are dropped with
-streaming deduplication, whose seen-id state lives in the checkpoint; the
+streaming deduplication, whose seen-id state lives in the checkpoint.  Exact
+deduplication has to remember every id, so unless the session names a state
+store the job uses Spark's RocksDB state store, which keeps that state on
+local disk off the JVM heap and checkpoints it incrementally; the
 counts are a streaming aggregation in update mode, so each micro-batch emits
 only the words whose totals changed.  Those rows go to ``changes/batch_id=N``
 (overwritten if the batch is replayed); the current count of a word is its
@@ -23,9 +26,15 @@ def _write_changes(table_dir: str):
     return write
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_word_counts(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Count the words of every available extract under ``source``."""
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     reader = spark.readStream.schema(REPORT_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
