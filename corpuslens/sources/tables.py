@@ -9,6 +9,7 @@ filter pushdown happen in the scan).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REPORT_PAGES = T.StructType([
@@ -106,3 +107,18 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+    """One of the declared tables stored as CSV (for example a sentiment
+    lexicon or theme lists kept as spreadsheets), read with its declared
+    schema so it can stand in for the Parquet table."""
+    return spark.read.schema(SCHEMAS[name]).option("header", header).csv(path)
+
+
+def read_word_file(spark: SparkSession, path: str, list_name: str) -> DataFrame:
+    """A plain word list, one entry per line (a downloaded stop list), as rows
+    of the ``stop_words`` table under ``list_name``; entries are normalised
+    later, like those of the table."""
+    return spark.read.text(path).select(F.col("value").alias("word"),
+                                        F.lit(list_name).alias("list_name"))

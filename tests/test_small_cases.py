@@ -13,7 +13,8 @@ from corpuslens.operators import (collocations, frequency, images, metrics, sect
 from corpuslens.operators.ordering import fill_down, global_ordinal, group_ordinal, running_total
 from corpuslens.sources import documents
 from corpuslens.sources.pages import current_pages
-from corpuslens.sources.word_lists import stop_word_set, theme_dictionary
+from corpuslens.sources.tables import read_csv_table, read_word_file
+from corpuslens.sources.word_lists import polarity_lexicon, stop_word_set, theme_dictionary
 
 
 def words_of(spark, text):
@@ -238,3 +239,14 @@ def test_tf_idf_scores_against_a_direct_computation(spark):
         tf, idf = n / totals[doc], math.log(3 / docs_with[word])
         assert got[(doc, word)] == pytest.approx((tf, idf, tf * idf))
     assert got[("a", "x")][2] == 0.0
+
+
+def test_word_files_and_csv_lexicons_feed_the_normalisers(spark, tmp_path):
+    # Made-up word list and lexicon for the test.
+    (tmp_path / "stop.txt").write_text("og\n  I \n\nog\nDet \n", encoding="utf-8")
+    (tmp_path / "lexicon.csv").write_text("word,sentiment\ngod,positive\nond,negative\nond,negative\n",
+                                         encoding="utf-8")
+    stop = stop_word_set(read_word_file(spark, str(tmp_path / "stop.txt"), "mine"))
+    assert sorted(r.word for r in stop.collect()) == ["det", "i", "og"]
+    lexicon = polarity_lexicon(read_csv_table(spark, str(tmp_path / "lexicon.csv"), "polarity_words"))
+    assert sorted(tuple(r) for r in lexicon.collect()) == [("god", "positive"), ("ond", "negative")]
