@@ -53,8 +53,11 @@ def smoothed_beta(tokens: DataFrame, topic_of, n_topics: int = 2) -> DataFrame:
     no join.  Columns: ``term, topic1 .. topicN``.
     """
     labelled = tokens.withColumn("_topic", topic_of).where(F.col("_topic").isNotNull())
-    per_word = labelled.groupBy(F.col("word").alias("term")).agg(
-        *[F.count_if(F.col("_topic") == t).alias(f"_n{t}") for t in range(1, n_topics + 1)])
+    # Written once: the totals below and the returned table both read it, so
+    # the pages are tokenized once.
+    per_word = materialize(labelled.groupBy(F.col("word").alias("term")).agg(
+        *[F.count_if(F.col("_topic") == t).alias(f"_n{t}") for t in range(1, n_topics + 1)]),
+        "topic_word_counts")
     sums = per_word.agg(F.count(F.lit(1)).alias("v"),
                         *[F.sum(f"_n{t}").alias(f"s{t}") for t in range(1, n_topics + 1)]).first()
     v = sums["v"]
