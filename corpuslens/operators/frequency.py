@@ -69,3 +69,36 @@ def tf_idf(counts: DataFrame, n_docs: int, doc: str = "doc") -> DataFrame:
                           (F.col("n") / F.col("_total")).alias("tf"),
                           F.log(F.lit(float(n_docs)) / F.col("_docs")).alias("idf"))
                   .withColumn("tf_idf", F.col("tf") * F.col("idf")))
+
+
+def group_contrast(counts: DataFrame, outer: list[str], inner: str) -> DataFrame:
+    """How much more often each word is used in an ``inner`` group than in the
+    rest of its ``outer`` group.
+
+    ``counts`` holds ``outer, inner, word, n``.  With n_in / N_in the word's
+    count / all words of the inner group, n_rest / N_rest the same over the
+    rest of the outer group and V the distinct words of the outer group:
+    log_ratio = log2((n_in + 1) / (N_in + V)) - log2((n_rest + 1) / (N_rest + V)),
+    add-one smoothing so words absent from the rest stay finite.  Within one
+    inner group every term but the counts is constant, so log_ratio orders
+    the words as ``ratio`` = (n_in + 1) / (n_rest + 1) does; ranking on that
+    single division keeps mathematically equal ratios exactly tied.  All
+    totals are aggregates with partial combine joined back on their keys.
+    Columns: ``outer, inner, word, n, n_rest, ratio, log_ratio``.
+    """
+    group = [*outer, inner]
+    word_totals = counts.groupBy(*outer, "word").agg(F.sum("n").alias("_n_outer"))
+    inner_totals = counts.groupBy(*group).agg(F.sum("n").alias("_total_in"))
+    outer_totals = word_totals.groupBy(*outer).agg(F.sum("_n_outer").alias("_total_outer"),
+                                                   F.count(F.lit(1)).alias("_v"))
+    joined = (counts.join(word_totals, [*outer, "word"])
+                    .join(inner_totals, group)
+                    .join(outer_totals, outer))
+    v = F.col("_v")
+    share_in = (F.col("n") + 1) / (F.col("_total_in") + v)
+    share_rest = ((F.col("_n_outer") - F.col("n") + 1)
+                  / (F.col("_total_outer") - F.col("_total_in") + v))
+    n_rest = F.col("_n_outer") - F.col("n")
+    return joined.select(*group, "word", "n", n_rest.alias("n_rest"),
+                         ((F.col("n") + 1) / (n_rest + 1)).alias("ratio"),
+                         (F.log2(share_in) - F.log2(share_rest)).alias("log_ratio"))

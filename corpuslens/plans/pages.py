@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.operators import collocations, frequency, sections, sentiment, tokens
-from corpuslens.operators.ordering import global_ordinal
+from corpuslens.operators.ordering import global_ordinal, top_k_with_ties
 from corpuslens.operators.upsert import upsert_latest
-from corpuslens.session import scratch_path
+from corpuslens.session import materialize, scratch_path
 from corpuslens.sources.pages import PAGE_COLUMNS, current_pages, pages_without_number
 from corpuslens.sources.tables import read_table
-from corpuslens.sources.word_lists import keyword_set, polarity_lexicon
+from corpuslens.sources.word_lists import keyword_set, polarity_lexicon, stop_word_set
 
 # Extractions before this instant form the base table of the merge job.
 MERGE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -102,6 +102,25 @@ def section_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return sentiment.document_sentiment(per_page, ["doc", "section"])
 
 
+def section_word_contrast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per titled section, the ``k`` cleaned words most over-represented in the
+    section compared with the rest of its report (ties kept).
+
+    Words are cleaned as for the theme reports (stop words removed, Danish
+    alphabet test); only pages of titled sections count.  The (doc, section,
+    word) counts are written once and every total is derived from them.
+    """
+    cur = _current(spark, base_dir, ["doc", "page", "text"])
+    labelled = sections.label_sections(cur).where(F.col("section").isNotNull())
+    toks = tokens.tokenize(cur.join(labelled, ["doc", "page"]), ["doc", "section"])
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    counts = materialize(frequency.word_counts(tokens.clean_words(toks, stop), ["doc", "section"]),
+                         "section_word_counts")
+    scored = frequency.group_contrast(counts, ["doc"], "section")
+    return top_k_with_ties(scored, k, "ratio", ["doc", "section"]).select(
+        "doc", "section", "word", "n", "n_rest", "log_ratio", "rank")
+
+
 def _write_current(df: DataFrame, path: str) -> None:
     # The key shuffle of the version pick already groups rows by (doc, page);
     # sorting inside each file keeps row-group statistics selective on doc.

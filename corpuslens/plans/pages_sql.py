@@ -117,3 +117,33 @@ SELECT s.doc, s.section, coalesce(positive, 0) AS positive, coalesce(negative, 0
        coalesce(positive, 0) - coalesce(negative, 0) AS net
 FROM secs s LEFT JOIN hits h USING (doc, section)
 """
+
+SECTION_WORD_CONTRAST_SQL = _SECTIONS + f"""
+, stop AS (
+  SELECT DISTINCT lower(trim(word, '{_WS}')) AS word FROM stop_words WHERE word IS NOT NULL
+), tok AS (
+  SELECT l.doc, l.section, unnest(regexp_extract_all(lower(c.text), '{_PATTERN}')) AS word
+  FROM labelled l JOIN cur c USING (doc, page) WHERE l.section IS NOT NULL
+), counts AS (
+  SELECT doc, section, word, count(*) AS n FROM tok
+  WHERE word NOT IN (SELECT word FROM stop WHERE word IS NOT NULL)
+    AND regexp_full_match(word, '[a-z0-9æøå]+')
+  GROUP BY doc, section, word
+), word_totals AS (
+  SELECT doc, word, sum(n) AS n_doc FROM counts GROUP BY doc, word
+), section_totals AS (
+  SELECT doc, section, sum(n) AS total_in FROM counts GROUP BY doc, section
+), doc_totals AS (
+  SELECT doc, sum(n_doc) AS total_doc, count(*) AS v FROM word_totals GROUP BY doc
+), scored AS (
+  SELECT c.doc, c.section, c.word, c.n, w.n_doc - c.n AS n_rest,
+         (c.n + 1) / (w.n_doc - c.n + 1) AS ratio,
+         log2((c.n + 1) / (s.total_in + d.v))
+           - log2((w.n_doc - c.n + 1) / (d.total_doc - s.total_in + d.v)) AS log_ratio
+  FROM counts c JOIN word_totals w USING (doc, word)
+  JOIN section_totals s USING (doc, section) JOIN doc_totals d USING (doc)
+)
+SELECT doc, section, word, n, CAST(n_rest AS BIGINT) AS n_rest, log_ratio, CAST(rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY doc, section ORDER BY ratio DESC) AS rnk FROM scored)
+WHERE rnk <= 10
+"""

@@ -62,6 +62,7 @@ CASES = [
     (pages.section_top_words, pages_sql.SECTION_TOP_WORDS_SQL),
     (pages.section_anchor_followers, pages_sql.SECTION_ANCHOR_FOLLOWERS_SQL),
     (pages.section_polarity, pages_sql.SECTION_POLARITY_SQL),
+    (pages.section_word_contrast, pages_sql.SECTION_WORD_CONTRAST_SQL),
     (report_words.report_polarity_by_page, report_words_sql.REPORT_POLARITY_BY_PAGE_SQL),
     (report_words.report_tf_idf, report_words_sql.REPORT_TF_IDF_SQL),
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
@@ -106,6 +107,7 @@ def test_danish_anchor_followers_at_larger_scale(spark, data_root):
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
     (pages.section_anchor_followers, pages_sql.SECTION_ANCHOR_FOLLOWERS_SQL),
     (pages.section_polarity, pages_sql.SECTION_POLARITY_SQL),
+    (pages.section_word_contrast, pages_sql.SECTION_WORD_CONTRAST_SQL),
     (report_words.report_polarity_by_page, report_words_sql.REPORT_POLARITY_BY_PAGE_SQL),
     (report_words.report_tf_idf, report_words_sql.REPORT_TF_IDF_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))

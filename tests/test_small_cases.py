@@ -250,3 +250,22 @@ def test_word_files_and_csv_lexicons_feed_the_normalisers(spark, tmp_path):
     assert sorted(r.word for r in stop.collect()) == ["det", "i", "og"]
     lexicon = polarity_lexicon(read_csv_table(spark, str(tmp_path / "lexicon.csv"), "polarity_words"))
     assert sorted(tuple(r) for r in lexicon.collect()) == [("god", "positive"), ("ond", "negative")]
+
+
+def test_group_contrast_against_a_direct_computation(spark):
+    rows = [("d", "s1", "a", 3), ("d", "s1", "b", 1), ("d", "s2", "a", 1), ("d", "s2", "c", 2),
+            ("e", "s1", "a", 5)]
+    counts = spark.createDataFrame(rows, "doc string, section string, word string, n long")
+    got = {(r.doc, r.section, r.word): r for r in
+           frequency.group_contrast(counts, ["doc"], "section").collect()}
+    for doc, section, word, n in rows:
+        in_doc = [r for r in rows if r[0] == doc]
+        n_doc = sum(r[3] for r in in_doc if r[2] == word)
+        total_in = sum(r[3] for r in in_doc if r[1] == section)
+        total_doc = sum(r[3] for r in in_doc)
+        v = len({r[2] for r in in_doc})
+        expected = (math.log2((n + 1) / (total_in + v))
+                    - math.log2((n_doc - n + 1) / (total_doc - total_in + v)))
+        r = got[(doc, section, word)]
+        assert r.n_rest == n_doc - n and r.ratio == (n + 1) / (n_doc - n + 1)
+        assert r.log_ratio == pytest.approx(expected)
