@@ -167,3 +167,15 @@ def topic_shares_long(shares: DataFrame, doc_key: list[str] | None = None) -> Da
                           F.posexplode(arr).alias("_pos", "share"))
                   .select(*key, (F.col("_pos") + 1).cast("int").alias("topic"), "share",
                           ((F.col("_pos") + 1) == F.col("_top")).alias("dominant")))
+
+
+def topic_mix(shares_long: DataFrame, group: list[str]) -> DataFrame:
+    """``group, topic, share, pages``: the mean share of each topic over the
+    documents (pages) of every group, and how many documents were averaged.
+
+    Takes the long page-topic table of :func:`topic_shares_long`; a partial
+    aggregate, so a group with very many pages still shuffles one row per
+    topic and partition.
+    """
+    return (shares_long.groupBy(*group, "topic")
+                       .agg(F.avg("share").alias("share"), F.count(F.lit(1)).alias("pages")))

@@ -109,3 +109,17 @@ def document_topic_shares(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "document_topic_shares")
     _fit(spark, base_dir, out)
     return topics.topic_shares_long(spark.read.parquet(f"{out}/page_topic_shares"))
+
+
+def report_topic_mix(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per report, the mean share of each fitted topic over its pages (pages
+    without a surviving word are not averaged), to compare reports by the
+    language or subject their pages lean to.
+
+    Fits the two-topic LDA as ``fit_topics`` does, writing its tables under
+    ``out_dir``.
+    """
+    out = out_dir or scratch_path(spark, "report_topic_mix")
+    _fit(spark, base_dir, out)
+    shares = topics.topic_shares_long(spark.read.parquet(f"{out}/page_topic_shares"))
+    return topics.topic_mix(shares, ["doc"])

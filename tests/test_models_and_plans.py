@@ -154,6 +154,21 @@ def test_topic_shares_are_distributions_with_one_dominant_topic(spark, sf0001):
     shares.unpersist()
 
 
+def test_report_topic_mix_averages_page_shares(spark, sf0001):
+    mix = topics.report_topic_mix(spark, sf0001).collect()
+    per_doc = {}
+    for r in mix:
+        per_doc.setdefault(r.doc, []).append(r)
+    pages_with_words = {r.doc: r.n for r in topics.document_term_counts(spark, sf0001)
+                        .select("doc", "page").distinct().groupBy("doc").count()
+                        .withColumnRenamed("count", "n").collect()}
+    assert set(per_doc) == set(pages_with_words)
+    for doc, rows in per_doc.items():
+        assert sorted(r.topic for r in rows) == [1, 2]
+        assert abs(sum(r.share for r in rows) - 1) < 1e-6
+        assert all(r.pages == pages_with_words[doc] for r in rows)
+
+
 def test_word_counts_ignore_row_order_and_repeats(spark, sf001):
     raw = read_table(spark, sf001, "report_pages")
     shuffled = raw.unionByName(raw).repartition(7, "page_uid")
