@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import collocations, frequency, sections, sentiment, tokens
+from corpuslens.operators import collocations, frequency, graph, sections, sentiment, tokens
 from corpuslens.operators.ordering import global_ordinal, top_k_with_ties
 from corpuslens.operators.upsert import upsert_latest
 from corpuslens.session import materialize, scratch_path
@@ -121,6 +121,18 @@ def section_word_contrast(spark: SparkSession, base_dir: str, k: int = 10) -> Da
         "doc", "section", "word", "n", "n_rest", "log_ratio", "rank")
 
 
+def section_bigram_graph(spark: SparkSession, base_dir: str,
+                         min_count_exclusive: int = 1) -> DataFrame:
+    """Per titled section, the directed word graph of adjacent word pairs seen
+    more than ``min_count_exclusive`` times on its pages (pairs stay inside a
+    page), to compare the sections' recurring phrases."""
+    cur = _current(spark, base_dir, ["doc", "page", "text"])
+    labelled = sections.label_sections(cur).where(F.col("section").isNotNull())
+    pairs = collocations.bigrams(cur.join(labelled, ["doc", "page"]), ["doc", "section"])
+    counts = frequency.count_by(pairs, ["doc", "section", "w1", "w2"])
+    return graph.word_graph_edges(counts, min_count_exclusive, by=["doc", "section"])
+
+
 def _write_current(df: DataFrame, path: str) -> None:
     # The key shuffle of the version pick already groups rows by (doc, page);
     # sorting inside each file keeps row-group statistics selective on doc.

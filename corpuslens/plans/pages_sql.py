@@ -147,3 +147,14 @@ SELECT doc, section, word, n, CAST(n_rest AS BIGINT) AS n_rest, log_ratio, CAST(
 FROM (SELECT *, rank() OVER (PARTITION BY doc, section ORDER BY ratio DESC) AS rnk FROM scored)
 WHERE rnk <= 10
 """
+
+SECTION_BIGRAM_GRAPH_SQL = _SECTIONS + f"""
+, arr AS (
+  SELECT l.doc, l.section, regexp_extract_all(lower(c.text), '{_PATTERN}') AS w
+  FROM labelled l JOIN cur c USING (doc, page) WHERE l.section IS NOT NULL
+), idx AS (
+  SELECT doc, section, w, unnest(range(1, len(w))) AS i FROM arr WHERE len(w) >= 2
+)
+SELECT doc, section, w[i] AS src, w[i + 1] AS dst, count(*) AS n FROM idx
+GROUP BY doc, section, w[i], w[i + 1] HAVING count(*) > 1
+"""
