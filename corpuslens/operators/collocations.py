@@ -94,3 +94,40 @@ def exclusive_followers(counts: DataFrame, k: int, exclude: tuple[str, ...] = ("
     exclusive = (with_anchor_spread(counts).where(F.col("_spread") == 1).drop("_spread")
                  .where(~F.col("w2").isin(list(exclude))))
     return top_k_with_ties(exclusive, k, "n", ["w1"])
+
+
+# Largest word list turned into an array literal for per-row membership tests.
+MAX_LITERAL_WORDS = 10_000
+
+
+def word_list_literal(word_list: DataFrame, max_words: int = MAX_LITERAL_WORDS):
+    """The non-null words of a small, fixed list (a ``word`` column) as an
+    array literal, checked for size so no unbounded table reaches the driver."""
+    distinct = word_list.where(F.col("word").isNotNull()).select("word").distinct()
+    if distinct.count() > max_words:
+        raise ValueError(f"more than {max_words} words in the list")
+    return F.array(*[F.lit(r.word) for r in distinct.collect()])
+
+
+def keyword_in_context(pages: DataFrame, keywords: DataFrame, keys: list[str],
+                       width: int = 3, text_col: str = "text") -> DataFrame:
+    """Every occurrence of a keyword with up to ``width`` words on each side.
+
+    ``keys, pos, keyword, before, after``: ``pos`` is the 1-based word
+    position on the row; context stays inside the row and is joined with
+    spaces.  The hit positions of each row are found with one array filter
+    against the keyword list, so only hit rows carry the row's words and no
+    shuffle or join back is needed.
+    """
+    kw = word_list_literal(keywords)
+    w = F.col("_w")
+    positions = F.when(F.size(w) > 0, F.filter(F.sequence(F.lit(1), F.size(w)),
+                                               lambda i: F.array_contains(kw, F.element_at(w, i))))
+    hits = (pages.select(*keys, words(F.col(text_col)).alias("_w"))
+                 .select(*keys, "_w", F.explode(positions).alias("pos")))
+    pos = F.col("pos")
+    start = F.greatest(pos - width, F.lit(1))
+    return hits.select(*keys, pos.cast("int").alias("pos"),
+                       F.element_at(w, pos).alias("keyword"),
+                       F.concat_ws(" ", F.slice(w, start, pos - start)).alias("before"),
+                       F.concat_ws(" ", F.slice(w, pos + 1, F.lit(width))).alias("after"))

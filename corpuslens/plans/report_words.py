@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import is_danish_word
-from corpuslens.operators import frequency, sentiment, themes, tokens
+from corpuslens.operators import collocations, frequency, sentiment, themes, tokens
 from corpuslens.operators.ordering import position_in_group, top_k_with_ties
 from corpuslens.session import materialize
 from corpuslens.sources.pages import current_pages
@@ -199,3 +199,11 @@ def report_tf_idf(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     scored = frequency.tf_idf(counts, n_docs)
     return top_k_with_ties(scored, k, "tf_idf", ["doc"]).select(
         "doc", "word", "n", "tf", "idf", "tf_idf", "rank")
+
+
+def keyword_in_context(spark: SparkSession, base_dir: str, width: int = 3) -> DataFrame:
+    """Every action keyword occurrence on the current pages with up to
+    ``width`` words before and after it, to read how each keyword is used."""
+    pages = current_pages(read_table(spark, base_dir, "report_pages"), ["doc", "page", "text"])
+    kw = keyword_set(read_table(spark, base_dir, "keyword_lists"), KEYWORD_LIST)
+    return collocations.keyword_in_context(pages, kw, ["doc", "page"], width)

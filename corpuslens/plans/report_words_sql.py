@@ -188,3 +188,15 @@ SELECT doc, word, n, tf, idf, tf_idf, CAST(rnk AS INTEGER) AS rank FROM (
   SELECT *, tf * idf AS tf_idf, rank() OVER (PARTITION BY doc ORDER BY tf * idf DESC) AS rnk
   FROM scored) WHERE rnk <= 10
 """
+
+KEYWORD_IN_CONTEXT_SQL = _BASE + """
+, idx AS (SELECT doc, page, w, unnest(range(1, len(w) + 1)) AS i FROM arr WHERE len(w) >= 1),
+hits AS (
+  SELECT * FROM idx
+  WHERE w[i] IN (SELECT word FROM keyword_lists WHERE list_name = 'handling' AND word IS NOT NULL)
+)
+SELECT doc, page, CAST(i AS INTEGER) AS pos, w[i] AS keyword,
+       array_to_string(w[greatest(i - 3, 1):i - 1], ' ') AS before,
+       array_to_string(w[i + 1:i + 3], ' ') AS after
+FROM hits
+"""

@@ -269,3 +269,13 @@ def test_group_contrast_against_a_direct_computation(spark):
         r = got[(doc, section, word)]
         assert r.n_rest == n_doc - n and r.ratio == (n + 1) / (n_doc - n + 1)
         assert r.log_ratio == pytest.approx(expected)
+
+
+def test_keyword_in_context_edges(spark):
+    pages = spark.createDataFrame([("d", 1, "Mål a b c d mål"), ("d", 2, ""), ("d", 3, None),
+                                   ("d", 4, "x y mål")], "doc string, page int, text string")
+    keywords = spark.createDataFrame([("mål",), ("mål",), (None,)], "word string")
+    got = sorted(tuple(r) for r in
+                 collocations.keyword_in_context(pages, keywords, ["doc", "page"], width=3).collect())
+    assert got == [("d", 1, 1, "mål", "", "a b c"), ("d", 1, 6, "mål", "b c d", ""),
+                   ("d", 4, 3, "mål", "x y", "")]
