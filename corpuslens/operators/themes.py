@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpuslens.functions.text import is_danish_word, words
 from corpuslens.operators.frequency import count_by
 from corpuslens.operators.joins import lookup_join
-from corpuslens.operators.ordering import top_k_with_ties
+from corpuslens.operators.ordering import running_total, top_k_with_ties
 from corpuslens.sources.word_lists import OTHER_CATEGORY
 
 
@@ -65,3 +66,61 @@ def theme_share(tagged_counts: DataFrame, by: list[str]) -> DataFrame:
     counts = category_counts(tagged_counts, by)
     total = F.sum("n").over(Window.partitionBy(*by))
     return counts.withColumn("share", F.col("n") / total)
+
+
+# Largest number of themes turned into per-page count columns.
+MAX_THEMES = 1_000
+
+
+def theme_categories(theme_words: DataFrame, dictionary: str, other: str = OTHER_CATEGORY,
+                     max_themes: int = MAX_THEMES) -> list[str]:
+    """The named themes of one dictionary (a small, fixed list), checked for size."""
+    cats = (theme_words.where((F.col("dictionary") == dictionary) & F.col("category").isNotNull()
+                              & (F.col("category") != other))
+                       .select("category").distinct())
+    if cats.count() > max_themes:
+        raise ValueError(f"more than {max_themes} themes")
+    return sorted(r.category for r in cats.collect())
+
+
+def page_theme_counts(pages: DataFrame, stop: DataFrame, dictionary: DataFrame,
+                      categories: list[str], keys: list[str], text_col: str = "text") -> DataFrame:
+    """``keys, words, category, n``: per page, its cleaned words and, for every
+    theme in ``categories``, how many of them the theme lists (zeros included).
+
+    Words are cleaned as the theme reports clean them (stop words, Danish
+    alphabet test).  Pages without words keep one null word
+    (``explode_outer``), and all counts are conditional aggregates on the page
+    key, so every page gets its rows with no join back to the page list.
+    """
+    toks = pages.select(*keys, F.explode_outer(words(F.col(text_col))).alias("word"))
+    marked = lookup_join(toks, stop.select("word", F.lit(True).alias("_stop")), "word", "left")
+    tagged = categorize(marked, dictionary)
+    word = F.col("word")
+    clean = word.isNotNull() & F.col("_stop").isNull() & is_danish_word(word)
+    per_page = tagged.groupBy(*keys).agg(
+        F.count_if(clean).alias("words"),
+        *[F.count_if(clean & (F.col("category") == c)).alias(f"_n{i}")
+          for i, c in enumerate(categories)])
+    grid = F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"_n{i}").alias("n"))
+                     for i, c in enumerate(categories)])
+    return per_page.select(*keys, "words", F.inline(grid))
+
+
+def theme_trend(per_page: DataFrame, doc: str = "doc", page: str = "page") -> DataFrame:
+    """Add each page's theme share and the running counts and share through
+    the document in page order; shares are null where no word was counted.
+
+    Running sums work in blocks of pages, so a very long document is spread
+    over many tasks.
+    """
+    group = [doc, "category"]
+    run = running_total(running_total(per_page, group, page, "n", "running_n"),
+                        group, page, "words", "running_words")
+    return run.select(
+        doc, page, "category", "n", "words",
+        F.when(F.col("words") > 0, F.col("n") / F.col("words")).alias("share"),
+        F.col("running_n").cast("long").alias("running_n"),
+        F.col("running_words").cast("long").alias("running_words"),
+        F.when(F.col("running_words") > 0,
+               F.col("running_n") / F.col("running_words")).alias("running_share"))

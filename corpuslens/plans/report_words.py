@@ -207,3 +207,21 @@ def keyword_in_context(spark: SparkSession, base_dir: str, width: int = 3) -> Da
     pages = current_pages(read_table(spark, base_dir, "report_pages"), ["doc", "page", "text"])
     kw = keyword_set(read_table(spark, base_dir, "keyword_lists"), KEYWORD_LIST)
     return collocations.keyword_in_context(pages, kw, ["doc", "page"], width)
+
+
+def theme_trend_by_page(spark: SparkSession, base_dir: str,
+                        dictionary: str = THEME_DICTIONARY) -> DataFrame:
+    """Per current page and theme: theme words, cleaned words and their share,
+    and the running counts and share through the report in page order, to
+    see where in a report each theme is discussed.
+
+    The per-page counts (one small row per page and theme) are written once
+    to the shared checkpoint folder before the running sums read them.
+    """
+    pages = current_pages(read_table(spark, base_dir, "report_pages"), ["doc", "page", "text"])
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    theme_words = read_table(spark, base_dir, "theme_words")
+    per_page = themes.page_theme_counts(pages, stop, theme_dictionary(theme_words, dictionary),
+                                        themes.theme_categories(theme_words, dictionary),
+                                        ["doc", "page"])
+    return themes.theme_trend(materialize(per_page, "page_theme_counts"))

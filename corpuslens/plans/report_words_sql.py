@@ -200,3 +200,29 @@ SELECT doc, page, CAST(i AS INTEGER) AS pos, w[i] AS keyword,
        array_to_string(w[i + 1:i + 3], ' ') AS after
 FROM hits
 """
+
+THEME_TREND_BY_PAGE_SQL = _BASE + """
+, cats AS (
+  SELECT DISTINCT category FROM theme_words
+  WHERE dictionary = 'klub' AND category IS NOT NULL AND category <> 'Andet'
+), page_words AS (
+  SELECT p.doc, p.page, count(c.word) AS words
+  FROM (SELECT doc, page FROM cur) p LEFT JOIN clean c USING (doc, page)
+  GROUP BY p.doc, p.page
+), page_theme AS (
+  SELECT doc, page, category, count(*) AS n FROM tagged GROUP BY doc, page, category
+), grid AS (
+  SELECT pw.doc, pw.page, c.category, coalesce(pt.n, 0) AS n, pw.words
+  FROM page_words pw CROSS JOIN cats c
+  LEFT JOIN page_theme pt ON pt.doc = pw.doc AND pt.page = pw.page AND pt.category = c.category
+), run AS (
+  SELECT *, sum(n) OVER w AS running_n, sum(words) OVER w AS running_words FROM grid
+  WINDOW w AS (PARTITION BY doc, category ORDER BY page
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT doc, page, category, CAST(n AS BIGINT) AS n, CAST(words AS BIGINT) AS words,
+       CASE WHEN words > 0 THEN n / words END AS share,
+       CAST(running_n AS BIGINT) AS running_n, CAST(running_words AS BIGINT) AS running_words,
+       CASE WHEN running_words > 0 THEN running_n / running_words END AS running_share
+FROM run
+"""

@@ -279,3 +279,24 @@ def test_keyword_in_context_edges(spark):
                  collocations.keyword_in_context(pages, keywords, ["doc", "page"], width=3).collect())
     assert got == [("d", 1, 1, "mål", "", "a b c"), ("d", 1, 6, "mål", "b c d", ""),
                    ("d", 4, 3, "mål", "x y", "")]
+
+
+def test_theme_trend_counts_every_page_and_carries_shares(spark):
+    pages = spark.createDataFrame([("d", 1, "Mål og data"), ("d", 2, ""), ("d", 3, None),
+                                   ("d", 4, "og og"), ("d", 5, "data data lov")],
+                                  "doc string, page int, text string")
+    stop = stop_word_set(spark.createDataFrame([("og", "x")], "word string, list_name string"))
+    theme_words = spark.createDataFrame([("t", "sport", 1, "mål"), ("t", "stats", 2, "data"),
+                                         ("t", "empty", 3, "aldrig")],
+                                        "dictionary string, category string, priority int, word string")
+    cats = themes.theme_categories(theme_words, "t")
+    per_page = themes.page_theme_counts(pages, stop, theme_dictionary(theme_words, "t"), cats,
+                                        ["doc", "page"])
+    got = {(r.page, r.category): (r.n, r.words, r.share, r.running_n, r.running_words, r.running_share)
+           for r in themes.theme_trend(per_page).collect()}
+    assert cats == ["empty", "sport", "stats"] and len(got) == 15
+    assert got[(1, "sport")] == (1, 2, 0.5, 1, 2, 0.5)
+    assert got[(2, "stats")] == (0, 0, None, 1, 2, 0.5)
+    assert got[(4, "sport")] == (0, 0, None, 1, 2, 0.5)
+    assert got[(5, "stats")] == (2, 3, 2 / 3, 3, 5, 0.6)
+    assert got[(5, "empty")] == (0, 3, 0.0, 0, 5, 0.0)
