@@ -73,8 +73,25 @@ def current_from_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(log, PAGE_KEY)
 
 
-def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Fold the change log into a snapshot table at ``snapshot_dir`` and read it."""
-    current_from_log(spark, table_dir).sortWithinPartitions(*PAGE_KEY) \
+def compact(spark: SparkSession, table_dir: str, snapshot_dir: str,
+            previous_snapshot: str | None = None) -> DataFrame:
+    """Fold the change log into a snapshot table at ``snapshot_dir`` and read it.
+
+    Snapshot rows keep the ``batch_id`` they came from.  With
+    ``previous_snapshot`` (a folder an earlier call wrote) only that snapshot
+    and the log batches after its newest batch are read, the older batch
+    folders being pruned by the filter, so a long-running stream never
+    rescans its whole history; the newest-wins rule is idempotent and
+    order-free, so refolding a batch the snapshot already holds changes
+    nothing.
+    """
+    log = spark.read.parquet(f"{table_dir}/changes").select(*PAGE_COLUMNS, "batch_id")
+    if previous_snapshot is not None:
+        prior = spark.read.parquet(previous_snapshot).select(*PAGE_COLUMNS, "batch_id")
+        through = prior.agg(F.max("batch_id")).first()[0]
+        if through is not None:
+            log = log.where(F.col("batch_id") > through)
+        log = log.unionByName(prior)
+    latest_per_key(log, PAGE_KEY).sortWithinPartitions(*PAGE_KEY) \
         .write.mode("errorifexists").parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)

@@ -212,6 +212,21 @@ def test_stream_restart_equals_uninterrupted_run(spark, sf001):
     assert a.count() == pages.ingest_pages(spark, sf001).count()
 
 
+def test_incremental_compaction_equals_a_full_fold(spark, sf001):
+    arrivals = scratch_path(spark, "arrivals")
+    raw = read_table(spark, sf001, "report_pages").withColumn("_row", F.monotonically_increasing_id())
+    raw.repartitionByRange(4, "_row").drop("_row").write.parquet(arrivals)
+    out = scratch_path(spark, "compaction")
+    page_upsert.run_page_upserts(spark, arrivals, f"{out}/t", f"{out}/c",
+                                 max_files_per_trigger=1, stop_after=2)
+    page_upsert.compact(spark, f"{out}/t", f"{out}/snap1")
+    page_upsert.run_page_upserts(spark, arrivals, f"{out}/t", f"{out}/c", max_files_per_trigger=1)
+    step = page_upsert.compact(spark, f"{out}/t", f"{out}/snap2", previous_snapshot=f"{out}/snap1")
+    full = page_upsert.compact(spark, f"{out}/t", f"{out}/full")
+    assert sorted(step.collect()) == sorted(full.collect())
+    assert step.count() == pages.ingest_pages(spark, sf001).count()
+
+
 def test_image_folder_reads_and_decodes_every_png(spark, tmp_path):
     sub = tmp_path / "watches"
     sub.mkdir()
