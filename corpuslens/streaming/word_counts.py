@@ -53,3 +53,23 @@ def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``word, n``: each word's total from the latest batch that changed it."""
     log = spark.read.parquet(f"{table_dir}/changes")
     return log.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+
+
+def compact_counts(spark: SparkSession, table_dir: str, snapshot_dir: str,
+                   previous_snapshot: str | None = None) -> DataFrame:
+    """Write the current counts (``word, n, batch_id``) to ``snapshot_dir``.
+
+    With ``previous_snapshot`` only that snapshot and the batches after its
+    newest batch are read (older batch folders are pruned): a word's current
+    count is its row from the latest batch that changed it, wherever it is.
+    """
+    log = spark.read.parquet(f"{table_dir}/changes").select("word", "n", "batch_id")
+    if previous_snapshot is not None:
+        prior = spark.read.parquet(previous_snapshot).select("word", "n", "batch_id")
+        through = prior.agg(F.max("batch_id")).first()[0]
+        if through is not None:
+            log = log.where(F.col("batch_id") > through)
+        log = log.unionByName(prior)
+    latest = log.groupBy("word").agg(F.max_by(F.struct("n", "batch_id"), "batch_id").alias("_r"))
+    latest.select("word", "_r.n", "_r.batch_id").write.mode("errorifexists").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)

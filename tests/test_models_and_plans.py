@@ -20,7 +20,7 @@ from corpuslens.sources import documents
 from corpuslens.sources.images import decode_files
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.tables import read_table
-from corpuslens.streaming import page_upsert
+from corpuslens.streaming import page_upsert, word_counts
 from oracle import duckdb_rows
 
 
@@ -227,6 +227,23 @@ def test_incremental_compaction_equals_a_full_fold(spark, sf001):
     assert step.count() == pages.ingest_pages(spark, sf001).count()
 
 
+def test_incremental_word_count_snapshot_equals_the_full_log(spark, sf001):
+    arrivals = scratch_path(spark, "arrivals")
+    raw = read_table(spark, sf001, "report_pages").withColumn("_row", F.monotonically_increasing_id())
+    ranged = raw.repartitionByRange(4, "_row").withColumn("_part", F.spark_partition_id())
+    ranged.where("_part < 2").drop("_row", "_part").write.parquet(arrivals)
+    out = scratch_path(spark, "word_snapshots")
+    word_counts.run_word_counts(spark, arrivals, f"{out}/t", f"{out}/c", max_files_per_trigger=1)
+    first = word_counts.compact_counts(spark, f"{out}/t", f"{out}/snap1")
+    ranged.where("_part >= 2").drop("_row", "_part").write.mode("append").parquet(arrivals)
+    word_counts.run_word_counts(spark, arrivals, f"{out}/t", f"{out}/c", max_files_per_trigger=1)
+    step = word_counts.compact_counts(spark, f"{out}/t", f"{out}/snap2", previous_snapshot=f"{out}/snap1")
+    full = word_counts.current_counts(spark, f"{out}/t")
+    assert first.agg(F.max("batch_id")).first()[0] < step.agg(F.max("batch_id")).first()[0]
+    assert sorted(tuple(r) for r in step.select("word", "n").collect()) == \
+        sorted(tuple(r) for r in full.collect())
+
+
 def test_image_folder_reads_and_decodes_every_png(spark, tmp_path):
     sub = tmp_path / "watches"
     sub.mkdir()
