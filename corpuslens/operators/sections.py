@@ -104,3 +104,28 @@ def fill_down_column(pages: DataFrame, column: str, group: str = "doc",
 def number_pages(pages: DataFrame) -> DataFrame:
     """``ordinal`` = 1 + pages of the same doc with a lower page number."""
     return group_ordinal(pages.select("doc", "page"), ["doc"], "page")
+
+
+# A chapter heading line of a novel: "CHAPTER" and a number, alone on the line.
+CHAPTER_HEADING = r"^[ \t]*CHAPTER [0-9]+[ \t]*$"
+
+
+def label_chapters(lines: DataFrame, group: str = "book", order: str = "line",
+                   heading: str = CHAPTER_HEADING) -> DataFrame:
+    """``group, order, chapter, heading`` for every line inside a chapter.
+
+    The k-th heading line of a book (by line number) starts chapter k; a line
+    belongs to the last heading at or before it, and lines before the first
+    heading are left out.  Headings are numbered and carried forward per block
+    of lines, so a very long book is spread over many tasks.
+    """
+    marks = lines.where(F.col("text").rlike(heading)).select(
+        group, order, F.regexp_extract("text", "CHAPTER [0-9]+", 0).alias("heading"))
+    numbered = group_ordinal(marks, [group], order, out="chapter")
+    keyed = lines.select(group, order).join(
+        numbered.select(group, order, F.struct("chapter", "heading").alias("_ch")),
+        [group, order], "left")
+    filled = fill_down(keyed, [group], order, "_ch", "_filled")
+    return (filled.where(F.col("_filled").isNotNull())
+                  .select(group, order, F.col("_filled.chapter").alias("chapter"),
+                          F.col("_filled.heading").alias("heading")))

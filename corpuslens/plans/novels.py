@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import collocations, graph, tokens
+from corpuslens.operators import collocations, graph, sections, sentiment, tokens
 from corpuslens.operators.frequency import count_by
 from corpuslens.sources.tables import read_table
-from corpuslens.sources.word_lists import keyword_set, stop_word_set
+from corpuslens.sources.word_lists import keyword_set, polarity_lexicon, stop_word_set
 
 ANCHOR_LIST = "anchors_en"
 DANISH_ANCHOR_LIST = "anchors_da"
@@ -113,3 +113,15 @@ def word_graph_edges(spark: SparkSession, base_dir: str,
 def word_graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that start or end an edge of the frequent-pair graph."""
     return graph.word_graph_vertices(word_graph_edges(spark, base_dir))
+
+
+def novel_sentiment_by_chapter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per novel and chapter: positive, negative and net lexicon occurrences
+    over the chapter's lines (chapters start at ``CHAPTER n`` heading lines)."""
+    lines = collocations.distinct_lines(read_table(spark, base_dir, "book_lines")).select(
+        "book", "line", "text")
+    chapters = sections.label_chapters(lines)
+    lexicon = polarity_lexicon(read_table(spark, base_dir, "polarity_words"))
+    per_line = sentiment.page_polarity(lines.join(chapters, ["book", "line"]), lexicon,
+                                       ["book", "line", "chapter", "heading"])
+    return sentiment.document_sentiment(per_line, ["book", "chapter", "heading"])

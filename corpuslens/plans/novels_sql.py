@@ -92,3 +92,32 @@ SELECT w1, w2, count(*) AS n FROM spairs
 WHERE w1 IN (SELECT word FROM keyword_lists WHERE list_name = 'anchors_da')
 GROUP BY w1, w2 HAVING count(*) > 10
 """
+
+NOVEL_SENTIMENT_BY_CHAPTER_SQL = f"""
+WITH lines AS (
+  SELECT * FROM book_lines QUALIFY row_number() OVER (PARTITION BY line_uid) = 1
+), marks AS (
+  SELECT book, line, regexp_extract(text, 'CHAPTER [0-9]+', 0) AS heading,
+         CAST(row_number() OVER (PARTITION BY book ORDER BY line) AS INTEGER) AS chapter
+  FROM lines WHERE regexp_matches(text, '^[ \\t]*CHAPTER [0-9]+[ \\t]*$')
+), owner AS (
+  SELECT l.book, l.line, l.text,
+         (SELECT max(m.line) FROM marks m WHERE m.book = l.book AND m.line <= l.line) AS mline
+  FROM lines l
+), labelled AS (
+  SELECT o.book, o.text, m.chapter, m.heading
+  FROM owner o JOIN marks m ON m.book = o.book AND m.line = o.mline
+), lex AS (SELECT DISTINCT word, sentiment FROM polarity_words WHERE sentiment IS NOT NULL),
+tok AS (
+  SELECT book, chapter, heading, unnest(regexp_extract_all(lower(text), '{_PATTERN}')) AS word
+  FROM labelled
+), hits AS (
+  SELECT t.book, t.chapter, t.heading,
+         count(*) FILTER (WHERE l.sentiment = 'positive') AS positive,
+         count(*) FILTER (WHERE l.sentiment = 'negative') AS negative
+  FROM tok t JOIN lex l USING (word) GROUP BY t.book, t.chapter, t.heading
+)
+SELECT m.book, m.chapter, m.heading, coalesce(positive, 0) AS positive,
+       coalesce(negative, 0) AS negative, coalesce(positive, 0) - coalesce(negative, 0) AS net
+FROM marks m LEFT JOIN hits h USING (book, chapter, heading)
+"""

@@ -300,3 +300,14 @@ def test_theme_trend_counts_every_page_and_carries_shares(spark):
     assert got[(4, "sport")] == (0, 0, None, 1, 2, 0.5)
     assert got[(5, "stats")] == (2, 3, 2 / 3, 3, 5, 0.6)
     assert got[(5, "empty")] == (0, 3, 0.0, 0, 5, 0.0)
+
+
+def test_chapters_start_at_heading_lines(spark):
+    rows = [("b", 1, "Title page"), ("b", 2, "  CHAPTER 1 "), ("b", 3, "text"), ("b", 4, None),
+            ("b", 5, "CHAPTER 2"), ("b", 6, "more CHAPTER 3 text"), ("b", 7, "CHAPTER 2"),
+            ("c", 1, "no headings here")]
+    lines = spark.createDataFrame(rows, "book string, line long, text string")
+    got = {(r.book, r.line): (r.chapter, r.heading)
+           for r in sections.label_chapters(lines).collect()}
+    assert got == {("b", 2): (1, "CHAPTER 1"), ("b", 3): (1, "CHAPTER 1"), ("b", 4): (1, "CHAPTER 1"),
+                   ("b", 5): (2, "CHAPTER 2"), ("b", 6): (2, "CHAPTER 2"), ("b", 7): (3, "CHAPTER 2")}
