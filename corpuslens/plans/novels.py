@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import collocations, graph, sections, sentiment, tokens
+from corpuslens.operators import collocations, frequency, graph, sections, sentiment, tokens
 from corpuslens.operators.frequency import count_by
 from corpuslens.sources.tables import read_table
 from corpuslens.sources.word_lists import keyword_set, polarity_lexicon, stop_word_set
@@ -125,3 +125,15 @@ def novel_sentiment_by_chapter(spark: SparkSession, base_dir: str) -> DataFrame:
     per_line = sentiment.page_polarity(lines.join(chapters, ["book", "line"]), lexicon,
                                        ["book", "line", "chapter", "heading"])
     return sentiment.document_sentiment(per_line, ["book", "chapter", "heading"])
+
+
+def chapter_top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per novel and chapter, the ``k`` most frequent words without stop words
+    (ties kept); lines before a book's first chapter heading are left out."""
+    lines = collocations.distinct_lines(read_table(spark, base_dir, "book_lines")).select(
+        "book", "line", "text")
+    chapters = sections.label_chapters(lines)
+    toks = tokens.tokenize(lines.join(chapters, ["book", "line"]), ["book", "chapter", "heading"])
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    return frequency.top_words(tokens.remove_stopwords(toks.drop("pos"), stop), k,
+                               by=["book", "chapter", "heading"])

@@ -93,7 +93,9 @@ WHERE w1 IN (SELECT word FROM keyword_lists WHERE list_name = 'anchors_da')
 GROUP BY w1, w2 HAVING count(*) > 10
 """
 
-NOVEL_SENTIMENT_BY_CHAPTER_SQL = f"""
+# Distinct lines labelled with their chapter: the k-th CHAPTER n heading line of a
+# book starts chapter k; lines before the first heading have no chapter.
+_CHAPTERS = """
 WITH lines AS (
   SELECT * FROM book_lines QUALIFY row_number() OVER (PARTITION BY line_uid) = 1
 ), marks AS (
@@ -107,7 +109,11 @@ WITH lines AS (
 ), labelled AS (
   SELECT o.book, o.text, m.chapter, m.heading
   FROM owner o JOIN marks m ON m.book = o.book AND m.line = o.mline
-), lex AS (SELECT DISTINCT word, sentiment FROM polarity_words WHERE sentiment IS NOT NULL),
+)
+"""
+
+NOVEL_SENTIMENT_BY_CHAPTER_SQL = _CHAPTERS + f"""
+, lex AS (SELECT DISTINCT word, sentiment FROM polarity_words WHERE sentiment IS NOT NULL),
 tok AS (
   SELECT book, chapter, heading, unnest(regexp_extract_all(lower(text), '{_PATTERN}')) AS word
   FROM labelled
@@ -121,3 +127,18 @@ SELECT m.book, m.chapter, m.heading, coalesce(positive, 0) AS positive,
        coalesce(negative, 0) AS negative, coalesce(positive, 0) - coalesce(negative, 0) AS net
 FROM marks m LEFT JOIN hits h USING (book, chapter, heading)
 """
+
+CHAPTER_TOP_WORDS_SQL = _CHAPTERS + f"""
+, stop AS (
+  SELECT DISTINCT lower(trim(word, ' \t\n\r\f\v' || chr(160))) AS word
+  FROM stop_words WHERE word IS NOT NULL
+), tok AS (
+  SELECT book, chapter, heading, unnest(regexp_extract_all(lower(text), '{_PATTERN}')) AS word
+  FROM labelled
+)
+SELECT book, chapter, heading, word, n, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT book, chapter, heading, word, count(*) AS n,
+         rank() OVER (PARTITION BY book, chapter, heading ORDER BY count(*) DESC) AS rnk
+  FROM tok WHERE word NOT IN (SELECT word FROM stop WHERE word IS NOT NULL)
+  GROUP BY book, chapter, heading, word) WHERE rnk <= 10
+"""
