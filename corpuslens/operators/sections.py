@@ -116,13 +116,19 @@ def label_chapters(lines: DataFrame, group: str = "book", order: str = "line",
 
     The k-th heading line of a book (by line number) starts chapter k; a line
     belongs to the last heading at or before it, and lines before the first
-    heading are left out.  Headings are numbered and carried forward per block
-    of lines, so a very long book is spread over many tasks.
+    heading are left out.  The text is read once into a narrow per-line
+    table; headings are numbered and carried forward per block of lines on
+    it, so a very long book is spread over many tasks.
     """
-    marks = lines.where(F.col("text").rlike(heading)).select(
-        group, order, F.regexp_extract("text", "CHAPTER [0-9]+", 0).alias("heading"))
+    # One narrow row per line, written once: the numbering and the forward
+    # fill below read it several times instead of rescanning the text.
+    narrow = materialize(lines.select(
+        group, order,
+        F.when(F.col("text").rlike(heading),
+               F.regexp_extract("text", "CHAPTER [0-9]+", 0)).alias("heading")), "line_headings")
+    marks = narrow.where(F.col("heading").isNotNull())
     numbered = group_ordinal(marks, [group], order, out="chapter")
-    keyed = lines.select(group, order).join(
+    keyed = narrow.select(group, order).join(
         numbered.select(group, order, F.struct("chapter", "heading").alias("_ch")),
         [group, order], "left")
     filled = fill_down(keyed, [group], order, "_ch", "_filled")
