@@ -137,3 +137,18 @@ def chapter_top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
     return frequency.top_words(tokens.remove_stopwords(toks.drop("pos"), stop), k,
                                by=["book", "chapter", "heading"])
+
+
+def chapter_anchor_followers(spark: SparkSession, base_dir: str,
+                             anchor_list: str = ANCHOR_LIST) -> DataFrame:
+    """Per novel and chapter, how often each word follows each anchor word
+    (pairs inside a line, re-split at non-alphanumeric characters as the other
+    follower jobs do), to follow how the anchors' company changes through a
+    book."""
+    lines = collocations.distinct_lines(read_table(spark, base_dir, "book_lines")).select(
+        "book", "line", "text")
+    chapters = sections.label_chapters(lines)
+    pairs = collocations.alnum_split(collocations.bigrams(
+        lines.join(chapters, ["book", "line"]), ["book", "chapter", "heading"]))
+    anchors = keyword_set(read_table(spark, base_dir, "keyword_lists"), anchor_list)
+    return collocations.follower_counts(pairs, anchors, by=["book", "chapter", "heading"])

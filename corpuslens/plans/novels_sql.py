@@ -142,3 +142,18 @@ SELECT book, chapter, heading, word, n, CAST(rnk AS INTEGER) AS rank FROM (
   FROM tok WHERE word NOT IN (SELECT word FROM stop WHERE word IS NOT NULL)
   GROUP BY book, chapter, heading, word) WHERE rnk <= 10
 """
+
+CHAPTER_ANCHOR_FOLLOWERS_SQL = _CHAPTERS + f"""
+, arr AS (
+  SELECT book, chapter, heading, regexp_extract_all(lower(text), '{_PATTERN}') AS w FROM labelled
+), idx AS (
+  SELECT book, chapter, heading, w, unnest(range(1, len(w))) AS i FROM arr WHERE len(w) >= 2
+), sp AS (
+  SELECT book, chapter, heading,
+         string_split_regex(w[i] || ' ' || w[i + 1], '[^\\p{{L}}\\p{{Nd}}]+') AS parts
+  FROM idx
+)
+SELECT book, chapter, heading, parts[1] AS w1, parts[2] AS w2, count(*) AS n FROM sp
+WHERE parts[1] IN (SELECT word FROM keyword_lists WHERE list_name = 'anchors_en')
+GROUP BY book, chapter, heading, parts[1], parts[2]
+"""

@@ -70,6 +70,7 @@ CASES = [
     (report_words.theme_trend_by_page, report_words_sql.THEME_TREND_BY_PAGE_SQL),
     (novels.novel_sentiment_by_chapter, novels_sql.NOVEL_SENTIMENT_BY_CHAPTER_SQL),
     (novels.chapter_top_words, novels_sql.CHAPTER_TOP_WORDS_SQL),
+    (novels.chapter_anchor_followers, novels_sql.CHAPTER_ANCHOR_FOLLOWERS_SQL),
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
     (pages.merge_page_updates, pages_sql.MERGE_PAGE_UPDATES_SQL),
     (topics.document_term_counts, topics_sql.DOCUMENT_TERM_COUNTS_SQL),
