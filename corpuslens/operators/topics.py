@@ -8,6 +8,8 @@ so the vocabulary size is the one quantity of this module that reaches it.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -139,7 +141,12 @@ def fit_lda(vectors: DataFrame, k: int = 2, seed: int = 1234, max_iter: int = 50
 def lda_beta(model, vocab: list[str], spark) -> DataFrame:
     """``topic, term, beta`` for every topic (1-based) and vocabulary word."""
     topics = model.describeTopics(len(vocab))
-    terms = spark.createDataFrame([(i, w) for i, w in enumerate(vocab)], "term_index int, term string")
+    # MLlib hands the vocabulary over as a driver-side list; a pandas frame
+    # sends it to the executors in Arrow batches rather than row by row.
+    terms = spark.createDataFrame(
+        pd.DataFrame({"term_index": np.arange(len(vocab), dtype=np.int32),
+                      "term": pd.Series(vocab, dtype=object)}),
+        "term_index int, term string")
     long = topics.select((F.col("topic") + 1).cast("int").alias("topic"),
                          F.inline(F.arrays_zip(F.col("termIndices").alias("term_index"),
                                                F.col("termWeights").alias("beta"))))
