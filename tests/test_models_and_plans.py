@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslens.functions.png import PngError, decode_png_rgb, resize_nearest_hwc
-from corpuslens.operators import classify, frequency
+from corpuslens.operators import classify, frequency, sections
+from corpuslens.operators.collocations import distinct_lines
 from corpuslens.operators.tokens import tokenize
 from corpuslens.plans import image_files, image_jobs, pages, report_words, topics
 from corpuslens.session import scratch_path
@@ -193,6 +194,21 @@ def test_scan_prunes_columns(spark, sf001):
     assert "text" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def _read_schemas(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [part.split("\n")[0] for part in plan.split("ReadSchema")[1:]]
+
+
+def test_section_and_chapter_labels_do_not_rescan_text(spark, sf001):
+    """Labelling reads the text once into a narrow written table; the plans
+    that number and carry the labels scan only that table."""
+    cur = current_pages(read_table(spark, sf001, "report_pages"), ["doc", "page", "text"])
+    lines = distinct_lines(read_table(spark, sf001, "book_lines")).select("book", "line", "text")
+    for labelled in (sections.label_sections(cur), sections.label_chapters(lines)):
+        schemas = _read_schemas(labelled)
+        assert schemas and all("text" not in schema for schema in schemas)
+
+
 def test_stream_restart_equals_uninterrupted_run(spark, sf001):
     arrivals = scratch_path(spark, "arrivals")
     raw = read_table(spark, sf001, "report_pages").withColumn("_row", F.monotonically_increasing_id())
