@@ -71,11 +71,12 @@ def tf_idf(counts: DataFrame, n_docs: int, doc: str = "doc") -> DataFrame:
                   .withColumn("tf_idf", F.col("tf") * F.col("idf")))
 
 
-def group_contrast(counts: DataFrame, outer: list[str], inner: str) -> DataFrame:
+def group_contrast(counts: DataFrame, outer: list[str], inner: str | list[str]) -> DataFrame:
     """How much more often each word is used in an ``inner`` group than in the
     rest of its ``outer`` group.
 
-    ``counts`` holds ``outer, inner, word, n``.  With n_in / N_in the word's
+    ``counts`` holds ``outer, inner, word, n`` (``inner`` one column or
+    several that together name the inner group).  With n_in / N_in the word's
     count / all words of the inner group, n_rest / N_rest the same over the
     rest of the outer group and V the distinct words of the outer group:
     log_ratio = log2((n_in + 1) / (N_in + V)) - log2((n_rest + 1) / (N_rest + V)),
@@ -86,7 +87,7 @@ def group_contrast(counts: DataFrame, outer: list[str], inner: str) -> DataFrame
     totals are aggregates with partial combine joined back on their keys.
     Columns: ``outer, inner, word, n, n_rest, ratio, log_ratio``.
     """
-    group = [*outer, inner]
+    group = [*outer, *([inner] if isinstance(inner, str) else inner)]
     word_totals = counts.groupBy(*outer, "word").agg(F.sum("n").alias("_n_outer"))
     inner_totals = counts.groupBy(*group).agg(F.sum("n").alias("_total_in"))
     outer_totals = word_totals.groupBy(*outer).agg(F.sum("_n_outer").alias("_total_outer"),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators import collocations, frequency, graph, sections, sentiment, tokens
 from corpuslens.operators.frequency import count_by
+from corpuslens.operators.ordering import top_k_with_ties
+from corpuslens.session import materialize
 from corpuslens.sources.tables import read_table
 from corpuslens.sources.word_lists import keyword_set, polarity_lexicon, stop_word_set
 
@@ -152,3 +154,21 @@ def chapter_anchor_followers(spark: SparkSession, base_dir: str,
         lines.join(chapters, ["book", "line"]), ["book", "chapter", "heading"]))
     anchors = keyword_set(read_table(spark, base_dir, "keyword_lists"), anchor_list)
     return collocations.follower_counts(pairs, anchors, by=["book", "chapter", "heading"])
+
+
+def chapter_word_contrast(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per novel and chapter, the ``k`` words (stop words removed) most
+    over-represented in the chapter compared with the rest of the book, ties
+    kept; the (book, chapter, word) counts are written once and every total is
+    derived from them."""
+    lines = collocations.distinct_lines(read_table(spark, base_dir, "book_lines")).select(
+        "book", "line", "text")
+    chapters = sections.label_chapters(lines)
+    toks = tokens.tokenize(lines.join(chapters, ["book", "line"]), ["book", "chapter", "heading"])
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    counts = materialize(frequency.word_counts(tokens.remove_stopwords(toks.drop("pos"), stop),
+                                               ["book", "chapter", "heading"]),
+                         "chapter_word_counts")
+    scored = frequency.group_contrast(counts, ["book"], ["chapter", "heading"])
+    return top_k_with_ties(scored, k, "ratio", ["book", "chapter", "heading"]).select(
+        "book", "chapter", "heading", "word", "n", "n_rest", "log_ratio", "rank")

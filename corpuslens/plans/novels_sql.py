@@ -157,3 +157,35 @@ SELECT book, chapter, heading, parts[1] AS w1, parts[2] AS w2, count(*) AS n FRO
 WHERE parts[1] IN (SELECT word FROM keyword_lists WHERE list_name = 'anchors_en')
 GROUP BY book, chapter, heading, parts[1], parts[2]
 """
+
+CHAPTER_WORD_CONTRAST_SQL = _CHAPTERS + f"""
+, stop AS (
+  SELECT DISTINCT lower(trim(word, ' \t\n\r\f\v' || chr(160))) AS word
+  FROM stop_words WHERE word IS NOT NULL
+), tok AS (
+  SELECT book, chapter, heading, unnest(regexp_extract_all(lower(text), '{_PATTERN}')) AS word
+  FROM labelled
+), counts AS (
+  SELECT book, chapter, heading, word, count(*) AS n FROM tok
+  WHERE word NOT IN (SELECT word FROM stop WHERE word IS NOT NULL)
+  GROUP BY book, chapter, heading, word
+), word_totals AS (
+  SELECT book, word, sum(n) AS n_book FROM counts GROUP BY book, word
+), chapter_totals AS (
+  SELECT book, chapter, heading, sum(n) AS total_in FROM counts GROUP BY book, chapter, heading
+), book_totals AS (
+  SELECT book, sum(n_book) AS total_book, count(*) AS v FROM word_totals GROUP BY book
+), scored AS (
+  SELECT c.book, c.chapter, c.heading, c.word, c.n, w.n_book - c.n AS n_rest,
+         (c.n + 1) / (w.n_book - c.n + 1) AS ratio,
+         log2((c.n + 1) / (t.total_in + b.v))
+           - log2((w.n_book - c.n + 1) / (b.total_book - t.total_in + b.v)) AS log_ratio
+  FROM counts c JOIN word_totals w USING (book, word)
+  JOIN chapter_totals t USING (book, chapter, heading) JOIN book_totals b USING (book)
+)
+SELECT book, chapter, heading, word, n, CAST(n_rest AS BIGINT) AS n_rest, log_ratio,
+       CAST(rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY book, chapter, heading ORDER BY ratio DESC) AS rnk
+      FROM scored)
+WHERE rnk <= 10
+"""

@@ -71,6 +71,7 @@ CASES = [
     (novels.novel_sentiment_by_chapter, novels_sql.NOVEL_SENTIMENT_BY_CHAPTER_SQL),
     (novels.chapter_top_words, novels_sql.CHAPTER_TOP_WORDS_SQL),
     (novels.chapter_anchor_followers, novels_sql.CHAPTER_ANCHOR_FOLLOWERS_SQL),
+    (novels.chapter_word_contrast, novels_sql.CHAPTER_WORD_CONTRAST_SQL),
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
     (pages.merge_page_updates, pages_sql.MERGE_PAGE_UPDATES_SQL),
     (topics.document_term_counts, topics_sql.DOCUMENT_TERM_COUNTS_SQL),
