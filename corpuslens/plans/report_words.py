@@ -225,3 +225,20 @@ def theme_trend_by_page(spark: SparkSession, base_dir: str,
                                         themes.theme_categories(theme_words, dictionary),
                                         ["doc", "page"])
     return themes.theme_trend(materialize(per_page, "page_theme_counts"))
+
+
+def report_bigram_tf_idf(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per report, the ``k`` adjacent word pairs (within a page, stop words
+    dropped from both sides) with the highest tf-idf, ties kept: the phrases
+    that set each report apart.  Pair counts are written once, as in
+    ``report_tf_idf``."""
+    pages = current_pages(read_table(spark, base_dir, "report_pages"), ["doc", "page", "text"])
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    pairs = collocations.bigrams(pages, ["doc"])
+    kept = tokens.remove_stopwords(tokens.remove_stopwords(pairs, stop, "w1"), stop, "w2")
+    phrases = kept.select("doc", F.concat_ws(" ", "w1", "w2").alias("word"))
+    counts = materialize(frequency.word_counts(phrases, ["doc"]), "report_bigram_counts")
+    n_docs = counts.select("doc").distinct().count()
+    scored = frequency.tf_idf(counts, n_docs)
+    return top_k_with_ties(scored, k, "tf_idf", ["doc"]).select(
+        "doc", F.col("word").alias("bigram"), "n", "tf", "idf", "tf_idf", "rank")

@@ -226,3 +226,23 @@ SELECT doc, page, category, CAST(n AS BIGINT) AS n, CAST(words AS BIGINT) AS wor
        CASE WHEN running_words > 0 THEN running_n / running_words END AS running_share
 FROM run
 """
+
+REPORT_BIGRAM_TF_IDF_SQL = _BASE + """
+, idx AS (SELECT doc, w, unnest(range(1, len(w))) AS i FROM arr WHERE len(w) >= 2),
+kept AS (
+  SELECT doc, w[i] || ' ' || w[i + 1] AS word FROM idx
+  WHERE w[i] NOT IN (SELECT word FROM stop WHERE word IS NOT NULL)
+    AND w[i + 1] NOT IN (SELECT word FROM stop WHERE word IS NOT NULL)
+),
+counts AS (SELECT doc, word, count(*) AS n FROM kept GROUP BY doc, word),
+totals AS (SELECT doc, sum(n) AS total FROM counts GROUP BY doc),
+spread AS (SELECT word, count(*) AS docs FROM counts GROUP BY word),
+scored AS (
+  SELECT c.doc, c.word, c.n, c.n / t.total AS tf,
+         ln(CAST((SELECT count(DISTINCT doc) FROM counts) AS DOUBLE) / s.docs) AS idf
+  FROM counts c JOIN totals t USING (doc) JOIN spread s USING (word)
+)
+SELECT doc, word AS bigram, n, tf, idf, tf_idf, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, tf * idf AS tf_idf, rank() OVER (PARTITION BY doc ORDER BY tf * idf DESC) AS rnk
+  FROM scored) WHERE rnk <= 10
+"""

@@ -67,6 +67,7 @@ CASES = [
     (report_words.report_polarity_by_page, report_words_sql.REPORT_POLARITY_BY_PAGE_SQL),
     (report_words.report_tf_idf, report_words_sql.REPORT_TF_IDF_SQL),
     (report_words.keyword_in_context, report_words_sql.KEYWORD_IN_CONTEXT_SQL),
+    (report_words.report_bigram_tf_idf, report_words_sql.REPORT_BIGRAM_TF_IDF_SQL),
     (report_words.theme_trend_by_page, report_words_sql.THEME_TREND_BY_PAGE_SQL),
     (novels.novel_sentiment_by_chapter, novels_sql.NOVEL_SENTIMENT_BY_CHAPTER_SQL),
     (novels.chapter_top_words, novels_sql.CHAPTER_TOP_WORDS_SQL),
