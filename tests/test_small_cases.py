@@ -279,6 +279,8 @@ def test_keyword_in_context_edges(spark):
                  collocations.keyword_in_context(pages, keywords, ["doc", "page"], width=3).collect())
     assert got == [("d", 1, 1, "mål", "", "a b c"), ("d", 1, 6, "mål", "b c d", ""),
                    ("d", 4, 3, "mål", "x y", "")]
+    no_keywords = spark.createDataFrame([], "word string")
+    assert collocations.keyword_in_context(pages, no_keywords, ["doc", "page"]).count() == 0
 
 
 def test_theme_trend_counts_every_page_and_carries_shares(spark):
