@@ -104,6 +104,9 @@ def page_theme_counts(pages: DataFrame, stop: DataFrame, dictionary: DataFrame,
           for i, c in enumerate(categories)])
     grid = F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"_n{i}").alias("n"))
                      for i, c in enumerate(categories)])
+    if not categories:
+        # An empty literal array has no element type; name the one the rows would have.
+        grid = grid.cast("array<struct<category:string,n:bigint>>")
     return per_page.select(*keys, "words", F.inline(grid))
 
 

@@ -302,6 +302,10 @@ def test_theme_trend_counts_every_page_and_carries_shares(spark):
     assert got[(4, "sport")] == (0, 0, None, 1, 2, 0.5)
     assert got[(5, "stats")] == (2, 3, 2 / 3, 3, 5, 0.6)
     assert got[(5, "empty")] == (0, 3, 0.0, 0, 5, 0.0)
+    only_other = theme_words.where("category = 'sport'").withColumn("category", F.lit("Andet"))
+    assert themes.theme_categories(only_other, "t") == []
+    none = themes.page_theme_counts(pages, stop, theme_dictionary(only_other, "t"), [], ["doc", "page"])
+    assert themes.theme_trend(none).count() == 0
 
 
 def test_chapters_start_at_heading_lines(spark):
