@@ -106,7 +106,8 @@ def word_list_literal(word_list: DataFrame, max_words: int = MAX_LITERAL_WORDS):
     distinct = word_list.where(F.col("word").isNotNull()).select("word").distinct()
     if distinct.count() > max_words:
         raise ValueError(f"more than {max_words} words in the list")
-    return F.array(*[F.lit(r.word) for r in distinct.collect()])
+    found = [F.lit(r.word) for r in distinct.collect()]
+    return F.array(*found) if found else F.array().cast("array<string>")
 
 
 def keyword_in_context(pages: DataFrame, keywords: DataFrame, keys: list[str],

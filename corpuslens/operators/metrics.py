@@ -79,7 +79,7 @@ def confusion_matrix(scored: DataFrame, codes: list[int], by: list[str],
     join multiplies tables; observed counts are a hash aggregate joined on.
     """
     counts = scored.groupBy(*by, label_col, pred_col).agg(F.count(F.lit(1)).alias("n"))
-    code_array = F.array(*[F.lit(c) for c in codes])
+    code_array = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<int>")
     groups = scored.select(*by).distinct() if by else scored.sparkSession.range(1).select()
     grid = (groups.select(*by, F.explode(code_array).alias(label_col))
                   .select(*by, label_col, F.explode(code_array).alias(pred_col)))
