@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+import string
+import sys
+from array import array
+from collections.abc import Iterable
 
 # A cut before one blank that a visible character follows is safe whatever
 # stands before it: the tokenizers' patterns give that blank to the next word
@@ -20,23 +23,56 @@ _WORD = re.compile(r" (?=\S)")
 CACHE_ENTRIES = 1_000_000  # about 200 MB; a full cache starts anew
 
 
+# Marks after a letter are tokens of their own; an apostrophe can start a contraction.
+MARKS = string.punctuation.replace("'", "")
+
+
+class _Letters(dict):
+    """What the steps before the tokenizer's model make of single Latin-1 letters."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def before_model(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def __missing__(self, code: int) -> str:
+        self[code] = letter = self.before_model(chr(code))
+        return letter
+
+
 class _Pieces(dict):
     """Token ids (little-endian unsigned 32-bit) of a prefix plus the key."""
 
-    def __init__(self, tokenizer, prefix: str):
+    def __init__(self, tokenizer, prefix: str, letters: _Letters, marks: _Pieces | None = None):
         super().__init__()
-        self.tokenizer, self.prefix = tokenizer, prefix
+        self.tokenizer, self.prefix, self.letters = tokenizer, prefix, letters
+        self.marks = self if marks is None else marks
+        self.start = letters.before_model(prefix + "a")[:-1]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        ids = self.tokenizer.encode_batch_fast([self.prefix + piece], add_special_tokens=False)[0].ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        word = piece.rstrip(MARKS)
+        if len(word) < len(piece) and word[-1:].isalpha() and word[-1] < "\u0100":
+            packed = self[word] + self.marks[piece[len(word):]]
+        elif self.prefix != "\n" and piece.isalpha() and max(piece) < "\u0100":
+            # a run of letters reaches the model whole
+            packed = pack(token.id for token in self.tokenizer.model.tokenize(self.start + piece.translate(self.letters)))
+        else:
+            packed = pack(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids)
         if len(piece) < 64:
             self[piece] = packed
         return packed
 
 
+def pack(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes() if sys.byteorder == "little" else b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, exactly as ``encode`` does."""
 
@@ -47,14 +83,19 @@ class WordEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.first = _Pieces(tokenizer, "")
-        self.after_break = _Pieces(tokenizer, "\n")
-        self.after_space = _Pieces(tokenizer, " ")
+        self.tokenizer = tokenizer
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        letters = _Letters(tokenizer)
+        self.first = _Pieces(tokenizer, "", letters)
+        self.after_break = _Pieces(tokenizer, "\n", letters, self.first)
+        self.after_space = _Pieces(tokenizer, " ", letters, self.first)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` (null: none) as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if any(token in text for token in self.special):  # these cut a text by rules of their own
+            return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         ids, heads = [], self.first
         for line in _LINE.split(text):
             head, *words = _WORD.split(line)
