@@ -7,7 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.llm.mixing import mix_sources
 from corpuslens.llm.packing import pack_sequences
+from corpuslens.llm.prefix_counts import prefix_token_counts
+from corpuslens.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality_rules
+from corpuslens.llm.sharding import extendible_shards
+from corpuslens.llm.simhash import near_duplicates
 from corpuslens.llm.token_archive import read_token_archive, write_token_archive
 from corpuslens.session import scratch_path
 
@@ -34,3 +39,35 @@ def archived_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_token_archive(spark, path).select(
         F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact token counts of all documents and whether they exceed a window of 4096 tokens."""
+    counts = prefix_token_counts(_documents(spark, base_dir), _tokenizer("piece_bpe_32k.model"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in shards of at most 64 MiB of text."""
+    sizes = _documents(spark, base_dir).select("doc_id", F.octet_length("text").alias("text_bytes"))
+    return extendible_shards(sizes, "doc_id", "text_bytes", limit=64 << 20)
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weights 1, 2, 3 takes."""
+    return mix_sources(_documents(spark, base_dir)).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: 3-word shingles, at most 3 bits apart."""
+    return near_duplicates(_documents(spark, base_dir)).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of all documents and whether learned quality rules keep them."""
+    docs = _documents(spark, base_dir)
+    rules = fit_quality_rules(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
+    return apply_quality_rules(docs.select("doc_id", "text"), rules).select(
+        "doc_id", *(f"quality.{name}" for name in (*COUNTS, "base_failed", "kept", "rule")))
