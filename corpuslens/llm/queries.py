@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.llm.class_model import class_model_scores
 from corpuslens.llm.mixing import mix_sources
 from corpuslens.llm.packing import pack_sequences
+from corpuslens.llm.page_text import main_text
 from corpuslens.llm.prefix_counts import prefix_token_counts
 from corpuslens.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality_rules
 from corpuslens.llm.sharding import extendible_shards
@@ -71,3 +73,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = fit_quality_rules(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
     return apply_quality_rules(docs.select("doc_id", "text"), rules).select(
         "doc_id", *(f"quality.{name}" for name in (*COUNTS, "base_failed", "kept", "rule")))
+
+
+def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page, without what its site repeats around it."""
+    texts = main_text(spark.read.parquet(f"{base_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class-model scores of all documents; a fifth of them, by a checksum of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return class_model_scores(_documents(spark, base_dir), held_out)
