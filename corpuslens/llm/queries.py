@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.llm.class_model import class_model_scores
 from corpuslens.llm.mixing import mix_sources
+from corpuslens.llm.neighbours import nearest_neighbours
 from corpuslens.llm.packing import pack_sequences
 from corpuslens.llm.page_text import main_text
 from corpuslens.llm.prefix_counts import prefix_token_counts
@@ -85,3 +86,11 @@ def document_class_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class-model scores of all documents; a fifth of them, by a checksum of the id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return class_model_scores(_documents(spark, base_dir), held_out)
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth embedding, among all embeddings.
+
+    The embeddings hardly form groups, so a query scans most lists.
+    """
+    return nearest_neighbours(spark.read.parquet(f"{base_dir}/embeddings.parquet"), "vec_id % 100 = 0", probed_share=0.75)
