@@ -19,6 +19,9 @@ SOBEL_Y = SOBEL_X.T.copy()
 MAPS_PER_CHANNEL = 5
 
 
+LEAST_SIDE = 10
+
+
 def conv3(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     """Unpadded stride-1 3 x 3 convolution of ``x`` with shape (N, H, W)."""
     h, w = x.shape[1], x.shape[2]
@@ -59,10 +62,15 @@ def _relu(v: np.ndarray) -> np.ndarray:
 
 
 def conv_pool_features(batch: np.ndarray, grid: int = 4) -> np.ndarray:
-    """Features of images ``batch`` (N, H, W, C), H and W at least 8.
+    """Features of images ``batch`` (N, H, W, C).
 
+    Images under ``LEAST_SIDE`` pixels a side are extended by their last row and
+    column, as two rounds of convolution and pooling need that many.
     Returns (N, grid * grid * MAPS_PER_CHANNEL * C) float32 values.
     """
+    more = [max(0, LEAST_SIDE - side) for side in batch.shape[1:3]]
+    if any(more):
+        batch = np.pad(batch, [(0, 0), (0, more[0]), (0, more[1]), (0, 0)], mode="edge" if batch.size else "constant")
     maps = []
     for ch in range(batch.shape[3]):
         x = batch[..., ch].astype(np.float32)

@@ -1,8 +1,8 @@
 """A small PNG decoder used inside Spark tasks (no imaging library is needed).
 
-Handles non-interlaced 8-bit images of every colour type (grey, grey + alpha,
-RGB, RGBA, palette) and all five scanline filters, and returns an RGB array.
-Anything else is reported as undecodable rather than guessed at.
+Handles every colour type and bit depth, interlaced images and all five
+scanline filters, and returns an 8-bit RGB array.  Anything else raises
+``PngError`` rather than being guessed at.
 """
 
 from __future__ import annotations
@@ -14,8 +14,12 @@ import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Samples per pixel of each PNG colour type.
+# Samples per pixel and allowed bits per sample of each PNG colour type.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+
+# First row, first column, row step and column step of the passes of an interlaced image.
+_PASSES = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
 
 
 class PngError(ValueError):
@@ -36,26 +40,19 @@ def _chunks(data: bytes):
 
 
 def _paeth_row(line: np.ndarray, prior: np.ndarray, bpp: int) -> np.ndarray:
-    out = line.astype(np.int32)
-    up = prior.astype(np.int32)
-    for i in range(len(out)):
-        a = out[i - bpp] if i >= bpp else 0
-        b = up[i]
-        c = up[i - bpp] if i >= bpp else 0
-        p = a + b - c
-        pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-        pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-        out[i] = (out[i] + pred) & 0xFF
-    return out.astype(np.uint8)
+    out, up = bytearray(bpp) + line.tobytes(), bytes(bpp) + prior.tobytes()
+    for i in range(bpp, len(out)):
+        a, b, c = out[i - bpp], up[i], up[i - bpp]
+        pa, pb, pc = abs(b - c), abs(a - c), abs(a + b - 2 * c)
+        out[i] = (out[i] + (a if pa <= pb and pa <= pc else b if pb <= pc else c)) & 0xFF
+    return np.frombuffer(out, np.uint8)[bpp:]
 
 
 def _average_row(line: np.ndarray, prior: np.ndarray, bpp: int) -> np.ndarray:
-    out = line.astype(np.int32)
-    up = prior.astype(np.int32)
-    for i in range(len(out)):
-        a = out[i - bpp] if i >= bpp else 0
-        out[i] = (out[i] + ((a + up[i]) >> 1)) & 0xFF
-    return out.astype(np.uint8)
+    out, up = bytearray(bpp) + line.tobytes(), prior.tobytes()
+    for i in range(bpp, len(out)):
+        out[i] = (out[i] + ((out[i - bpp] + up[i - bpp]) >> 1)) & 0xFF
+    return np.frombuffer(out, np.uint8)[bpp:]
 
 
 def _unfilter(raw: bytes, height: int, row_bytes: int, bpp: int) -> np.ndarray:
@@ -88,44 +85,62 @@ def _unfilter(raw: bytes, height: int, row_bytes: int, bpp: int) -> np.ndarray:
     return out
 
 
+def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
+    """Unfiltered rows as samples (height, width, channels)."""
+    if depth == 16:
+        rows = rows.reshape(len(rows), -1, 2).astype(np.uint16) @ np.array([256, 1], np.uint16)
+    elif depth < 8:
+        bits = np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth)
+        rows = bits @ (1 << np.arange(depth - 1, -1, -1)).astype(np.uint8)
+    return rows[:, :width * channels].reshape(len(rows), width, channels)
+
+
 def decode_png_rgb(data: bytes) -> np.ndarray:
     """Decode PNG bytes to a ``(height, width, 3)`` uint8 RGB array.
 
-    Grey is copied to all three channels and alpha is dropped.
+    Grey is copied to all three channels, alpha is dropped and samples of other
+    depths are scaled to 8 bits.
     """
     if not data or not bytes(data[:8]) == PNG_SIGNATURE:
         raise PngError("not a PNG")
-    data = bytes(data)
-    header = None
-    palette = None
+    header = palette = None
     idat = []
-    for kind, body in _chunks(data):
-        if kind == b"IHDR":
+    for kind, body in _chunks(bytes(data)):
+        if kind == b"IHDR" and len(body) == 13:
             header = struct.unpack(">IIBBBBB", body)
-        elif kind == b"PLTE":
+        elif kind == b"PLTE" and len(body) % 3 == 0:
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif kind == b"IDAT":
             idat.append(body)
     if header is None or not idat:
         raise PngError("missing header or image data")
     width, height, depth, colour, _, _, interlace = header
-    if depth != 8 or interlace != 0 or colour not in _CHANNELS:
-        raise PngError("unsupported bit depth, interlace or colour type")
+    if not width or not height or depth not in _DEPTHS.get(colour, ()) or interlace > 1:
+        raise PngError("invalid size, bit depth, interlace or colour type")
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise PngError("corrupt image data") from exc
-    bpp = _CHANNELS[colour]
-    px = _unfilter(raw, height, width * bpp, bpp).reshape(height, width, bpp)
-    if colour == 0:
-        return np.repeat(px, 3, axis=2)
-    if colour == 4:
-        return np.repeat(px[:, :, :1], 3, axis=2)
+
+    channels = _CHANNELS[colour]
+    passes = [(y, x, dy, dx) for y, x, dy, dx in (_PASSES if interlace else [(0, 0, 1, 1)]) if y < height and x < width]
+    sizes = [(-(-(height - y) // dy), -(-(width - x) // dx)) for y, x, dy, dx in passes]
+    row_bytes = [-(-w * channels * depth // 8) for _, w in sizes]
+    if len(raw) < sum(h * (size + 1) for (h, _), size in zip(sizes, row_bytes)):
+        raise PngError("image data too short")
+    px, at = np.empty((height, width, channels), np.uint16), 0
+    for (y, x, dy, dx), (h, w), size in zip(passes, sizes, row_bytes):
+        rows = _unfilter(raw[at:at + h * (size + 1)], h, size, max(1, channels * depth // 8))
+        px[y::dy, x::dx] = _samples(rows, w, channels, depth)
+        at += h * (size + 1)
+
     if colour == 3:
-        if palette is None:
+        if palette is None or not len(palette):
             raise PngError("palette image without palette")
         return palette[np.minimum(px[:, :, 0], len(palette) - 1)]
-    return px[:, :, :3].copy()
+    full = (1 << depth) - 1
+    px = ((px.astype(np.uint32) * 255 + full // 2) // full).astype(np.uint8)
+    return np.repeat(px[:, :, :1], 3, axis=2) if channels < 3 else px[:, :, :3].copy()
 
 
 def resize_nearest_hwc(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:

@@ -28,11 +28,12 @@ def bigrams(df: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame
     ``pos`` is the 1-based position of ``w1``.  Rows with fewer than two
     words give no pairs.
     """
-    w = words(F.col(text_col))
+    w = F.col("_w")  # a column of its own, so that each text is cut into words once
     n = F.size(w)
     pairs = F.when(n >= 2, F.arrays_zip(F.slice(w, 1, n - 1).alias("w1"),
                                         F.slice(w, 2, n - 1).alias("w2")))
-    return (df.select(*keys, F.posexplode(pairs).alias("_pos", "_pair"))
+    return (df.select(*keys, words(F.col(text_col)).alias("_w"))
+              .select(*keys, F.posexplode(pairs).alias("_pos", "_pair"))
               .select(*keys, (F.col("_pos") + 1).cast("int").alias("pos"),
                       F.col("_pair.w1").alias("w1"), F.col("_pair.w2").alias("w2")))
 
@@ -96,39 +97,24 @@ def exclusive_followers(counts: DataFrame, k: int, exclude: tuple[str, ...] = ("
     return top_k_with_ties(exclusive, k, "n", ["w1"])
 
 
-# Largest word list turned into an array literal for per-row membership tests.
-MAX_LITERAL_WORDS = 10_000
-
-
-def word_list_literal(word_list: DataFrame, max_words: int = MAX_LITERAL_WORDS):
-    """The non-null words of a small, fixed list (a ``word`` column) as an
-    array literal, checked for size so no unbounded table reaches the driver."""
-    distinct = word_list.where(F.col("word").isNotNull()).select("word").distinct()
-    if distinct.count() > max_words:
-        raise ValueError(f"more than {max_words} words in the list")
-    found = [F.lit(r.word) for r in distinct.collect()]
-    return F.array(*found) if found else F.array().cast("array<string>")
-
-
 def keyword_in_context(pages: DataFrame, keywords: DataFrame, keys: list[str],
                        width: int = 3, text_col: str = "text") -> DataFrame:
     """Every occurrence of a keyword with up to ``width`` words on each side.
 
     ``keys, pos, keyword, before, after``: ``pos`` is the 1-based word
     position on the row; context stays inside the row and is joined with
-    spaces.  The hit positions of each row are found with one array filter
-    against the keyword list, so only hit rows carry the row's words and no
-    shuffle or join back is needed.
+    spaces.  Each word travels with its few neighbours to a semi join with the
+    keywords, so a list of any size works and rows are never joined back.
     """
-    kw = word_list_literal(keywords)
     w = F.col("_w")
-    positions = F.when(F.size(w) > 0, F.filter(F.sequence(F.lit(1), F.size(w)),
-                                               lambda i: F.array_contains(kw, F.element_at(w, i))))
-    hits = (pages.select(*keys, words(F.col(text_col)).alias("_w"))
-                 .select(*keys, "_w", F.explode(positions).alias("pos")))
-    pos = F.col("pos")
-    start = F.greatest(pos - width, F.lit(1))
-    return hits.select(*keys, pos.cast("int").alias("pos"),
-                       F.element_at(w, pos).alias("keyword"),
-                       F.concat_ws(" ", F.slice(w, start, pos - start)).alias("before"),
-                       F.concat_ws(" ", F.slice(w, pos + 1, F.lit(width))).alias("after"))
+
+    def with_context(word, i):  # i counts from 0
+        start = F.greatest(i - width, F.lit(0))
+        return F.struct((i + 1).alias("pos"), word.alias("word"), F.slice(w, start + 1, i - start).alias("before"),
+                        F.slice(w, i + 2, F.lit(width)).alias("after"))
+
+    found = (pages.select(*keys, words(F.col(text_col)).alias("_w"))
+                  .select(*keys, F.inline(F.transform(w, with_context))))
+    hits = lookup_join(found, keywords.select("word"), "word", "left_semi")
+    return hits.select(*keys, "pos", F.col("word").alias("keyword"),
+                       F.concat_ws(" ", "before").alias("before"), F.concat_ws(" ", "after").alias("after"))

@@ -23,7 +23,10 @@ def distinct_images(tensors: DataFrame, key: str = "image_id") -> DataFrame:
 
 
 def shape_ok() -> Column:
-    return F.size("pixels") == F.col("height") * F.col("width") * F.col("channels")
+    """Whether the pixel count matches the declared shape; one too large to multiply never does."""
+    height, width, channels = (F.col(c).cast("long") for c in ("height", "width", "channels"))
+    declared = F.try_multiply(F.try_multiply(height, width), channels)
+    return F.coalesce(F.size("pixels") == declared, F.lit(False))
 
 
 def well_formed(tensors: DataFrame) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from corpuslens.operators.joins import lookup_join
 
 EPSILON = 1e-7
-# Largest class-code table whose codes are turned into a literal grid.
-MAX_CLASSES = 10_000
 
 
 def argmax_first(prob: Column) -> Column:
@@ -63,26 +61,18 @@ def evaluate(scored: DataFrame, by: list[str], label_col: str = "label",
         F.avg(cross_entropy(prob, label)).alias("loss"))
 
 
-def class_codes(class_names: DataFrame, max_classes: int = MAX_CLASSES) -> list[int]:
-    """The class codes of a (small, fixed) class-name table, checked for size."""
-    codes = class_names.select("label").distinct()
-    if codes.count() > max_classes:
-        raise ValueError(f"more than {max_classes} classes")
-    return sorted(r[0] for r in codes.collect())
-
-
-def confusion_matrix(scored: DataFrame, codes: list[int], by: list[str],
+def confusion_matrix(scored: DataFrame, class_names: DataFrame, by: list[str],
                      label_col: str = "label", pred_col: str = "prediction") -> DataFrame:
-    """Counts per (``by``, label, prediction) over the full class grid, zeros included.
+    """Counts per (``by``, label, prediction) over the full grid of class codes, zeros included.
 
-    The grid is generated per group by exploding the literal code list, so no
-    join multiplies tables; observed counts are a hash aggregate joined on.
+    The codes are a scalar subquery exploded per group, so they never pass
+    through the driver; observed counts are a hash aggregate joined on.
     """
+    codes = class_names.agg(F.array_sort(F.collect_set("label"))).scalar()
     counts = scored.groupBy(*by, label_col, pred_col).agg(F.count(F.lit(1)).alias("n"))
-    code_array = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<int>")
     groups = scored.select(*by).distinct() if by else scored.sparkSession.range(1).select()
-    grid = (groups.select(*by, F.explode(code_array).alias(label_col))
-                  .select(*by, label_col, F.explode(code_array).alias(pred_col)))
+    grid = (groups.select(*by, F.explode(codes).alias(label_col))
+                  .select(*by, label_col, F.explode(codes).alias(pred_col)))
     return (grid.join(counts, [*by, label_col, pred_col], "left")
                 .select(*by, F.col(label_col).cast("int"), F.col(pred_col).cast("int"),
                         F.coalesce("n", F.lit(0)).cast("long").alias("n")))

@@ -112,7 +112,7 @@ CHAPTER_HEADING = r"^[ \t]*CHAPTER [0-9]+[ \t]*$"
 
 def label_chapters(lines: DataFrame, group: str = "book", order: str = "line",
                    heading: str = CHAPTER_HEADING) -> DataFrame:
-    """``group, order, chapter, heading`` for every line inside a chapter.
+    """``group, order, chapter, heading`` for every line number inside a chapter.
 
     The k-th heading line of a book (by line number) starts chapter k; a line
     belongs to the last heading at or before it, and lines before the first
@@ -122,10 +122,10 @@ def label_chapters(lines: DataFrame, group: str = "book", order: str = "line",
     """
     # One narrow row per line, written once: the numbering and the forward
     # fill below read it several times instead of rescanning the text.
-    narrow = materialize(lines.select(
-        group, order,
-        F.when(F.col("text").rlike(heading),
-               F.regexp_extract("text", "CHAPTER [0-9]+", 0)).alias("heading")), "line_headings")
+    # Lines that share a number share their chapter.
+    narrow = materialize(lines.groupBy(group, order).agg(
+        F.max(F.when(F.col("text").rlike(heading),
+                     F.regexp_extract("text", "CHAPTER [0-9]+", 0))).alias("heading")), "line_headings")
     marks = narrow.where(F.col("heading").isNotNull())
     numbered = group_ordinal(marks, [group], order, out="chapter")
     keyed = narrow.select(group, order).join(

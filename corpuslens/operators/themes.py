@@ -68,30 +68,23 @@ def theme_share(tagged_counts: DataFrame, by: list[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
-# Largest number of themes turned into per-page count columns.
-MAX_THEMES = 1_000
-
-
-def theme_categories(theme_words: DataFrame, dictionary: str, other: str = OTHER_CATEGORY,
-                     max_themes: int = MAX_THEMES) -> list[str]:
-    """The named themes of one dictionary (a small, fixed list), checked for size."""
-    cats = (theme_words.where((F.col("dictionary") == dictionary) & F.col("category").isNotNull()
+def theme_categories(theme_words: DataFrame, dictionary: str, other: str = OTHER_CATEGORY) -> DataFrame:
+    """The named themes of one dictionary, one row per ``category``."""
+    return (theme_words.where((F.col("dictionary") == dictionary) & F.col("category").isNotNull()
                               & (F.col("category") != other))
                        .select("category").distinct())
-    if cats.count() > max_themes:
-        raise ValueError(f"more than {max_themes} themes")
-    return sorted(r.category for r in cats.collect())
 
 
 def page_theme_counts(pages: DataFrame, stop: DataFrame, dictionary: DataFrame,
-                      categories: list[str], keys: list[str], text_col: str = "text") -> DataFrame:
+                      categories: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
     """``keys, words, category, n``: per page, its cleaned words and, for every
     theme in ``categories``, how many of them the theme lists (zeros included).
 
     Words are cleaned as the theme reports clean them (stop words, Danish
     alphabet test).  Pages without words keep one null word
-    (``explode_outer``), and all counts are conditional aggregates on the page
-    key, so every page gets its rows with no join back to the page list.
+    (``explode_outer``); a page gathers the themes of its words and counts them
+    against the list of themes, a scalar subquery, so every page gets its rows
+    with no join back to the page list.
     """
     toks = pages.select(*keys, F.explode_outer(words(F.col(text_col))).alias("word"))
     marked = lookup_join(toks, stop.select("word", F.lit(True).alias("_stop")), "word", "left")
@@ -100,14 +93,11 @@ def page_theme_counts(pages: DataFrame, stop: DataFrame, dictionary: DataFrame,
     clean = word.isNotNull() & F.col("_stop").isNull() & is_danish_word(word)
     per_page = tagged.groupBy(*keys).agg(
         F.count_if(clean).alias("words"),
-        *[F.count_if(clean & (F.col("category") == c)).alias(f"_n{i}")
-          for i, c in enumerate(categories)])
-    grid = F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"_n{i}").alias("n"))
-                     for i, c in enumerate(categories)])
-    if not categories:
-        # An empty literal array has no element type; name the one the rows would have.
-        grid = grid.cast("array<struct<category:string,n:bigint>>")
-    return per_page.select(*keys, "words", F.inline(grid))
+        F.collect_list(F.when(clean, F.col("category"))).alias("_themes"))
+    named = categories.agg(F.array_sort(F.collect_set("category"))).scalar()
+    return (per_page.select(*keys, "words", "_themes", F.explode(named).alias("category"))
+                    .select(*keys, "words", "category",
+                            F.size(F.filter("_themes", lambda t: t == F.col("category"))).cast("long").alias("n")))
 
 
 def theme_trend(per_page: DataFrame, doc: str = "doc", page: str = "page") -> DataFrame:

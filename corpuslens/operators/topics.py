@@ -94,14 +94,14 @@ def topic_contrast(wide: DataFrame, a: int = 1, b: int = 2, min_beta: float = 0.
     Terms with beta above ``min_beta`` in either topic; log_ratio =
     log2(beta_b / beta_a) (null when a beta is zero, and such terms are
     dropped); direction = log_ratio > 0; the top ``k`` by |log_ratio| per
-    direction, ties kept.
+    direction, ties kept (equal ratios of different counts may differ in the last bits).
     """
     ta, tb = F.col(f"topic{a}"), F.col(f"topic{b}")
     kept = wide.where((ta > min_beta) | (tb > min_beta))
     ratio = F.when((ta > 0) & (tb > 0), F.log2(tb / ta))
     scored = (kept.withColumn("log_ratio", ratio).where(F.col("log_ratio").isNotNull())
                   .withColumn("direction", F.col("log_ratio") > 0)
-                  .withColumn("_abs", F.abs("log_ratio")))
+                  .withColumn("_abs", F.round(F.abs("log_ratio"), 9)))
     top = top_k_with_ties(scored, k, "_abs", ["direction"], rank_col="_rank")
     return top.select("term", f"topic{a}", f"topic{b}", "log_ratio", "direction")
 

@@ -18,8 +18,9 @@ CHANNELS = 3
 ROUNDS = 10
 
 
-def _n_classes(codes: list[int]) -> int:
-    return max(codes) + 1
+def _n_classes(spark: SparkSession, base_dir: str) -> int:
+    """Outputs that a network needs: one per class code from 0."""
+    return (read_table(spark, base_dir, "class_names").agg(F.max("label")).first()[0] or 0) + 1
 
 
 def _valid_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,9 +43,8 @@ def train_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = N
     Writes the fitted model to ``out_dir/model``.
     """
     out = out_dir or scratch_path(spark, "train_classifier")
-    codes = metrics.class_codes(read_table(spark, base_dir, "class_names"))
     feats = _valid_features(spark, base_dir)
-    model = classify.train(feats.where(F.col("split") == "train"), _n_classes(codes), CHANNELS)
+    model = classify.train(feats.where(F.col("split") == "train"), _n_classes(spark, base_dir), CHANNELS)
     model.write().save(f"{out}/model")
     scored = classify.predict(model, feats.where(F.col("split").isin("train", "test")),
                               ["split", "label"])
@@ -53,27 +53,25 @@ def train_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def predict_images(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class probabilities and predicted class of every valid test image."""
-    codes = metrics.class_codes(read_table(spark, base_dir, "class_names"))
     feats = _valid_features(spark, base_dir)
-    model = classify.train(feats.where(F.col("split") == "train"), _n_classes(codes), CHANNELS)
+    model = classify.train(feats.where(F.col("split") == "train"), _n_classes(spark, base_dir), CHANNELS)
     return classify.predict(model, feats.where(F.col("split") == "test"), ["image_id"])
 
 
 def _rounds(spark: SparkSession, base_dir: str):
-    codes = metrics.class_codes(read_table(spark, base_dir, "class_names"))
     feats = _valid_features(spark, base_dir)
     roles = images.holdout_roles(feats.where(F.col("split") == "train").select("image_id"))
     train = feats.join(roles, "image_id")
     fit_part = train.where(F.col("role") == "fit")
     val_part = train.where(F.col("role") == "validation")
     result = classify.train_in_rounds(fit_part, {"fit": fit_part, "validation": val_part},
-                                      _n_classes(codes), CHANNELS, rounds=ROUNDS)
-    return codes, feats, result
+                                      _n_classes(spark, base_dir), CHANNELS, rounds=ROUNDS)
+    return feats, result
 
 
 def training_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loss and accuracy after each of ten rounds on the fit and validation parts."""
-    _, _, result = _rounds(spark, base_dir)
+    _, result = _rounds(spark, base_dir)
     return result.history
 
 
@@ -89,7 +87,7 @@ def image_classifier_training(spark: SparkSession, base_dir: str,
     images.image_problems(read_table(spark, base_dir, "image_tensors"),
                           read_table(spark, base_dir, "class_names")) \
         .write.mode("errorifexists").parquet(f"{out}/quarantine")
-    codes, feats, result = _rounds(spark, base_dir)
+    feats, result = _rounds(spark, base_dir)
     result.model.write().save(f"{out}/model")
     result.history.write.mode("errorifexists").parquet(f"{out}/history")
     test = feats.where(F.col("split") == "test")
@@ -98,4 +96,4 @@ def image_classifier_training(spark: SparkSession, base_dir: str,
     predicted = spark.read.parquet(f"{out}/test_predictions")
     metrics.evaluate(predicted.withColumn("split", F.lit("test")), ["split"]) \
         .write.mode("errorifexists").parquet(f"{out}/test_metrics")
-    return metrics.confusion_matrix(predicted, codes, [])
+    return metrics.confusion_matrix(predicted, read_table(spark, base_dir, "class_names"), [])

@@ -18,9 +18,11 @@ FOCUS_BOOK = "Den lange vinter"
 MIN_COUNT_EXCLUSIVE = 10
 
 
-def line_pairs(spark: SparkSession, base_dir: str, keys: list[str], split: bool = False) -> DataFrame:
-    """Adjacent word pairs of the distinct novel lines; ``split`` re-splits them."""
-    lines = collocations.distinct_lines(read_table(spark, base_dir, "book_lines"))
+def line_pairs(spark: SparkSession, base_dir: str, keys: list[str], split: bool = False,
+               book: str | None = None) -> DataFrame:
+    """Adjacent word pairs of the distinct novel lines (of one ``book``); ``split`` re-splits them."""
+    rows = read_table(spark, base_dir, "book_lines")
+    lines = collocations.distinct_lines(rows if book is None else rows.where(F.col("book") == book))
     pairs = collocations.bigrams(lines.select("line_uid", "book", "text"), keys)
     return collocations.alnum_split(pairs) if split else pairs
 
@@ -28,9 +30,7 @@ def line_pairs(spark: SparkSession, base_dir: str, keys: list[str], split: bool
 def anchor_counts(spark: SparkSession, base_dir: str, by: list[str] | None = None,
                   book: str | None = None, anchor_list: str = ANCHOR_LIST) -> DataFrame:
     """Pair counts for anchor first words after the alphanumeric re-split."""
-    pairs = line_pairs(spark, base_dir, ["book"], split=True)
-    if book is not None:
-        pairs = pairs.where(F.col("book") == book)
+    pairs = line_pairs(spark, base_dir, ["book"], split=True, book=book)
     anchors = keyword_set(read_table(spark, base_dir, "keyword_lists"), anchor_list)
     return collocations.follower_counts(pairs, anchors, by)
 

@@ -30,9 +30,8 @@ def _usable(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model, true class against predicted class over the full class grid."""
-    codes = metrics.class_codes(read_table(spark, base_dir, "class_names"))
     scored = metrics.with_prediction(_usable(spark, base_dir))
-    return metrics.confusion_matrix(scored, codes, ["model"])
+    return metrics.confusion_matrix(scored, read_table(spark, base_dir, "class_names"), ["model"])
 
 
 def evaluate_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

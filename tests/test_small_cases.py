@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
+from corpuslens.functions import convolution
 from corpuslens.operators import (collocations, frequency, images, metrics, sections, sentiment,
                                   themes, tokens, topics)
 from corpuslens.operators.ordering import fill_down, global_ordinal, group_ordinal, running_total
@@ -174,7 +177,8 @@ def test_metrics_first_maximum_and_clipped_loss(spark):
         ("m", 2, [0.2, 0.5, 0.3])], "model string, label int, probability array<double>")
     ev = metrics.evaluate(scored, ["model"]).first()
     assert ev.accuracy == 0.5 and math.isclose(ev.loss, 0.675021, abs_tol=1e-6)
-    grid = metrics.confusion_matrix(metrics.with_prediction(scored), [0, 1, 2], ["model"]).collect()
+    grid = metrics.confusion_matrix(metrics.with_prediction(scored), spark.range(3).select(F.col("id").cast("int").alias("label")),
+                                    ["model"]).collect()
     assert len(grid) == 9 and sum(r.n for r in grid) == 4
     assert {(r.label, r.prediction) for r in grid if r.n} == {(0, 0), (1, 0), (1, 1), (2, 1)}
 
@@ -296,15 +300,16 @@ def test_theme_trend_counts_every_page_and_carries_shares(spark):
                                         ["doc", "page"])
     got = {(r.page, r.category): (r.n, r.words, r.share, r.running_n, r.running_words, r.running_share)
            for r in themes.theme_trend(per_page).collect()}
-    assert cats == ["empty", "sport", "stats"] and len(got) == 15
+    assert sorted(r.category for r in cats.collect()) == ["empty", "sport", "stats"] and len(got) == 15
     assert got[(1, "sport")] == (1, 2, 0.5, 1, 2, 0.5)
     assert got[(2, "stats")] == (0, 0, None, 1, 2, 0.5)
     assert got[(4, "sport")] == (0, 0, None, 1, 2, 0.5)
     assert got[(5, "stats")] == (2, 3, 2 / 3, 3, 5, 0.6)
     assert got[(5, "empty")] == (0, 3, 0.0, 0, 5, 0.0)
     only_other = theme_words.where("category = 'sport'").withColumn("category", F.lit("Andet"))
-    assert themes.theme_categories(only_other, "t") == []
-    none = themes.page_theme_counts(pages, stop, theme_dictionary(only_other, "t"), [], ["doc", "page"])
+    no_themes = themes.theme_categories(only_other, "t")
+    assert no_themes.count() == 0
+    none = themes.page_theme_counts(pages, stop, theme_dictionary(only_other, "t"), no_themes, ["doc", "page"])
     assert themes.theme_trend(none).count() == 0
 
 
@@ -317,3 +322,35 @@ def test_chapters_start_at_heading_lines(spark):
            for r in sections.label_chapters(lines).collect()}
     assert got == {("b", 2): (1, "CHAPTER 1"), ("b", 3): (1, "CHAPTER 1"), ("b", 4): (1, "CHAPTER 1"),
                    ("b", 5): (2, "CHAPTER 2"), ("b", 6): (2, "CHAPTER 2"), ("b", 7): (3, "CHAPTER 2")}
+
+
+def test_a_shape_too_large_to_multiply_is_a_problem_row(spark):
+    rows = [(1, 2**31 - 1, 2**31 - 1, 2**31 - 1, 0, [1.0]), (2, 1, 1, 1, 0, [1.0])]
+    tensors = spark.createDataFrame(rows, "image_id long, height int, width int, channels int, label int, pixels array<float>")
+    names = spark.createDataFrame([(0, "a")], "label int, class_name string")
+    assert [tuple(r) for r in images.image_problems(tensors, names).collect()] == [(1, "shape")]
+
+
+@pytest.mark.parametrize("side", [1, 5, 8, 9])
+def test_features_of_tiny_images_are_finite(side):
+    found = convolution.conv_pool_features(np.random.default_rng(1).random((2, side, side, 3)))
+    assert found.shape == (2, convolution.feature_count(3)) and np.isfinite(found).all()
+
+
+def test_long_keyword_lists_are_found_too(spark):
+    pages = spark.createDataFrame([("d", 1, "w7 og w11999")], "doc string, page int, text string")
+    keywords = spark.range(12_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    got = collocations.keyword_in_context(pages, keywords, ["doc", "page"]).collect()
+    assert sorted((r.pos, r.keyword) for r in got) == [(1, "w7"), (3, "w11999")]
+
+
+def test_lines_that_share_a_number_get_one_chapter(spark):
+    lines = spark.createDataFrame([("b", 1, "CHAPTER 1"), ("b", 2, "x"), ("b", 2, "y")], "book string, line long, text string")
+    labelled = lines.join(sections.label_chapters(lines), ["book", "line"])
+    assert sorted(r.text for r in labelled.collect()) == ["CHAPTER 1", "x", "y"]
+
+
+def test_equal_ratios_of_different_counts_tie(spark):
+    rows = [("a", 2 / 30, 1 / 30), ("b", 6 / 30, 3 / 30), ("c", 3 / 30, 2 / 30)]
+    wide = spark.createDataFrame(rows, "term string, topic1 double, topic2 double")
+    assert sorted(r.term for r in topics.topic_contrast(wide, k=1).collect()) == ["a", "b"]
