@@ -70,11 +70,11 @@ def _frames(tokenizer: str, end_id: int):
 
 
 def write_token_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id",
-                        text: str = "text", file_text_bytes: int = 64 << 20) -> None:
+                        text: str = "text", file_text_bytes: int = 16 << 20) -> None:
     """Encode every whole text, append ``end_id`` and write the archive to the new folder ``path``.
 
-    ``file_text_bytes`` is about how much text goes into one file.  A null or
-    empty text is the end id alone.  Keys are integers; rows without a key have
+    ``file_text_bytes`` is about how much text goes into one file; a reader holds a
+    file in memory.  A null or empty text is the end id alone.  Keys are integers; rows without a key have
     no place in the order and raise an error.  Rows that repeat a key are all
     written, ordered by their text.  Other columns are ignored.
     """
@@ -83,7 +83,7 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     if missing:
         raise ValueError(f"{missing} rows have no {key}")
     files = max(1, -(-(size or 0) // file_text_bytes))
-    (rows.repartitionByRange(files, "key", "text").sortWithinPartitions("key", "text")
+    (rows.repartitionByRange(files, "key").sortWithinPartitions("key", "text")
      .mapInArrow(_frames(tokenizer, end_id), "part binary")
      .select(F.col("part").cast("string"))
      .write.text(path, lineSep=PART_END.decode()))
@@ -147,4 +147,5 @@ def read_token_archive(spark: SparkSession, path: str, keys: list[int] | None =
               .select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start")))
     rows = files.mapInArrow(_read(None if keys is None else frozenset(keys)),
                             "file int, position int, key long, ids_before long, ids binary")
-    return rows.join(starts, "file").select("key", (F.col("file_start") + F.col("ids_before")).alias("start"), "ids")
+    # broadcast: 12 bytes for each file of many megabytes
+    return rows.join(F.broadcast(starts), "file").select("key", (F.col("file_start") + F.col("ids_before")).alias("start"), "ids")

@@ -20,7 +20,7 @@ from collections.abc import Iterable
 _LINE = re.compile(r"\n(?=\S)")
 _WORD = re.compile(r" (?=\S)")
 
-CACHE_ENTRIES = 1_000_000  # about 200 MB; a full cache starts anew
+CACHE_ENTRIES = 375_000  # of either half of a cache; both take about 100 MB
 
 
 # Marks after a letter are tokens of their own; an apostrophe can start a contraction.
@@ -52,10 +52,15 @@ class _Pieces(dict):
         self.tokenizer, self.prefix, self.letters = tokenizer, prefix, letters
         self.marks = self if marks is None else marks
         self.start = letters.before_model(prefix + "a")[:-1]
+        self.older: dict[str, bytes] = {}  # what was known before this half began
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
+            self.older = dict(self)
             self.clear()
+        if piece in self.older:
+            self[piece] = packed = self.older.pop(piece)
+            return packed
         word = piece.rstrip(MARKS)
         if len(word) < len(piece) and word[-1:].isalpha() and word[-1] < "\u0100":
             packed = self[word] + self.marks[piece[len(word):]]
