@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslens.llm.mixing import mix_sources
@@ -18,8 +18,10 @@ from corpuslens.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from corpuslens.llm.simhash import near_duplicates
 from corpuslens.session import materialize
 
-# A row is known by its id and text together, as raw tables may repeat an id.
-ROW = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+def row_key() -> Column:
+    """A row is known by its id and text together, as raw tables may repeat an id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +33,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the lowest id."""
-    rows = docs.select(ROW.alias("key"), F.struct(*docs.columns).alias("row"))
-    groups = near_duplicates(docs.select(ROW.alias("key"), "text"), "key")
+    rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    groups = near_duplicates(docs.select(row_key().alias("key"), "text"), "key")
     kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
     # exact copies of a row share its key
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
@@ -41,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    rows = docs.select(ROW.alias("key"), F.struct(*docs.columns).alias("row"))
-    drawn = mix_sources(docs.select(ROW.alias("key"), "text", "source"), key="key")
+    rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    drawn = mix_sources(docs.select(row_key().alias("key"), "text", "source"), key="key")
     # copies of one row are drawn one by one but are the same text: their numbers add up
     copies = drawn.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0")
     once = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
