@@ -14,6 +14,8 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import repeat
+from operator import add, sub
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,7 @@ class PrefixCounter(dict):
 
     def __init__(self, model: str):
         super().__init__()
+        import ahocorasick
         import sentencepiece
 
         spm = sentencepiece.SentencePieceProcessor(model_file=model)
@@ -43,8 +46,13 @@ class PrefixCounter(dict):
         self.scores = {spm.id_to_piece(i): spm.get_score(i) for i in normal}
         if any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.scores):
             raise ValueError("the vocabulary has pieces that cross from a word to the next")
-        self.longest = max(map(len, self.scores))
-        self.neighbours: dict[tuple[str, str], bool] = {}
+        # a piece is known by its number; 0 stands for no piece
+        self.pieces = ["", *self.scores]
+        self.ends = ahocorasick.Automaton()
+        for number, piece in enumerate(self.pieces[1:], 1):
+            self.ends.add_word(piece, (number, len(piece)))
+        self.ends.make_automaton()
+        self.neighbours: dict[int, bool] = {}
 
     def steps(self, text: str) -> np.ndarray:
         """For each character of ``text``, the tokens up to it less those before it."""
@@ -59,39 +67,52 @@ class PrefixCounter(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        counts, last = [0], [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece in self.scores and self._beside(last[start], piece):
-                    counts.append(counts[start] + 1)
-                    last.append(piece)
-                    break
-            else:  # a character without a piece becomes its bytes and joins nothing
-                counts.append(counts[-1] + len(word[end - 1].encode()))
-                last.append("")
-        steps = array("b", [b - a for a, b in zip(counts, counts[1:])]).tobytes()
+        counts, last, done = [0], [0], 0
+        beside, size = self.neighbours.get, len(self.pieces)
+        for at, (piece, length) in self.ends.iter(word):  # by end, the longest piece first
+            if at < done:
+                continue
+            if at > done:
+                self._as_bytes(word[done:at], counts, last)
+                done = at
+            start = at + 1 - length
+            pair = last[start] * size + piece
+            fits = beside(pair)
+            if fits or fits is None and self._beside(pair):
+                counts.append(counts[start] + 1)
+                last.append(piece)
+                done += 1
+        self._as_bytes(word[done:], counts, last)
+        steps = array("b", map(sub, counts[1:], counts)).tobytes()
         if len(word) < 64:
             self[word] = steps
         return steps
 
-    def _beside(self, left: str, right: str) -> bool:
+    @staticmethod
+    def _as_bytes(characters: str, counts: list[int], last: list[int]) -> None:
+        """Characters without a piece become their bytes and join nothing."""
+        for character in characters:
+            counts.append(counts[-1] + len(character.encode()))
+            last.append(0)
+
+    def _beside(self, pair: int) -> bool:
         """Whether the two pieces stay as they are when encoded together."""
-        known = self.neighbours.get((left, right))
-        if known is None:
-            if len(self.neighbours) >= CACHE_ENTRIES:
-                self.neighbours.clear()
-            known = self.neighbours[left, right] = self._merge(left + right) == ([left, right] if left else [right])
-        return known
+        if len(self.neighbours) >= CACHE_ENTRIES:
+            self.neighbours.clear()
+        left, right = (self.pieces[number] for number in divmod(pair, len(self.pieces)))
+        self.neighbours[pair] = fits = self._merge(left + right) == ([left, right] if left else [right])
+        return fits
 
     def _merge(self, text: str) -> list[str]:
         """Byte-pair merging: the best-scored neighbours first, the leftmost of equals."""
         parts = list(text)
         while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
+            found = [*map(self.scores.get, map(add, parts, parts[1:]), repeat(-np.inf))]
+            best = max(found)
+            if best == -np.inf:
                 break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+            at = found.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
 
