@@ -31,15 +31,16 @@ def shape_ok() -> Column:
 
 def well_formed(tensors: DataFrame) -> DataFrame:
     """Distinct images whose pixel count matches the declared shape."""
-    return distinct_images(tensors).where(shape_ok())
+    return distinct_images(tensors.where(shape_ok()))  # in this order, pixels are only shuffled if used
 
 
 def image_problems(tensors: DataFrame, class_names: DataFrame) -> DataFrame:
     """One row per unusable image with the first problem that applies:
     ``shape``, then ``no_label``, then ``unknown_label``."""
     known = class_names.select("label", F.lit(True).alias("_known")).distinct()
-    tagged = lookup_join(distinct_images(tensors), known, "label", "left")
-    problem = (F.when(~shape_ok(), F.lit("shape"))
+    checked = distinct_images(tensors.select("image_id", "label", shape_ok().alias("_formed")))
+    tagged = lookup_join(checked, known, "label", "left")
+    problem = (F.when(~F.col("_formed"), F.lit("shape"))
                 .when(F.col("label").isNull(), F.lit("no_label"))
                 .when(F.col("_known").isNull(), F.lit("unknown_label")))
     return (tagged.select("image_id", problem.alias("problem"))

@@ -85,10 +85,9 @@ def label_sections(pages: DataFrame, heading: str = CONTENTS_HEADING,
                          .agg(F.min_by("titles", "page").alias("titles")))
     docs = structure.join(contents.select("doc"), "doc", "left_semi")
     markers = group_ordinal(docs.where("is_marker").select("doc", "page"), ["doc"], "page", out="k")
-    titled = (markers.join(contents, "doc")
-                     .select("doc", "page",
-                             F.struct("k", F.get("titles", F.col("k") - 1).alias("title"))
-                              .alias("_section")))
+    titles = contents.select("doc", F.posexplode("titles").alias("_i", "title"))
+    titled = (markers.join(titles.select("doc", (F.col("_i") + 1).alias("k"), "title"), ["doc", "k"], "left")
+                     .select("doc", "page", F.struct("k", "title").alias("_section")))
     with_markers = docs.select("doc", "page").join(titled, ["doc", "page"], "left")
     filled = fill_down(with_markers, ["doc"], "page", "_section", "_filled")
     return filled.select("doc", "page", F.col("_filled.title").alias("section"))

@@ -1,16 +1,19 @@
 """Jobs over image files: labelling, decoding into tensors, the two-class
-watch classifier and scoring files with a saved model."""
+watch classifier and scoring files with a network trained elsewhere."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.functions.network import Layer, class_probabilities
 from corpuslens.operators import classify
+from corpuslens.operators.metrics import argmax_first
 from corpuslens.session import materialize, scratch_path
 from corpuslens.sources.images import attach_labels as attach
-from corpuslens.sources.images import decode_files, label_status
+from corpuslens.sources.images import decode_files, label_status, read_photos
 from corpuslens.sources.tables import read_table
 
 TARGET_HEIGHT, TARGET_WIDTH = 75, 100
@@ -76,22 +79,46 @@ def watch_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = N
                          (p > 0.5).cast("int").alias("prediction"))
 
 
-def score_files(spark: SparkSession, files: DataFrame, model_path: str) -> DataFrame:
-    """Score image files with a saved model: ``path, probability, prediction``.
+def _network(layers: DataFrame) -> list[Layer]:
+    """The layers of a trained network in order; like any model it is small and goes whole to every task."""
+    rows = layers.orderBy("position").select("kind", "shape", "weights", "bias").toPandas()
+    return [Layer(row.kind, np.asarray(row.weights, np.float32).reshape(row.shape), np.asarray(row.bias, np.float32))
+            for row in rows.itertuples()]
 
-    The model is a pipeline saved by :func:`watch_classifier` (scaler and
-    perceptron over the fixed convolution features); undecodable files give
-    no row.
+
+def score_files(files: DataFrame, layers: DataFrame) -> DataFrame:
+    """Score PNG files with a network trained elsewhere: ``path, probability, prediction``.
+
+    ``layers`` has one row per layer: ``position``, ``kind`` (``conv`` or
+    ``dense``), ``shape``, ``weights`` (row-major) and ``bias``.  Undecodable
+    files give no row.
     """
-    model = PipelineModel.load(model_path)
+    network = files.sparkSession.sparkContext.broadcast(_network(layers))
+
+    @F.pandas_udf("array<double>")
+    def score(pixels: pd.Series) -> pd.Series:
+        return pd.Series([class_probabilities(p.reshape(TARGET_HEIGHT, TARGET_WIDTH, 3), network.value) for p in pixels])
+
     decoded = decode_files(files.select("path", "content"), TARGET_HEIGHT, TARGET_WIDTH, ["path"])
-    feats = classify.image_features(decoded.where(F.col("problem").isNull()), ["path"])
-    return classify.predict(model, feats, ["path"])
+    return (decoded.where(F.col("problem").isNull()).select("path", score("pixels").alias("probability"))
+            .withColumn("prediction", argmax_first(F.col("probability"))))
 
 
-def score_image_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the watch model in one job, save it, then score the files with the
-    saved copy, as a separate scoring job would."""
-    out = out_dir or scratch_path(spark, "score_image_files")
-    _watch_model(spark, base_dir, out)
-    return score_files(spark, read_table(spark, base_dir, "image_files"), f"{out}/model")
+def score_image_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class probabilities of every decodable image file by the stored network."""
+    return score_files(read_table(spark, base_dir, "image_files"), read_table(spark, base_dir, "network_layers"))
+
+
+def ingest_photos(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Read a folder of photos, one ``path=<name>`` folder each, into a 75 x 100 RGB tensor table.
+
+    Writes the tensors to ``photos/decoded=true`` and the names of undecodable
+    files to ``quarantine`` under ``out_dir``; returns the tensors.
+    """
+    out = out_dir or scratch_path(spark, "ingest_photos")
+    photos = read_photos(spark, folder, TARGET_HEIGHT, TARGET_WIDTH)
+    photos.write.mode("errorifexists").partitionBy("decoded").parquet(f"{out}/photos")
+    photos = spark.read.schema(photos.schema).parquet(f"{out}/photos")
+    (photos.where("not decoded").select("path", F.lit("undecodable").alias("problem"))
+     .write.mode("errorifexists").parquet(f"{out}/quarantine"))
+    return photos.where("decoded").drop("decoded")

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import collocations, frequency, graph, sections, sentiment, tokens
+from corpuslens.operators import audit, collocations, frequency, graph, sections, sentiment, tokens
 from corpuslens.operators.ordering import global_ordinal, top_k_with_ties
 from corpuslens.operators.upsert import upsert_latest
 from corpuslens.session import materialize, scratch_path
@@ -121,6 +121,39 @@ def section_word_contrast(spark: SparkSession, base_dir: str, k: int = 10) -> Da
         "doc", "section", "word", "n", "n_rest", "log_ratio", "rank")
 
 
+def section_tf_idf(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per titled section, the ``k`` cleaned words (ties kept) with the highest
+    tf-idf above 0 among the titled sections of its report."""
+    cur = _current(spark, base_dir, ["doc", "page", "text"])
+    labelled = sections.label_sections(cur).where(F.col("section").isNotNull())
+    toks = tokens.tokenize(cur.join(labelled, ["doc", "page"]), ["doc", "section"])
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    counts = materialize(frequency.word_counts(tokens.clean_words(toks, stop), ["doc", "section"]),
+                         "section_word_counts")
+    totals = counts.groupBy("doc", "section").agg(F.sum("n").alias("total"))
+    n_sections = totals.groupBy("doc").agg(F.count("section").alias("n_sections"))
+    spread = counts.groupBy("doc", "word").agg(F.count("section").alias("n_with_word"))
+    weight = F.col("n") * F.log(F.col("n_sections") / F.col("n_with_word"))
+    scored = (counts.join(totals, ["doc", "section"]).join(n_sections, "doc").join(spread, ["doc", "word"])
+              .where("n_with_word < n_sections")
+              .withColumn("tf_idf", weight / F.col("total"))
+              .withColumn("weight", F.round(weight, 9)))  # equal for equal scores, whatever their last bits
+    return top_k_with_ties(scored, k, "weight", ["doc", "section"]).select(
+        "doc", "section", "word", "n", "tf_idf", "rank")
+
+
+def extraction_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing, unreadable and revised pages of every report.
+
+    Writes the pages to extract again (``doc, page, problem``) to
+    ``extract_again`` under ``out_dir``.
+    """
+    out = out_dir or scratch_path(spark, "extraction_audit")
+    per_page = materialize(audit.page_audit(read_table(spark, base_dir, "report_pages")), "page_audit")
+    audit.pages_to_extract(per_page).write.mode("errorifexists").parquet(f"{out}/extract_again")
+    return audit.document_audit(per_page)
+
+
 def section_bigram_graph(spark: SparkSession, base_dir: str,
                          min_count_exclusive: int = 1) -> DataFrame:
     """Per titled section, the directed word graph of adjacent word pairs seen

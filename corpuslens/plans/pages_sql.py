@@ -148,6 +148,43 @@ FROM (SELECT *, rank() OVER (PARTITION BY doc, section ORDER BY ratio DESC) AS r
 WHERE rnk <= 10
 """
 
+SECTION_TF_IDF_SQL = _SECTIONS + f"""
+, stop AS (
+  SELECT DISTINCT lower(trim(word, '{_WS}')) AS word FROM stop_words WHERE word IS NOT NULL
+), tok AS (
+  SELECT l.doc, l.section, unnest(regexp_extract_all(lower(c.text), '{_PATTERN}')) AS word
+  FROM labelled l JOIN cur c USING (doc, page) WHERE l.section IS NOT NULL
+), counts AS (
+  SELECT doc, section, word, count(*) AS n FROM tok
+  WHERE word NOT IN (SELECT word FROM stop) AND regexp_full_match(word, '[a-z0-9æøå]+')
+  GROUP BY doc, section, word
+), scored AS (
+  SELECT c.*, n / sum(n) OVER (PARTITION BY doc, section)
+           * ln(s.sections / count(*) OVER (PARTITION BY doc, word)) AS tf_idf
+  FROM counts c JOIN (SELECT doc, count(DISTINCT section) AS sections FROM counts GROUP BY doc) s USING (doc)
+)
+SELECT doc, section, word, n, tf_idf, CAST(rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY doc, section ORDER BY round(tf_idf, 12) DESC) AS rnk
+      FROM scored WHERE tf_idf > 0)
+WHERE rnk <= 10
+"""
+
+EXTRACTION_AUDIT_SQL = """
+WITH rows AS (
+  SELECT DISTINCT ON (page_uid) * FROM report_pages
+), per_page AS (
+  SELECT doc, page, count(*) AS n, count(DISTINCT text) + max(CAST(text IS NULL AS INTEGER)) AS texts,
+         arg_max(coalesce(regexp_matches(text, '[\\p{L}\\p{Nd}]'), false), (extracted_at, page_uid)) AS readable
+  FROM rows GROUP BY doc, page
+)
+SELECT doc, CAST(sum(n) AS BIGINT) AS extractions, CAST(coalesce(sum(n) FILTER (page IS NULL), 0) AS BIGINT) AS unplaced,
+       count(page) AS pages, max(page) AS last_page,
+       coalesce(max(page), 0) - count(page) AS missing,
+       count(*) FILTER (page IS NOT NULL AND NOT readable) AS unreadable,
+       count(*) FILTER (page IS NOT NULL AND texts > 1) AS revised
+FROM per_page GROUP BY doc
+"""
+
 SECTION_BIGRAM_GRAPH_SQL = _SECTIONS + f"""
 , arr AS (
   SELECT l.doc, l.section, regexp_extract_all(lower(c.text), '{_PATTERN}') AS w

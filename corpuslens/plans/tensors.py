@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.operators import images
+from corpuslens.session import scratch_path
 from corpuslens.sources.tables import read_table
 
 RESIZE_TO = (16, 16)
 
 
-def validate_image_tensors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Image rows that cannot be used, with the first problem found."""
-    return images.image_problems(read_table(spark, base_dir, "image_tensors"),
-                                 read_table(spark, base_dir, "class_names"))
+def validate_image_tensors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the images that cannot be used, with the first problem found, to ``quarantine`` under ``out_dir``."""
+    path = f"{out_dir or scratch_path(spark, 'validate_image_tensors')}/quarantine"
+    problems = images.image_problems(read_table(spark, base_dir, "image_tensors"),
+                                     read_table(spark, base_dir, "class_names"))
+    problems.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def resize_images(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,9 +35,8 @@ def scale_pixels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_train_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = images.valid_images(read_table(spark, base_dir, "image_tensors"),
-                                read_table(spark, base_dir, "class_names"))
-    return valid.where(F.col("split") == "train")
+    train = read_table(spark, base_dir, "image_tensors").where(F.col("split") == "train")
+    return images.valid_images(train, read_table(spark, base_dir, "class_names"))
 
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:

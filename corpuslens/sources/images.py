@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,3 +76,29 @@ def decode_files(files: DataFrame, height: int, width: int, keep: list[str]) ->
     return decoded.select(*keep, F.lit(height).alias("height"), F.lit(width).alias("width"),
                           F.lit(3).alias("channels"), F.col("_d.pixels").alias("pixels"),
                           F.col("_d.problem").alias("problem"))
+
+
+def read_photos(spark: SparkSession, folder: str, height: int, width: int) -> DataFrame:
+    """Photos of any format that Spark's image source reads, JPEG among them, as RGB tensors.
+
+    ``folder`` has one folder ``path=<name>`` per photo.  Columns: ``path, height,
+    width, channels, pixels, decoded``; undecodable files have null pixels.
+    """
+    @F.pandas_udf("array<float>")
+    def shrink(data: pd.Series, rows: pd.Series, columns: pd.Series, channels: pd.Series) -> pd.Series:
+        out = []
+        for content, h, w, c in zip(data, rows, columns, channels):
+            if h < 1 or w < 1:
+                out.append(None)
+                continue
+            small = resize_nearest_hwc(np.frombuffer(content, np.uint8).reshape(h, w, c), height, width)
+            # colours are stored as blue, green, red and perhaps alpha
+            rgb = small[..., 2::-1] if c > 1 else np.repeat(small, 3, axis=2)
+            out.append((rgb / np.float32(255)).astype(np.float32).reshape(-1))
+        return pd.Series(out, dtype=object)
+
+    files = spark.read.schema("image struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>, path string")
+    image = files.format("image").load(folder)
+    pixels = shrink("image.data", "image.height", "image.width", "image.nChannels")
+    return image.select("path", F.lit(height).alias("height"), F.lit(width).alias("width"), F.lit(3).alias("channels"),
+                        pixels.alias("pixels"), (F.col("image.height") > 0).alias("decoded"))

@@ -85,6 +85,15 @@ MODEL_SCORES = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+NETWORK_LAYERS = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+    T.StructField("bias", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "report_pages": REPORT_PAGES,
     "book_lines": BOOK_LINES,
@@ -94,9 +103,11 @@ SCHEMAS = {
     "keyword_lists": KEYWORD_LISTS,
     "class_names": CLASS_NAMES,
     "image_files": IMAGE_FILES,
+    "photo_files": IMAGE_FILES,
     "image_labels": IMAGE_LABELS,
     "image_tensors": IMAGE_TENSORS,
     "model_scores": MODEL_SCORES,
+    "network_layers": NETWORK_LAYERS,
 }
 
 

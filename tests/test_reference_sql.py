@@ -63,6 +63,8 @@ CASES = [
     (pages.section_anchor_followers, pages_sql.SECTION_ANCHOR_FOLLOWERS_SQL),
     (pages.section_polarity, pages_sql.SECTION_POLARITY_SQL),
     (pages.section_word_contrast, pages_sql.SECTION_WORD_CONTRAST_SQL),
+    (pages.section_tf_idf, pages_sql.SECTION_TF_IDF_SQL),
+    (pages.extraction_audit, pages_sql.EXTRACTION_AUDIT_SQL),
     (pages.section_bigram_graph, pages_sql.SECTION_BIGRAM_GRAPH_SQL),
     (report_words.report_polarity_by_page, report_words_sql.REPORT_POLARITY_BY_PAGE_SQL),
     (report_words.report_tf_idf, report_words_sql.REPORT_TF_IDF_SQL),
