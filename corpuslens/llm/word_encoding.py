@@ -61,18 +61,27 @@ class _Pieces(dict):
         if piece in self.older:
             self[piece] = packed = self.older.pop(piece)
             return packed
-        word = piece.rstrip(MARKS)
-        if len(word) < len(piece) and word[-1:].isalpha() and word[-1] < "\u0100":
-            packed = self[word] + self.marks[piece[len(word):]]
-        elif self.prefix != "\n" and piece.isalpha() and max(piece) < "\u0100":
-            # a run of letters reaches the model whole
-            packed = pack(token.id for token in self.tokenizer.model.tokenize(self.start + piece.translate(self.letters)))
+        if piece.isalpha():
+            packed = self._letters(piece) if piece.isascii() or max(piece) < "\u0100" else self._whole(piece)
         else:
-            packed = pack(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids)
+            word = piece.rstrip(MARKS)
+            if len(word) < len(piece) and word[-1:].isalpha() and word[-1] < "\u0100":
+                packed = self[word] + self.marks[piece[len(word):]]
+            else:
+                packed = self._whole(piece)
         if len(piece) < 64:
             self[piece] = packed
         return packed
 
+    def _letters(self, piece: str) -> bytes:
+        """A run of letters reaches the model whole, but for one after a line break."""
+        if self.prefix == "\n":
+            return self._whole(piece)
+        return pack([token.id for token in self.tokenizer.model.tokenize(self.start + piece.translate(self.letters))])
+
+    def _whole(self, piece: str) -> bytes:
+        return pack(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids)
+
 
 def pack(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes() if sys.byteorder == "little" else b"".join(i.to_bytes(4, "little") for i in ids)
@@ -103,7 +112,9 @@ class WordEncoder:
             return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         ids, heads = [], self.first
         for line in _LINE.split(text):
-            head, *words = _WORD.split(line)
+            head, *words = line.split(" ")
+            if "" in words or not line.isprintable():  # there may be longer runs of white space
+                head, *words = _WORD.split(line)
             ids.append(heads[head])
             ids += map(self.after_space.__getitem__, words)
             heads = self.after_break
