@@ -4,11 +4,12 @@ Exchange clustering puts every word into one of a few classes so that classes
 predict their successors well.  A text's probability is then the product of
 class transitions and of words within their classes.
 
-The unit of clustering is a word that makes up at least ``LEAST_SHARE`` of the
-training tokens, or else the last two bytes of a word: at most
-``1 / LEAST_SHARE + 65,536`` units at any corpus size, small enough for the
-driver and for every task.  Word counts have no such bound and stay in Spark;
-only words too rare to be hot are ever joined.
+Words that make up at least ``LEAST_SHARE`` of the training tokens are clustered
+on the driver, the others at first by their last two bytes: at most
+``1 / LEAST_SHARE + 65,536`` units at any corpus size.  Then every other word joins
+the class where it fits best by its own neighbours.  That takes one row per word,
+and these rows stay in Spark.  Only words never seen in training keep the class
+of their ending.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from corpuslens.llm.batches import record_batch
 from corpuslens.session import materialize
@@ -31,6 +33,8 @@ LEAST_SHARE = 1 / 50_000
 CLASSES = 64
 ROUNDS = 4
 WORDS_HELD = 1_000_000   # distinct words or tokens that a task gathers before it passes them on
+BLOCK_TOKENS = 2_000_000  # tokens of texts that look up their words together
+RARE = 128               # marks the class of a word's ending, until the word's own is known
 UNIT_BLOCK = 1024
 PARTS = 64               # partial sums added up by one task
 
@@ -157,35 +161,137 @@ def _exchange(classes: np.ndarray, near: np.ndarray, counts: np.ndarray) -> np.n
     return classes
 
 
-def _score(units: Units, classes: np.ndarray, log_counts: np.ndarray, transitions: np.ndarray, inside: np.ndarray):
-    """Per text what frequent words and classes give, and for rare words the texts that hold them."""
-    summary = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_count", pa.float64()), ("class_part", pa.float64())]
+def _blocks(units: Units, classes: np.ndarray, log_counts: np.ndarray):
+    """Texts as classes, and the rare words of each block of texts with the classes beside them in training."""
+    end = np.uint8(classes[units[END]])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, postings, held = TaskContext.get().partitionId() << 40, defaultdict(list), 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, rows, numbers, beside = TaskContext.get().partitionId() << 32, 0, [], _numbering(), []
         for batch in batches:
-            schema = pa.schema([("row", pa.int64()), ("key", batch.schema.field(0).type), ("held_out", pa.bool_()), *summary,
-                                ("word", pa.binary()), ("rows", pa.list_(pa.int64()))])
-            rows = []
+            schema = pa.schema([("block", pa.int64()), ("key", batch.schema.field(0).type), ("held_out", pa.bool_()),
+                                ("log_count", pa.float64()), ("classes", pa.binary()), ("rare", pa.binary()),
+                                ("number", pa.int32()), ("word", pa.binary()), ("near", pa.binary())])
             for key, held_out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 words = _words(text.as_py())
                 found = units.numbers(words)
-                rare = np.flatnonzero(found >= units.frequent)
-                of = classes[found]
-                chain = transitions[np.r_[classes[units[END]], of[:-1]], of].sum() - inside[of].sum()
-                rows.append((number, key, held_out, len(words), len(words) - len(rare), log_counts[found].sum(), chain, None, None))
-                for at in rare.tolist():
-                    postings[words[at]].append(number)
-                number, held = number + 1, held + len(rare)
-                if held > WORDS_HELD:
-                    rows += [(None,) * 7 + item for item in postings.items()]
+                of, rare = classes[found].astype(np.uint8), np.flatnonzero(found >= units.frequent)
+                number = np.fromiter((numbers[words[at]] for at in rare.tolist()), np.int32, len(rare))
+                if not held_out:  # an end, never rare, follows the last word
+                    beside.append((number, np.r_[end, of[:-1]][rare], of[(rare + 1) % len(of)] + CLASSES))
+                of[rare] += RARE
+                rows.append((block, key, held_out, log_counts[found].sum(), of.tobytes(), number.tobytes(), None, None, None))
+                size += len(words)
+                if size > BLOCK_TOKENS:
                     yield record_batch(rows, schema)
-                    rows, postings, held = [], defaultdict(list), 0
+                    yield _block_words(block, numbers, beside, schema)
+                    block, size, rows, numbers, beside = block + 1, 0, [], _numbering(), []
+        if rows:
             yield record_batch(rows, schema)
-        if postings:
-            yield record_batch([(None,) * 7 + item for item in postings.items()], schema)
+            yield _block_words(block, numbers, beside, schema)
+
+    return encode
+
+
+def _numbering() -> defaultdict[bytes, int]:
+    """Numbers words in the order in which they are first asked for."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
 
-    return score
+
+def _block_words(block: int, numbers: dict[bytes, int], beside: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """One row per rare word; ``near`` has two bytes for each time it is in a training text."""
+    number, before, after = (np.concatenate(side) for side in zip(*beside)) if beside else (np.empty(0, np.int32),) * 3
+    near = np.stack([before, after], axis=1).astype(np.uint8)[np.argsort(number, kind="stable")]
+    ends = np.r_[0, 2 * np.cumsum(np.bincount(number, minlength=len(numbers)))].astype(np.int32)
+    known = {"block": pa.array(np.full(len(numbers), block)), "number": pa.array(np.arange(len(numbers), dtype=np.int32)),
+             "word": pa.array(list(numbers), pa.binary()),
+             "near": pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(ends), pa.py_buffer(near.tobytes())])}
+    return pa.RecordBatch.from_arrays([known[f.name] if f.name in known else pa.nulls(len(numbers), f.type) for f in schema],
+                                      schema=schema)
+
+
+def _best_classes(near: np.ndarray, own: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each word the class where the likelihood is highest, by the gain of ``_exchange``.
+
+    ``near`` counts the classes before and, from ``CLASSES`` on, after each word;
+    ``own`` are the classes in which ``pairs`` counts the words already.
+    """
+    links, sizes, count = np.vstack([pairs, pairs.T]), pairs.sum(axis=0), near.sum(axis=1, keepdims=True) // 2
+    word, cell = np.nonzero(near)
+    # Few pairs of class and count occur, so each is worked out once.
+    kinds, kind = np.unique(near[word, cell] * len(links) + cell, return_inverse=True)
+    times, link = kinds[:, None] // len(links), links[kinds % len(links)]
+    starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+    join = np.add.reduceat((_xlogx(link + times) - _xlogx(link))[kind], starts) - 2 * (_xlogx(sizes + count) - _xlogx(sizes))
+    stay = np.add.reduceat((_xlogx(link) - _xlogx(np.maximum(link - times, 0)))[kind, own[word]], starts)
+    stay -= 2 * (_xlogx(sizes[own]) - _xlogx(sizes[own] - count[:, 0]))
+    join[:, sizes == 0] = -np.inf  # all words choose at once, and unlike ones would meet in an empty class
+    join[np.arange(len(own)), own] = stay
+    return np.argmax(join, axis=1)
+
+
+def _place(units: Units, classes: np.ndarray, pairs: np.ndarray):
+    """Count and class of every rare word, from rows in the order of the words."""
+    schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("class", pa.int32())])
+
+    def placed(words: list[bytes], near: np.ndarray) -> pa.RecordBatch:
+        best = _best_classes(near, classes[units.numbers(words)], pairs) if words else np.empty(0)
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(near.sum(axis=1) // 2),
+                                           pa.array(best.astype(np.int32))], schema=schema)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = [], np.zeros((0, 2 * CLASSES), np.int64)  # the last word may go on in the next batch
+        for batch in batches:
+            if len(batch):
+                rows = batch.column(0).dictionary_encode()
+                words, beside = rows.dictionary.to_pylist(), batch.column(1).to_pylist()
+                cells = np.repeat(rows.indices.to_numpy().astype(np.int64), [len(b) for b in beside]) * 2 * CLASSES
+                cells += np.frombuffer(b"".join(beside), np.uint8)
+                near = np.bincount(cells, minlength=len(words) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+                if last == words[:1]:
+                    near[0] += held[0]
+                else:
+                    words, near = last + words, np.concatenate([held, near])
+                for at in range(0, len(words) - 1, UNIT_BLOCK):
+                    yield placed(words[at:at + UNIT_BLOCK][:len(words) - 1 - at], near[at:at + UNIT_BLOCK][:len(words) - 1 - at])
+                last, held = words[-1:], near[-1:]
+        yield placed(last, held)
+
+    return place
+
+
+def _look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """Give the rare words of a block's texts their own classes."""
+    counts, own = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint8)
+    counts[words["number"].to_numpy()], own[words["number"].to_numpy()] = words["n"].to_numpy(), words["class"].to_numpy()
+    log_counts, known, found, chains = np.log10(counts + 0.5), [], [], []
+    for chain, rare in zip(texts["classes"].to_pylist(), texts["rare"].to_pylist()):
+        of, number = np.frombuffer(chain, np.uint8).copy(), np.frombuffer(rare, np.int32)
+        at = np.flatnonzero(of >= RARE)
+        of[at] = np.where(counts[number] > 0, own[number], of[at] - RARE)
+        known.append(len(of) - np.count_nonzero(counts[number] == 0))
+        found.append(log_counts[number].sum())
+        chains.append(of.tobytes())
+    return pa.table({"key": texts["key"], "held_out": texts["held_out"], "n_known": pa.array(known, pa.int64()),
+                     "log_count": texts["log_count"].to_numpy() + np.array(found, float), "classes": pa.array(chains, pa.binary())})
+
+
+def _steps(chains: list[bytes], end: int) -> np.ndarray:
+    """The class pairs of whole texts, the class before times ``CLASSES`` plus the class; each text closes with an end."""
+    of = np.frombuffer(b"".join(chains), np.uint8).astype(np.int64)
+    return np.r_[end, of[:-1]] * CLASSES + of
+
+
+def _count_pairs(end: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            if len(batch):
+                total += np.bincount(_steps(batch.column(0).to_pylist(), end), minlength=len(total))
+        yield pa.RecordBatch.from_pydict({"pair": np.flatnonzero(total), "n": total[total > 0]})
+
+    return count
 
 
 def class_model_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,24 +330,42 @@ def class_model_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", t
 
     pairs = np.zeros((CLASSES, CLASSES))
     np.add.at(pairs.T, classes, _class_neighbours(chains, classes)[:, 0])
-    sizes = np.bincount(classes, weights=counts, minlength=CLASSES)
+    log_counts = np.where(np.arange(units.size) < units.frequent, np.log10(counts + 0.5), 0.0)
+    kind = (StructType().add("block", LongType()).add("key", docs.schema[key].dataType).add("held_out", BooleanType())
+            .add("log_count", DoubleType()).add("classes", BinaryType()).add("rare", BinaryType())
+            .add("number", IntegerType()).add("word", BinaryType()).add("near", BinaryType()))
+    blocks = materialize(rows.mapInArrow(_blocks(units, classes, log_counts), kind), "text-blocks")
+    words = blocks.where("word is not null")
+    placed = materialize(words.where(F.octet_length("near") > 0).select("word", "near").repartition("word").sortWithinPartitions("word")
+                         .mapInArrow(_place(units, classes, pairs), "word binary, n long, class int"), "word-classes")
+    own = words.select("block", "number", "word").join(placed, "word", "left").select(
+        F.col("block").alias("word_block"), "number", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(0)).alias("class"))
+    kind = (StructType().add("key", docs.schema[key].dataType).add("held_out", BooleanType()).add("n_known", LongType())
+            .add("log_count", DoubleType()).add("classes", BinaryType()))
+    texts = materialize(blocks.where("word is null").select("block", "key", "held_out", "log_count", "classes", "rare")
+                        .groupBy("block").cogroup(own.groupBy("word_block")).applyInArrow(_look_up, kind), "text-classes")
+
+    end = int(classes[units[END]])
+    pairs = np.zeros(CLASSES * CLASSES)
+    for r in (texts.where(~F.col("held_out")).select("classes").mapInArrow(_count_pairs(end), "pair long, n long")
+              .groupBy("pair").agg(F.sum("n").alias("n")).collect()):
+        pairs[r["pair"]] = r["n"]
+    pairs = pairs.reshape(CLASSES, CLASSES)
+    kinds = np.bincount(classes[:units.frequent], minlength=CLASSES)
+    for r in placed.groupBy("class").count().collect():
+        kinds[r["class"]] += r["count"]
+    sizes = pairs.sum(axis=0)
     expected = (sizes + 0.5) / (sizes + 0.5).sum()
     transitions = np.log10((pairs + expected) / (pairs.sum(axis=1, keepdims=True) + 1))
-    inside = np.log10(sizes + 0.5 * (np.bincount(classes, weights=kinds, minlength=CLASSES) + 1))
-    log_counts = np.where(np.arange(units.size) < units.frequent, np.log10(counts + 0.5), 0.0)
+    steps = (transitions - np.log10(sizes + 0.5 * (kinds + 1))).ravel()
+
+    def class_part(chains: pd.Series) -> pd.Series:
+        starts = np.cumsum([0, *map(len, chains)])[:-1]
+        return pd.Series(np.add.reduceat(steps[_steps(list(chains), end)], starts) if len(chains) else [], dtype=float)
 
-    kind = (StructType().add("row", LongType()).add("key", docs.schema[key].dataType).add("held_out", BooleanType())
-            .add("n_tokens", LongType()).add("n_known", LongType()).add("log_count", DoubleType())
-            .add("class_part", DoubleType()).add("word", BinaryType()).add("rows", ArrayType(LongType())))
-    parts = materialize(rows.mapInArrow(_score(units, classes, log_counts, transitions, inside), kind), "score-parts")
-    rare = (parts.where("word is not null").select("word", "rows").join(vocabulary.where(~is_frequent), "word", "left")
-            .select(F.explode("rows").alias("row"), F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("log_count"),
-                    F.col("n").isNotNull().cast("long").alias("n_known"))
-            .groupBy("row").agg(F.sum("log_count").alias("rare_count"), F.sum("n_known").alias("rare_known")))
-    log_count = F.col("log_count") + F.coalesce("rare_count", F.lit(0.0))
-    score = log_count + F.col("class_part")
-    return parts.where("word is null").drop("word", "rows").join(rare, "row", "left").select(
-        F.col("key").alias(key), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+    score = F.col("log_count") + F.col("class_part")
+    return texts.withColumn("class_part", F.pandas_udf(class_part, DoubleType())("classes")).select(
+        F.col("key").alias(key), "held_out", F.octet_length("classes").cast("long").alias("n_tokens"), "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (log_count - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (types + 1)))).alias("base_score"),
-        score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"))
+        (F.col("log_count") - F.octet_length("classes") * float(np.log10(tokens + 0.5 * (types + 1)))).alias("base_score"),
+        score.alias("score"), F.pow(F.lit(10.0), -score / F.octet_length("classes")).alias("perplexity"))

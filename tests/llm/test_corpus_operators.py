@@ -294,6 +294,47 @@ def test_classes_predict_held_out_texts_better_than_word_frequencies(spark):
     assert r[0] > 0.75 * r[1]
 
 
+def test_rare_words_join_the_class_of_their_own_neighbours(spark, monkeypatch):
+    make = random.Random(5)
+
+    def text():  # made up: words of two kinds take turns; most are rare, and all end alike
+        return " ".join(("ba" if i % 2 else "ka") + make.choice(["", f"{make.randrange(150)}"]) + "zz" for i in range(60))
+
+    docs = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string")
+    held_out = F.col("doc_id") % 5 == 1
+
+    def gain():
+        r = class_model.class_model_scores(docs, held_out).where("held_out").agg(F.sum("score") - F.sum("base_score"), F.sum("n_tokens")).first()
+        return r[0] / r[1]
+
+    whole = gain()
+    monkeypatch.setattr(class_model, "LEAST_SHARE", 0.01)
+    assert gain() > 0.9 * whole > 0.2
+
+
+def test_best_class_of_a_word_equals_moving_it_alone():
+    make = np.random.default_rng(8)
+    chain = make.integers(0, 300, 4000)
+    classes = make.integers(0, class_model.CLASSES, 300)
+    pairs = np.zeros((class_model.CLASSES,) * 2)
+    np.add.at(pairs, (classes[chain[:-1]], classes[chain[1:]]), 1)
+    near = np.zeros((300, 2 * class_model.CLASSES), np.int64)
+    np.add.at(near, (chain[1:], classes[chain[:-1]]), 1)
+    np.add.at(near, (chain[:-1], classes[chain[1:]] + class_model.CLASSES), 1)
+    inner = [w for w in range(300) if w not in (chain[0], chain[-1])
+             and not near[w, [classes[w], classes[w] + class_model.CLASSES]].any()]  # not beside its own class
+    best = class_model._best_classes(near[inner], classes[inner], pairs)
+
+    def likelihood(of):
+        moved = np.zeros_like(pairs)
+        np.add.at(moved, (of[chain[:-1]], of[chain[1:]]), 1)
+        return class_model._xlogx(moved).sum() - 2 * class_model._xlogx(moved.sum(axis=0)).sum()
+
+    for word, to in list(zip(inner, best))[:20]:
+        reached = [likelihood(np.where(np.arange(300) == word, c, classes)) for c in np.flatnonzero(pairs.sum(axis=0))]
+        assert reached[to] == pytest.approx(max(reached))
+
+
 def test_neighbours_equal_brute_force_where_all_lists_are_scanned(spark):
     make = np.random.default_rng(6)
     vectors = {i: v.astype(np.float32).tolist() for i, v in enumerate(make.standard_normal((700, 32)))}
