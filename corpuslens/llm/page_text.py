@@ -129,14 +129,15 @@ class PageParser(HTMLParser):
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("host", pa.string()), ("subtree", pa.int64())])
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("subtrees", pa.list_(pa.int64()))])
     for batch in batches:
-        rows = []
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-            rows += [(host, value) for value in PageParser().finish(html.as_py() or "").hashes]
-            if len(rows) > 100_000:
+        rows, size = [], 0
+        for host, page, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            rows.append((host, page, list(PageParser().finish(html.as_py() or "").hashes)))
+            size += len(rows[-1][2])
+            if size > 100_000:
                 yield record_batch(rows, schema)
-                rows = []
+                rows, size = [], 0
         yield record_batch(rows, schema)
 
 
@@ -145,24 +146,27 @@ def _texts(html: pd.Series, templates: pd.Series) -> pd.Series:
                       for page, known in zip(html, templates)], dtype=object)
 
 
-def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", least_pages: int = 10,
-              least_share: float = 0.1) -> DataFrame:
+def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", least_pages: int = 10) -> DataFrame:
     """The main text of every page.
 
     A subtree outside the article is template if it occurs on at least
-    ``least_pages`` pages and ``least_share`` of the pages of its host; so a host
-    has at most ``1 / least_share`` times as many templates as a page has
-    elements.  Returns ``key``, ``url`` and ``text``: blocks in page order, one
+    ``least_pages`` pages of its host, however many the host has.  Returns ``key``, ``url`` and ``text``: blocks in page order, one
     per line, with single spaces.  A null or empty page gives an empty text.
     Pages without a host in their URL are judged together.  Repeated rows are
     kept, other columns are ignored, and an empty table gives no rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    found = rows.select("host", "html").mapInArrow(_subtrees, "host string, subtree long").groupBy("host", "subtree").count()
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
+    # Pages of a host with the same HTML have the same subtrees, so a hash of it names them.
+    rows = rows.withColumn("page", F.xxhash64("html"))
+    found = materialize(rows.select("host", "page", "html").mapInArrow(_subtrees, "host string, page long, subtrees array<long>"),
+                        "page-subtrees")
+    repeated = (found.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+                .where(F.col("count") >= least_pages).drop("count"))
+    # A page carries only the templates that it contains.
     templates = materialize(
-        found.where(F.col("count") >= least_pages).join(sizes, "host").where(F.col("count") >= least_share * F.col("pages"))
-        .groupBy("host").agg(F.collect_list("subtree").alias("templates")), "site-templates")
+        found.dropDuplicates(["host", "page"]).select("host", "page", F.explode("subtrees").alias("subtree"))
+        .join(repeated, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("templates")), "page-templates")
     text = F.pandas_udf(_texts, StringType())("html", "templates")
-    return rows.join(templates, "host", "left").select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))
+    return (rows.join(templates, ["host", "page"], "left")
+            .select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text")))

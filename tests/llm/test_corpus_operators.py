@@ -366,3 +366,10 @@ def test_main_text_drops_what_a_site_repeats(spark):
     assert all(found[i] == f"Story {i}\nIt & they went {i} home\nThen {i}" for i in range(30))
     assert all(found[100 + i] == "T\nsame text" for i in range(30))
     assert (found[200], found[201], found[202]) == ("", "", "az")
+
+
+def test_templates_of_a_large_site_need_no_share_of_its_pages(spark):
+    notice = "<div><p>Closed on Monday</p></div>"
+    pages = spark.createDataFrame([(i, "http://a.example/", f"<body>{notice if i < 12 else ''}<p>Story {i}</p></body>") for i in range(300)],
+                                  "page_id long, url string, html string")
+    assert all(r["text"] == f"Story {r['page_id']}" for r in page_text.main_text(pages).collect())
