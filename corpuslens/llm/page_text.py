@@ -3,7 +3,7 @@
 What a site repeats on its pages is its template, not their content.  Every
 element subtree is hashed, Spark counts per host on how many pages each hash
 occurs, and subtrees that recur on many pages of their host are deleted.  The
-article of a page is never judged by recurrence, as sites publish copies.
+innermost article element is never judged by recurrence, as sites publish copies.
 Menus, adverts and the like that differ from page to page are known by their
 tags, classes and ids.
 """
@@ -42,17 +42,20 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "start", "parts", "noise", "frame", "main", "has_main", "inside")
+    __slots__ = ("tag", "start", "parts", "noise", "frame", "has_main", "inside", "has_article", "nested", "waiting")
 
     def __init__(self, tag: str, start: int, names: set[str], inside: bool):
         self.tag, self.start, self.parts, self.inside = tag, start, [tag], inside
         self.noise = tag not in ("html", "body") and (tag in NEVER_TEXT or bool(names & NOISE_NAMES))
         self.frame = (tag in FRAME or bool(names & FRAME)) and tag not in ("html", "body") and not inside
-        self.main = self.has_main = not self.noise and (tag in ("article", "main") or "main" in names and tag != "body")
+        self.has_article = tag == "article" and not self.noise
+        self.nested = False  # holds an article
+        self.waiting: list[tuple[int, int, int]] = []  # subtrees of an article, judged if it holds another article
+        self.has_main = not self.noise and (tag in ("article", "main") or "main" in names and tag != "body")
 
 
 class PageParser(HTMLParser):
-    """Collects text, the hashes of subtrees outside the article, and what to leave out."""
+    """Collects text, the hashes of subtrees outside the innermost article, and what to leave out."""
 
     def __init__(self, templates: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
@@ -73,7 +76,7 @@ class PageParser(HTMLParser):
         if tag not in VOID:
             names = {name for key, value in attrs if value and key in ("class", "id", "role") for name in _NAME.findall(value.lower())}
             parent = self.open[-1] if self.open else None
-            self.open.append(_Element(tag, len(self.pieces), names, bool(parent and (parent.inside or parent.main))))
+            self.open.append(_Element(tag, len(self.pieces), names, bool(parent and (parent.inside or parent.tag == "article"))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -100,16 +103,28 @@ class PageParser(HTMLParser):
             if self.open:
                 self.open[-1].parts.append(str(value))
                 self.open[-1].has_main |= element.has_main
+                self.open[-1].has_article |= element.has_article
+                self.open[-1].nested |= element.has_article
             if element.tag not in INLINE:
                 self.pieces.append("\n")
-                judged = not (element.has_main or element.inside or element.tag in ("html", "body")) and len(element.parts) > 1
-                if judged:
-                    self.hashes.add(value)
-                if (element.noise or element.frame) and not element.has_main or judged and value in self.templates:
+                if (element.noise or element.frame) and not element.has_main:
                     self.cut.append((element.start, len(self.pieces)))
+                subtrees = element.waiting if element.tag != "article" or element.nested else []
+                if not element.has_article and element.tag not in ("html", "body") and len(element.parts) > 1:
+                    subtrees = [*subtrees, (value, element.start, len(self.pieces))]
+                if element.inside:
+                    self.open[-1].waiting += subtrees
+                else:
+                    self._judge(subtrees)
             elif element.noise and not element.has_main:
                 self.cut.append((element.start, len(self.pieces)))
 
+    def _judge(self, subtrees: list[tuple[int, int, int]]) -> None:
+        for value, start, end in subtrees:
+            self.hashes.add(value)
+            if value in self.templates:
+                self.cut.append((start, end))
+
     def finish(self, html: str) -> PageParser:
         self.feed(html)
         self.close()
@@ -149,7 +164,7 @@ def _texts(html: pd.Series, templates: pd.Series) -> pd.Series:
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", least_pages: int = 10) -> DataFrame:
     """The main text of every page.
 
-    A subtree outside the article is template if it occurs on at least
+    A subtree outside the innermost article is template if it occurs on at least
     ``least_pages`` pages of its host, however many the host has.  Returns ``key``, ``url`` and ``text``: blocks in page order, one
     per line, with single spaces.  A null or empty page gives an empty text.
     Pages without a host in their URL are judged together.  Repeated rows are
