@@ -10,7 +10,6 @@ tags, classes and ids.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,16 +37,17 @@ FRAME = frozenset("header footer".split())  # part of the content inside an arti
 NOISE_NAMES = frozenset("ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent "
                         "cookie cookies disqus menu modal nav navbar navigation newsletter notice popup promo promoted "
                         "related share sharing sidebar social sponsor sponsored subscribe widget".split())
-_NAME = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "start", "parts", "noise", "frame", "has_main", "inside", "has_article", "nested", "waiting")
+    __slots__ = ("tag", "start", "parts", "noise", "frame", "has_main", "inside", "has_article", "nested", "waiting", "named", "hidden", "before")
 
-    def __init__(self, tag: str, start: int, names: set[str], inside: bool):
+    def __init__(self, tag: str, start: int, names: set[str], inside: bool, hidden: bool, before: int):
         self.tag, self.start, self.parts, self.inside = tag, start, [tag], inside
         self.noise = tag not in ("html", "body") and (tag in NEVER_TEXT or bool(names & NOISE_NAMES))
         self.frame = (tag in FRAME or bool(names & FRAME)) and tag not in ("html", "body") and not inside
+        self.named = tag not in NEVER_TEXT and tag not in FRAME  # if noise, then only by its names
+        self.hidden, self.before = hidden or tag in NEVER_TEXT, before
         self.has_article = tag == "article" and not self.noise
         self.nested = False  # holds an article
         self.waiting: list[tuple[int, int, int]] = []  # subtrees of an article, judged if it holds another article
@@ -63,6 +63,8 @@ class PageParser(HTMLParser):
         self.pieces: list[str] = []
         self.cut: list[tuple[int, int]] = []
         self.open: list[_Element] = []
+        self.size = 0  # characters of text outside elements that never hold any
+        self.named: list[tuple[int, int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -74,9 +76,10 @@ class PageParser(HTMLParser):
                     break
         self.pieces.append(" " if tag == "br" else "" if tag in INLINE else "\n")
         if tag not in VOID:
-            names = {name for key, value in attrs if value and key in ("class", "id", "role") for name in _NAME.findall(value.lower())}
+            names = {name for key, value in attrs if value and key in ("class", "id", "role") for name in value.lower().split()}
             parent = self.open[-1] if self.open else None
-            self.open.append(_Element(tag, len(self.pieces), names, bool(parent and (parent.inside or parent.tag == "article"))))
+            self.open.append(_Element(tag, len(self.pieces), names, bool(parent and (parent.inside or parent.tag == "article")),
+                                      bool(parent and parent.hidden), self.size))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -91,6 +94,8 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data.replace("\n", " "))
+        if not (self.open and self.open[-1].hidden):
+            self.size += len(data.strip())
         if self.open:
             self.open[-1].parts.append(data)
 
@@ -108,7 +113,7 @@ class PageParser(HTMLParser):
             if element.tag not in INLINE:
                 self.pieces.append("\n")
                 if (element.noise or element.frame) and not element.has_main:
-                    self.cut.append((element.start, len(self.pieces)))
+                    self._leave_out(element)
                 subtrees = element.waiting if element.tag != "article" or element.nested else []
                 if not element.has_article and element.tag not in ("html", "body") and len(element.parts) > 1:
                     subtrees = [*subtrees, (value, element.start, len(self.pieces))]
@@ -117,7 +122,13 @@ class PageParser(HTMLParser):
                 else:
                     self._judge(subtrees)
             elif element.noise and not element.has_main:
-                self.cut.append((element.start, len(self.pieces)))
+                self._leave_out(element)
+
+    def _leave_out(self, element: _Element) -> None:
+        if element.named:
+            self.named.append((self.size - element.before, element.start, len(self.pieces)))
+        else:
+            self.cut.append((element.start, len(self.pieces)))
 
     def _judge(self, subtrees: list[tuple[int, int, int]]) -> None:
         for value, start, end in subtrees:
@@ -129,6 +140,8 @@ class PageParser(HTMLParser):
         self.feed(html)
         self.close()
         self._close(0)
+        # Names alone never take away most of a page's text.
+        self.cut += [(start, end) for size, start, end in self.named if 2 * size <= self.size]
         return self
 
     def text(self) -> str:

@@ -382,3 +382,11 @@ def test_what_repeats_inside_a_main_wrapper_is_template(spark, wrapper):
     rows += [(20, "http://a.example/", "<main><header>Site</header><p>Story</p><footer>Site</footer></main>")]
     found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["text"] for r in found} == {"T\nsame text", "Story"}
+
+
+def test_names_cut_only_whole_and_never_most_of_a_page():
+    def text(html):
+        return page_text.PageParser().finish(html).text()
+
+    assert text('<div class="post has-sidebar"><p>Story</p></div><p>and more of it</p>') == "Story\nand more of it"
+    assert text('<div class="comments"><p>The whole long story</p></div><div class="post sidebar">Links</div>') == "The whole long story"
