@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.llm.alignment import align_tokens
 from corpuslens.llm.class_model import class_model_scores
+from corpuslens.llm.collocations import collocations
 from corpuslens.llm.mixing import mix_sources
 from corpuslens.llm.neighbours import nearest_neighbours
 from corpuslens.llm.packing import pack_sequences
 from corpuslens.llm.page_text import main_text
 from corpuslens.llm.prefix_counts import prefix_token_counts
 from corpuslens.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality_rules
+from corpuslens.llm.secrets import FORMS, RANDOM, as_text, find_secrets, fit_secret_model, labelled_samples
 from corpuslens.llm.sharding import extendible_shards
 from corpuslens.llm.simhash import near_duplicates
 from corpuslens.llm.token_archive import read_token_archive, write_token_archive
@@ -94,3 +97,23 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     The embeddings hardly form groups, so a query scans most lists.
     """
     return nearest_neighbours(spark.read.parquet(f"{base_dir}/embeddings.parquet"), "vec_id % 100 = 0", probed_share=0.75)
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where secrets lie in all documents; the models learn from runs of the same documents."""
+    docs = _documents(spark, base_dir)
+    spans = find_secrets(docs, fit_secret_model(labelled_samples(docs)))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    known = as_text(F.filter("spans", lambda s: s["kind"] != RANDOM))
+    return spans.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of up to 5 words of each language, over all documents."""
+    return collocations(_documents(spark, base_dir))
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in all documents."""
+    aligned = align_tokens(_documents(spark, base_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
