@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from corpuslens.llm.batches import record_batch
-from corpuslens.llm.word_encoding import WordEncoder
+from corpuslens.llm.word_encoding import WordEncoder, pack
 from corpuslens.session import materialize
 
-BATCH_BYTES = 4 << 20   # text that is merged together
-STRETCH = 512           # tokens of the first tokenizer after which a long text goes on as another entry
-CACHE_ENTRIES = 500_000
+BATCH_BYTES = 1 << 20   # text that is merged together
+STRETCH = 256           # tokens of the first tokenizer after which a long text goes on as another entry
+CACHE_ENTRIES = 250_000
 BLANK = "▁"
 
 
@@ -34,6 +34,8 @@ class ByteLevelTokens(WordEncoder):
 
     def __init__(self, path: str):
         super().__init__(path)
+        if self.tokenizer.normalizer:
+            raise ValueError("the tokenizer alters texts, so its tokens do not cover their bytes")
         self.tokenizer.encode_special_tokens = True
         self.special = []
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -48,7 +50,10 @@ class ByteLevelTokens(WordEncoder):
 
 
 class PieceTokens(dict):
-    """Tokens of a ``sentencepiece`` file, word by word, as no piece crosses from a visible character to a blank."""
+    """Tokens of a ``sentencepiece`` file, word by word, as no piece crosses from a visible character to a blank.
+
+    What the library alters has no tokens, so those of its text are too short.
+    """
 
     def __init__(self, path: str):
         import sentencepiece
@@ -64,16 +69,18 @@ class PieceTokens(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        ids = np.array(self.model.encode(word, num_threads=1), np.uint32).tobytes()
+        ids = self._whole(word)
         if len(word) < 64:
             self[word] = ids
         return ids
 
+    def _whole(self, text: str) -> bytes:
+        ids = self.model.encode(text, num_threads=1)
+        return pack(ids) if b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode() else b""
+
     def tokens(self, text: str) -> bytes:
         words = text.split(" ")  # the library puts a blank before every word
-        if "" in words:
-            return np.array(self.model.encode(text, num_threads=1), np.uint32).tobytes()
-        return b"".join(map(self.__getitem__, words))
+        return self._whole(text) if "" in words else b"".join(map(self.__getitem__, words))
 
 
 _pairs: dict[tuple[str, str], tuple[ByteLevelTokens, PieceTokens]] = {}
@@ -143,9 +150,7 @@ def _align(first: str, second: str):
             a, b = [], []
             for text in texts:
                 ids_a, ids_b = (np.frombuffer(t.tokens(text), np.uint32) if text else np.empty(0, np.uint32) for t in (one, two))
-                whole = (" " + text).encode() if text else b""
-                if not (b"".join(map(one.bytes.__getitem__, ids_a.tolist())) == whole
-                        == b"".join(map(two.bytes.__getitem__, ids_b.tolist()))):
+                if text and not a_sizes[ids_a].sum() == b_sizes[ids_b].sum() == len(text.encode()) + 1:
                     ids_a = ids_b = np.empty(0, np.uint32)  # no common bytes to align by
                 a.append(ids_a)
                 b.append(ids_b)

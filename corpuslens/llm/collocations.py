@@ -22,9 +22,9 @@ from corpuslens.session import materialize
 
 SPLITS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)  # what ends a piece of text, besides the dot
 STOP = b"."                # stands between pieces; no word holds a dot
-WORDS_HELD = 1_000_000     # distinct words or tokens that a task gathers before it passes them on
+WORDS_HELD = 500_000     # distinct words or tokens that a task gathers before it passes them on
 FILTER_BITS = 1 << 26      # size of the filter that frequent words pass
-GROUP_SUFFIXES = 1_000_000  # distinct suffixes of a group, on average
+GROUP_SUFFIXES = 500_000  # distinct suffixes of a group, on average
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,68 +67,69 @@ class _Numbers(dict):
         return number
 
 
-def _totals(columns: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct rows in order and the sums of their counts."""
-    order = np.lexsort(columns[::-1])
-    columns, n = [c[order] for c in columns], n[order]
+def _totals(columns: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a table of numbers below ``size``, in order, and the sums of their counts ``n``."""
+    bits = max(size.bit_length(), 1)
+    at_once = 63 // bits  # so many words fit in one sort key
+    keys = []
+    for k in range(0, len(columns), at_once):
+        key = np.zeros(len(n), np.int64)
+        for column in columns[k:k + at_once]:
+            key = key << bits | column
+        keys.append(key)
+    order = np.lexsort(keys[::-1])
     new = np.ones(len(n), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    new[1:] = np.logical_or.reduce([np.diff(key[order]) != 0 for key in keys])
     starts = np.flatnonzero(new)
-    return [c[starts] for c in columns], np.add.reduceat(n, starts) if len(n) else n
+    return columns[:, order[starts]], np.add.reduceat(n[order], starts) if len(n) else n
 
 
 def _leaves(numbers: np.ndarray, size: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct suffixes of a chain of numbers below ``size``, cut at ``depth`` words or a 0, and their counts."""
-    chain = np.r_[numbers, np.zeros(depth, np.int64)]
+    chain = np.r_[numbers, np.zeros(depth, np.int32)]
     starts = np.flatnonzero((chain[:-1] > 0) & (chain[1:] > 0))  # single words are counted already
-    columns = [chain[starts + k] for k in range(depth)]
+    columns = np.stack([chain[starts + k] for k in range(depth)])
     for k in range(2, depth):
         columns[k][columns[k - 1] == 0] = 0
-    bits = max(size.bit_length(), 1)
-    at_once = 63 // bits  # so many words fit in one sort key
-    keys = []
-    for k in range(0, depth, at_once):
-        key = np.zeros(len(starts), np.int64)
-        for column in columns[k:k + at_once]:
-            key = key << bits | column
-        keys.append(key)
-    keys, n = _totals(keys, np.ones(len(starts), np.int64))
-    found = []
-    for k, key in zip(range(0, depth, at_once), keys):
-        width = len(columns[k:k + at_once])
-        found += [key >> bits * (width - 1 - i) & ((1 << bits) - 1) for i in range(width)]
-    return np.stack(found), n
+    return _totals(columns, np.ones(len(starts), np.int64), size)
 
 
-PART = pa.schema([("group", pa.int64()), ("suffixes", pa.int64()), ("data", pa.binary())])
-PART_KIND = "group long, suffixes long, data binary"
+PART = pa.schema([("group", pa.int64()), ("suffixes", pa.int64()), ("words", pa.binary()), ("data", pa.binary())])
+PART_KIND = "group long, suffixes long, words binary, data binary"
 
 
-def _parts(words: np.ndarray, n: np.ndarray, prefix: int, groups: int) -> pa.RecordBatch:
-    """Suffixes (columns of word hashes, 0 for none) dealt to groups by their first ``prefix`` words."""
+def _parts(hashes: np.ndarray, columns: np.ndarray, n: np.ndarray, prefix: int, groups: int) -> pa.RecordBatch:
+    """Suffixes, as numbers of word hashes, dealt to groups by the hashes of their first ``prefix`` words."""
     import zstandard
 
     mixed = np.zeros(len(n), np.uint64)
-    for column in words[:prefix]:
-        mixed = (mixed ^ column) * MIX
+    for column in columns[:prefix]:
+        mixed = (mixed ^ hashes[column]) * MIX
         mixed ^= mixed >> np.uint64(32)
     group = (mixed % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
-    words, n, group = words[:, order], n[order], group[order]
+    columns, n, group = columns[:, order], n[order], group[order]
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(n) else []
-    pack = zstandard.ZstdCompressor(level=1).compress
-    rows = [(int(group[a]), int(b - a), pack(words[:, a:b].tobytes() + n[a:b].tobytes()))
-            for a, b in zip(starts, [*starts[1:], len(n)])]
+    pack, rows = zstandard.ZstdCompressor(level=1).compress, []
+    for a, b in zip(starts, [*starts[1:], len(n)]):
+        used, own = np.unique(columns[:, a:b], return_inverse=True)  # a part numbers its own words
+        rows.append((int(group[a]), int(b - a), hashes[used].tobytes(),
+                     pack(own.astype(np.uint32).tobytes() + n[a:b].astype(np.int64).tobytes())))
     return record_batch(rows, PART)
 
 
-def _open(parts: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _open(parts: pa.Table | pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes in order, the suffixes as numbers of these, and their counts."""
     import zstandard
 
-    unpack = zstandard.ZstdDecompressor().decompress
-    tables = [np.frombuffer(unpack(part.as_buffer()), np.uint64).reshape(depth + 1, -1) for part in parts]
-    whole = np.concatenate(tables, axis=1)
-    return whole[:depth], whole[depth].astype(np.int64)
+    unpack, words = zstandard.ZstdDecompressor().decompress, [np.frombuffer(w.as_buffer(), np.uint64) for w in parts["words"]]
+    hashes = np.unique(np.concatenate([np.zeros(1, np.uint64), *words]))  # 0, no word, comes first
+    columns, counts = [], []
+    for own, size, data in zip(words, parts["suffixes"].to_pylist(), parts["data"]):
+        data = unpack(data.as_buffer())
+        columns.append(np.searchsorted(hashes, own).astype(np.int32)[np.frombuffer(data, np.uint32, depth * size).reshape(depth, size)])
+        counts.append(np.frombuffer(data, np.int64, size, 4 * depth * size))
+    return hashes, np.concatenate(columns, axis=1), np.concatenate(counts)
 
 
 def _suffixes(seed: int, frequent: bytes, depth: int, groups: int):
@@ -141,17 +142,17 @@ def _suffixes(seed: int, frequent: bytes, depth: int, groups: int):
                 if lang not in numbers:
                     numbers[lang] = _Numbers(lang, seed, frequent, hashes)
                 words = _words(text.as_py())
-                held.append(np.fromiter(map(numbers[lang].__getitem__, words), np.int64, len(words)))
+                held.append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
                 size += len(words)
                 if size > WORDS_HELD:
                     suffixes, n = _leaves(np.concatenate(held), len(hashes), depth)
-                    yield _parts(np.array(hashes, np.uint64)[suffixes], n, 2, groups)
+                    yield _parts(np.array(hashes, np.uint64), suffixes, n, 2, groups)
                     held, size = [], 0
                     if sum(map(len, numbers.values())) > WORDS_HELD:
                         hashes, numbers = [0], {}
         if held:
             suffixes, n = _leaves(np.concatenate(held), len(hashes), depth)
-            yield _parts(np.array(hashes, np.uint64)[suffixes], n, 2, groups)
+            yield _parts(np.array(hashes, np.uint64), suffixes, n, 2, groups)
 
     return deal
 
@@ -162,9 +163,9 @@ def _extend(depth: int, prefix: int, groups: int):
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(len(batch)):
-                words, n = _open(batch.column("data")[part:part + 1], depth)
-                longer = words[prefix] > 0
-                yield _parts(words[:, longer], n[longer], prefix + 1, groups)
+                hashes, columns, n = _open(batch[part:part + 1], depth)
+                longer = columns[prefix] > 0
+                yield _parts(hashes, columns[:, longer], n[longer], prefix + 1, groups)
 
     return extend
 
@@ -175,17 +176,17 @@ def _prefixes(depth: int, prefix: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(len(batch)):
-                words, n = _open(batch.column("data")[part:part + 1], depth)
-                whole = words[prefix - 1] > 0
-                yield _phrases(*_totals([c[whole] for c in words[:prefix]], n[whole]))
+                hashes, columns, n = _open(batch[part:part + 1], depth)
+                whole = columns[prefix - 1] > 0
+                yield _phrases(hashes, *_totals(columns[:prefix, whole], n[whole], len(hashes)))
 
     return count
 
 
-def _phrases(columns: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
-    values = np.stack(columns, axis=1).astype(np.int64, copy=False).ravel() if len(n) else np.empty(0, np.int64)
-    ends = np.arange(0, len(values) + 1, len(columns), dtype=np.int32)
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(n, pa.int64())],
+def _phrases(hashes: np.ndarray, columns: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    words = hashes[columns.T.ravel()].astype(np.int64)
+    ends = np.arange(0, len(words) + 1, len(columns), dtype=np.int32)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(words)), pa.array(n, pa.int64())],
                                       names=["words", "n"])
 
 
@@ -193,18 +194,17 @@ def _subtrees(depth: int, prefix: int, least: int):
     """All phrases of at least ``prefix`` words below the prefixes of one group that occur ``least`` times."""
 
     def build(parts: pa.Table) -> pa.Table:
-        words, n = _open(parts["data"], depth)
-        columns, n = _totals(list(words), n)
-        found = []
-        for length in range(prefix, depth + 1):
-            node = np.zeros(len(n), bool)
-            node[:1] = True
-            for column in columns[:length]:
-                node[1:] |= column[1:] != column[:-1]
-            starts = np.flatnonzero(node)
-            total = np.add.reduceat(n, starts)
-            kept = (total >= least) & (columns[length - 1][starts] > 0)
-            found.append(_phrases([c[starts[kept]] for c in columns[:length]], total[kept]))
+        hashes, columns, n = _open(parts, depth)
+        columns, n = _totals(columns, n, len(hashes))
+        found, node = [], np.zeros(len(n), bool)
+        node[:1] = True
+        for length, column in enumerate(columns, 1):
+            node[1:] |= column[1:] != column[:-1]  # where a subtree of this depth begins
+            if length >= prefix:
+                starts = np.flatnonzero(node)
+                total = np.add.reduceat(n, starts)
+                kept = (total >= least) & (column[starts] > 0)
+                found.append(_phrases(hashes, columns[:length, starts[kept]], total[kept]))
         return pa.Table.from_batches(found)
 
     return build

@@ -103,7 +103,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where secrets lie in all documents; the models learn from runs of the same documents."""
     docs = _documents(spark, base_dir)
     spans = find_secrets(docs, fit_secret_model(labelled_samples(docs)))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    counts = [F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}')))").alias(f"n_{kind}") for kind in FORMS]
     known = as_text(F.filter("spans", lambda s: s["kind"] != RANDOM))
     return spans.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
 
