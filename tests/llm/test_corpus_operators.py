@@ -378,7 +378,7 @@ def test_templates_of_a_large_site_need_no_share_of_its_pages(spark):
 @pytest.mark.parametrize("wrapper", ["<main>{}</main>", '<div id="main-wrapper">{}</div>', "<article>{}</article>"])
 def test_what_repeats_inside_a_main_wrapper_is_template(spark, wrapper):
     inner = "<div><p>Our other stories</p></div><article><header>T</header><p>same text</p></article><div>Call us</div>"
-    rows = [(i, "http://a.example/", wrapper.format(inner)) for i in range(12)]
+    rows = [(i, "http://a.example/", wrapper.format(inner) + f"<!-- {i} -->") for i in range(12)]
     rows += [(20, "http://a.example/", "<main><header>Site</header><p>Story</p><footer>Site</footer></main>")]
     found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["text"] for r in found} == {"T\nsame text", "Story"}
