@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from corpuslens.llm.batches import record_batch
-from corpuslens.session import materialize
+from corpuslens.session import materialize, release
 
 END = b""                # closes every text; no word is empty
 LEAST_SHARE = 1 / 50_000
@@ -232,31 +232,36 @@ def _best_classes(near: np.ndarray, own: np.ndarray, pairs: np.ndarray) -> np.nd
 
 
 def _place(units: Units, classes: np.ndarray, pairs: np.ndarray):
-    """Count and class of every rare word, from rows in the order of the words."""
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("class", pa.int32())])
+    """Count and class of every rare word for each block that has it, from rows in the order of the words."""
 
-    def placed(words: list[bytes], near: np.ndarray) -> pa.RecordBatch:
-        best = _best_classes(near, classes[units.numbers(words)], pairs) if words else np.empty(0)
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(near.sum(axis=1) // 2),
-                                           pa.array(best.astype(np.int32))], schema=schema)
+    def placed(words: list[bytes], near: np.ndarray, word: np.ndarray, block: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+        counts, best = near.sum(axis=1) // 2, np.zeros(len(words), np.int32)
+        seen = np.flatnonzero(counts)  # the others are in held-out texts only
+        own = classes[units.numbers([words[at] for at in seen])]
+        for at in range(0, len(seen), UNIT_BLOCK):
+            best[seen[at:at + UNIT_BLOCK]] = _best_classes(near[seen[at:at + UNIT_BLOCK]], own[at:at + UNIT_BLOCK], pairs)
+        first = np.r_[True, word[1:] != word[:-1]][:len(word)] & (counts[word] > 0)
+        return pa.RecordBatch.from_pydict({"block": block, "number": number, "n": counts[word], "class": best[word], "first": first})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = [], np.zeros((0, 2 * CLASSES), np.int64)  # the last word may go on in the next batch
+        # the last word may go on in the next batch, so its counts and rows wait
+        last, held, blocks, numbers = [], np.zeros((0, 2 * CLASSES), np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
         for batch in batches:
             if len(batch):
                 rows = batch.column(0).dictionary_encode()
-                words, beside = rows.dictionary.to_pylist(), batch.column(1).to_pylist()
-                cells = np.repeat(rows.indices.to_numpy().astype(np.int64), [len(b) for b in beside]) * 2 * CLASSES
-                cells += np.frombuffer(b"".join(beside), np.uint8)
+                words, beside, word = rows.dictionary.to_pylist(), batch.column(1).to_pylist(), rows.indices.to_numpy().astype(np.int64)
+                cells = np.repeat(word, [len(b) for b in beside]) * 2 * CLASSES + np.frombuffer(b"".join(beside), np.uint8)
                 near = np.bincount(cells, minlength=len(words) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
                 if last == words[:1]:
                     near[0] += held[0]
                 else:
-                    words, near = last + words, np.concatenate([held, near])
-                for at in range(0, len(words) - 1, UNIT_BLOCK):
-                    yield placed(words[at:at + UNIT_BLOCK][:len(words) - 1 - at], near[at:at + UNIT_BLOCK][:len(words) - 1 - at])
-                last, held = words[-1:], near[-1:]
-        yield placed(last, held)
+                    words, near, word = last + words, np.concatenate([held, near]), word + len(last)
+                word = np.r_[np.zeros(len(blocks), np.int64), word]
+                blocks, numbers = np.r_[blocks, batch.column(2).to_numpy()], np.r_[numbers, batch.column(3).to_numpy()]
+                done = np.searchsorted(word, len(words) - 1)
+                yield placed(words[:-1], near[:-1], word[:done], blocks[:done], numbers[:done])
+                last, held, blocks, numbers = words[-1:], near[-1:], blocks[done:], numbers[done:]
+        yield placed(last, held, np.zeros(len(blocks), np.int64), blocks, numbers)
 
     return place
 
@@ -317,6 +322,7 @@ def class_model_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", t
     frequent = {bytes(r["word"]): r["n"] for r in vocabulary.where(is_frequent).orderBy("word").collect()} or {END: 0}
     endings = (vocabulary.where(~is_frequent).groupBy(F.expr("substring(word, -2)").alias("ending"))
                .agg(F.sum("n").alias("n"), F.count("*").alias("types")).orderBy("ending").collect())
+    release(vocabulary)
     units = Units(list(frequent), [bytes(r["ending"]) for r in endings])
     counts = np.array([*frequent.values(), *(r["n"] for r in endings), 0])
     kinds = np.array([1] * len(frequent) + [r["types"] for r in endings] + [0])
@@ -330,20 +336,19 @@ def class_model_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", t
 
     pairs = np.zeros((CLASSES, CLASSES))
     np.add.at(pairs.T, classes, _class_neighbours(chains, classes)[:, 0])
+    release(chains)
     log_counts = np.where(np.arange(units.size) < units.frequent, np.log10(counts + 0.5), 0.0)
     kind = (StructType().add("block", LongType()).add("key", docs.schema[key].dataType).add("held_out", BooleanType())
             .add("log_count", DoubleType()).add("classes", BinaryType()).add("rare", BinaryType())
             .add("number", IntegerType()).add("word", BinaryType()).add("near", BinaryType()))
     blocks = materialize(rows.mapInArrow(_blocks(units, classes, log_counts), kind), "text-blocks")
-    words = blocks.where("word is not null")
-    placed = materialize(words.where(F.octet_length("near") > 0).select("word", "near").repartition("word").sortWithinPartitions("word")
-                         .mapInArrow(_place(units, classes, pairs), "word binary, n long, class int"), "word-classes")
-    own = words.select("block", "number", "word").join(placed, "word", "left").select(
-        F.col("block").alias("word_block"), "number", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(0)).alias("class"))
+    own = materialize(blocks.where("word is not null").select("word", "near", "block", "number").repartition("word").sortWithinPartitions("word")
+                      .mapInArrow(_place(units, classes, pairs), "block long, number int, n long, class int, first boolean"), "word-classes")
     kind = (StructType().add("key", docs.schema[key].dataType).add("held_out", BooleanType()).add("n_known", LongType())
             .add("log_count", DoubleType()).add("classes", BinaryType()))
     texts = materialize(blocks.where("word is null").select("block", "key", "held_out", "log_count", "classes", "rare")
-                        .groupBy("block").cogroup(own.groupBy("word_block")).applyInArrow(_look_up, kind), "text-classes")
+                        .groupBy("block").cogroup(own.select("block", "number", "n", "class").groupBy("block")).applyInArrow(_look_up, kind), "text-classes")
+    release(blocks)
 
     end = int(classes[units[END]])
     pairs = np.zeros(CLASSES * CLASSES)
@@ -352,7 +357,7 @@ def class_model_scores(docs: DataFrame, held_out: Column, key: str = "doc_id", t
         pairs[r["pair"]] = r["n"]
     pairs = pairs.reshape(CLASSES, CLASSES)
     kinds = np.bincount(classes[:units.frequent], minlength=CLASSES)
-    for r in placed.groupBy("class").count().collect():
+    for r in own.where("first").groupBy("class").count().collect():
         kinds[r["class"]] += r["count"]
     sizes = pairs.sum(axis=0)
     expected = (sizes + 0.5) / (sizes + 0.5).sum()
