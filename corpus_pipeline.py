@@ -16,7 +16,7 @@ from corpuslens.llm.mixing import mix_sources
 from corpuslens.llm.packing import pack_sequences
 from corpuslens.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from corpuslens.llm.simhash import near_duplicates
-from corpuslens.session import materialize
+from corpuslens.session import scratch_path, temporary_tables
 
 
 def row_key() -> Column:
@@ -65,5 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table; returns the packed pieces."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with temporary_tables():  # what a stage wrote on its way goes once its result is stored
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

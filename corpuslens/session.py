@@ -8,9 +8,13 @@ streaming checkpoints all live under the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scopes: list[list[DataFrame]] = []  # intermediate tables of each open ``temporary_tables`` block
+
 
 def build_session(master: str = "local[*]", app_name: str = "corpuslens",
                   shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
@@ -68,4 +72,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table.scratch_folder = path
+    if _scopes:
+        _scopes[-1].append(table)
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files of a ``materialize``d table that no plan reads any more."""
+    spark, path = table.sparkSession, table.scratch_folder
+    if path:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        table.scratch_folder = None
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the intermediate tables that jobs write inside the block when it ends.
+
+    The jobs' results are lazy and read these tables, so write the results inside
+    the block.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for table in _scopes.pop():
+            release(table)
