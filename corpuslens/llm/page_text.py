@@ -254,8 +254,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     subtrees = texts.select("page", F.inline("subtrees"))
     repeated = (subtrees.select("subtree", "page").distinct().groupBy("subtree").count().where(F.col("count") >= least_pages)
                 .select("subtree"))
-    # A page carries only the templates that it contains.
-    templates = (subtrees.join(repeated, "subtree").groupBy("page")
-                 .agg(F.collect_set(F.struct("first", "last", "heading")).alias("templates")))
+    # A page carries only the templates that it contains.  They are stored first, so that Spark knows
+    # how many there are and moves no texts to meet a few.
+    templates = materialize(subtrees.join(repeated, "subtree").groupBy("page")
+                            .agg(F.collect_set(F.struct("first", "last", "heading")).alias("templates")), "page-templates")
     cut = F.pandas_udf(_cut_templates, StringType())("text", "templates")
     return texts.drop("subtrees").join(templates, "page", "left").select(F.col("key").alias(key), F.col("url").alias(url), cut.alias("text"))
