@@ -1,6 +1,7 @@
 """Phrases whose words occur together far more often than by chance.
 
-Phrases are counted in suffix trees cut at a few words of depth.  The suffixes
+Phrases are counted in suffix trees cut at a few words of depth, or before a word
+or a pair of words that is too rare for any phrase.  The suffixes
 are partitioned vertically: word prefixes share a group up to a memory budget,
 and a prefix too frequent for one group is extended by its next word.  Every
 group then builds its subtrees on its own, as sorted runs of suffixes, and reads
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.llm.batches import record_batch
-from corpuslens.session import materialize
+from corpuslens.session import materialize, release
 
 SPLITS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)  # what ends a piece of text, besides the dot
 STOP = b"."                # stands between pieces; no word holds a dot
 WORDS_HELD = 500_000     # distinct words or tokens that a task gathers before it passes them on
-FILTER_BITS = 1 << 26      # size of the filter that frequent words pass
+FILTER_BITS = 1 << 26      # size of the filters that frequent words and pairs pass
+PAIRS_HELD = 2_000_000     # pairs of words that a task adds up, on average
 GROUP_SUFFIXES = 500_000  # distinct suffixes of a group, on average
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,14 +86,91 @@ def _totals(columns: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray,
     return columns[:, order[starts]], np.add.reduceat(n[order], starts) if len(n) else n
 
 
-def _leaves(numbers: np.ndarray, size: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct suffixes of a chain of numbers below ``size``, cut at ``depth`` words or a 0, and their counts."""
-    chain = np.r_[numbers, np.zeros(depth, np.int32)]
-    starts = np.flatnonzero((chain[:-1] > 0) & (chain[1:] > 0))  # single words are counted already
-    columns = np.stack([chain[starts + k] for k in range(depth)])
-    for k in range(2, depth):
-        columns[k][columns[k - 1] == 0] = 0
-    return _totals(columns, np.ones(len(starts), np.int64), size)
+def _chains(seed: int, frequent: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of texts as chains of word numbers, 0 for rare words and ends of pieces, and the hash of each number."""
+    hashes, numbers, held, size = [0], {}, [], 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if lang not in numbers:
+                numbers[lang] = _Numbers(lang, seed, frequent, hashes)
+            words = _words(text.as_py())
+            held.append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
+            size += len(words)
+            if size > WORDS_HELD:
+                yield np.array(hashes, np.uint64), np.concatenate(held)
+                held, size = [], 0
+                if sum(map(len, numbers.values())) > WORDS_HELD:
+                    hashes, numbers = [0], {}
+    if held:
+        yield np.array(hashes, np.uint64), np.concatenate(held)
+
+
+def _pairs(hashes: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a chain has two words in a row, and a 32-bit key of each such pair."""
+    starts = np.flatnonzero((chain[:-1] > 0) & (chain[1:] > 0))
+    first = hashes[chain[starts]] * MIX
+    return starts, ((first ^ first >> np.uint64(32) ^ hashes[chain[starts + 1]]) * MIX >> np.uint64(32)).astype(np.uint32)
+
+
+def _count_pairs(seed: int, frequent: bytes, bits: int):
+    """Pairs of words by their keys, dealt to groups by the first ``bits`` of these."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        pack, schema = zstandard.ZstdCompressor(level=1).compress, pa.schema([("group", pa.int64()), ("data", pa.binary())])
+        for hashes, chain in _chains(seed, frequent, batches):
+            keys, n = np.unique(_pairs(hashes, chain)[1], return_counts=True)
+            ends = np.searchsorted(keys, np.arange(1, (1 << bits) + 1, dtype=np.uint64) << np.uint64(32 - bits))
+            yield record_batch([(group, pack(np.stack([keys[a:b], n[a:b].astype(np.uint32)]).tobytes()))
+                                for group, (a, b) in enumerate(zip([0, *ends], ends)) if a < b], schema)
+
+    return count
+
+
+def _pair_filter(bits: int, least: int):
+    """The part of the filter that belongs to one group of pairs, and how often its frequent pairs occur."""
+
+    def build(parts: pa.Table) -> pa.Table:
+        import zstandard
+
+        unpack = zstandard.ZstdDecompressor().decompress
+        keys, n = np.concatenate([np.frombuffer(unpack(d.as_buffer()), np.uint32).reshape(2, -1) for d in parts["data"]], axis=1)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        total = np.add.reduceat(n[order].astype(np.int64), starts)
+        size, kept = FILTER_BITS >> bits, np.zeros(FILTER_BITS >> bits, bool)
+        kept[keys[starts[total >= least]] // (2**32 // FILTER_BITS) % size] = True
+        return pa.table({"group": parts["group"][:1], "filter": [np.packbits(kept, bitorder="little").tobytes()],
+                         "n": [int(total[total >= least].sum())]})
+
+    return build
+
+
+def _frequent_pairs(docs: DataFrame, frequent: bytes, seed: int, tokens: int, least: int) -> tuple[bytes, int]:
+    """A filter that every pair of words with ``least`` occurrences passes, and how often such pairs occur."""
+    bits = min((tokens // PAIRS_HELD).bit_length(), 20)
+    found, total, part = bytearray(FILTER_BITS // 8), 0, FILTER_BITS // 8 >> bits
+    parts = docs.mapInArrow(_count_pairs(seed, frequent, bits), "group long, data binary")
+    for r in parts.groupBy("group").applyInArrow(_pair_filter(bits, least), "group long, filter binary, n long").toLocalIterator():
+        found[part * r["group"]:part * (r["group"] + 1)] = r["filter"]
+        total += r["n"]
+    return bytes(found), total
+
+
+def _leaves(hashes: np.ndarray, chain: np.ndarray, pairs: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct suffixes of a chain, cut at ``depth`` words or before a rare pair, and their counts."""
+    starts, keys = _pairs(hashes, chain)
+    at = keys // (2**32 // FILTER_BITS)
+    starts = starts[pairs[at >> 3] >> (at & 7) & 1 > 0]  # single words are counted already
+    linked = np.zeros(len(chain) + depth, bool)
+    linked[starts] = True
+    columns, reached = [chain[starts]], np.ones(len(starts), bool)
+    for k in range(1, depth):
+        reached = reached & linked[starts + k - 1]
+        columns.append(np.where(reached, chain[np.minimum(starts + k, len(chain) - 1)], 0))
+    return _totals(np.stack(columns), np.ones(len(starts), np.int64), len(hashes))
 
 
 PART = pa.schema([("group", pa.int64()), ("suffixes", pa.int64()), ("words", pa.binary()), ("data", pa.binary())])
@@ -132,27 +211,13 @@ def _open(parts: pa.Table | pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.
     return hashes, np.concatenate(columns, axis=1), np.concatenate(counts)
 
 
-def _suffixes(seed: int, frequent: bytes, depth: int, groups: int):
+def _suffixes(seed: int, frequent: bytes, pairs: bytes, depth: int, groups: int):
     """Suffixes of texts, counted over blocks of texts and dealt to groups by their first two words."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, numbers, held, size = [0], {}, [], 0
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang not in numbers:
-                    numbers[lang] = _Numbers(lang, seed, frequent, hashes)
-                words = _words(text.as_py())
-                held.append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
-                size += len(words)
-                if size > WORDS_HELD:
-                    suffixes, n = _leaves(np.concatenate(held), len(hashes), depth)
-                    yield _parts(np.array(hashes, np.uint64), suffixes, n, 2, groups)
-                    held, size = [], 0
-                    if sum(map(len, numbers.values())) > WORDS_HELD:
-                        hashes, numbers = [0], {}
-        if held:
-            suffixes, n = _leaves(np.concatenate(held), len(hashes), depth)
-            yield _parts(np.array(hashes, np.uint64), suffixes, n, 2, groups)
+        known = np.frombuffer(pairs, np.uint8)
+        for hashes, chain in _chains(seed, frequent, batches):
+            yield _parts(hashes, *_leaves(hashes, chain, known, depth), 2, groups)
 
     return deal
 
@@ -212,9 +277,10 @@ def _subtrees(depth: int, prefix: int, least: int):
 
 def _frequent_phrases(docs: DataFrame, frequent: bytes, seed: int, tokens: int, longest: int, least: int) -> DataFrame:
     """``words`` (hashes) and ``n`` of all phrases of 2 to ``longest`` words that occur at least ``least`` times."""
-    groups = tokens // GROUP_SUFFIXES + 1
-    parts = materialize(docs.mapInArrow(_suffixes(seed, frequent, longest, groups), PART_KIND), "suffixes")
-    kind, found = "words array<long>, n long", []
+    pairs, occurrences = _frequent_pairs(docs, frequent, seed, tokens, least)
+    groups = occurrences // GROUP_SUFFIXES + 1
+    parts = materialize(docs.mapInArrow(_suffixes(seed, frequent, pairs, longest, groups), PART_KIND), "suffixes")
+    kind, found, tables = "words array<long>, n long", [], [parts]
     for prefix in range(2, longest + 1):
         # At most one group in so many suffixes is too large, so the list stays as short as that of the tasks.
         large = [] if prefix == longest else [
@@ -226,10 +292,14 @@ def _frequent_phrases(docs: DataFrame, frequent: bytes, seed: int, tokens: int,
         found.append(parts.mapInArrow(_prefixes(longest, prefix), kind).groupBy("words").agg(F.sum("n").alias("n"))
                      .where(F.col("n") >= least))
         parts = materialize(parts.mapInArrow(_extend(longest, prefix, groups), PART_KIND), "suffixes")
+        tables.append(parts)
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.union(more)
-    return materialize(phrases, "frequent-phrases")
+    phrases = materialize(phrases, "frequent-phrases")
+    for table in tables:
+        release(table)
+    return phrases
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 5, least: int = 100,
