@@ -9,6 +9,7 @@ emits a link, which is also a cut between two groups of tokens.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -25,7 +26,8 @@ from corpuslens.session import materialize
 
 BATCH_BYTES = 1 << 20   # text that is merged together
 STRETCH = 256           # tokens of the first tokenizer after which a long text goes on as another entry
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 250_000  # of either half of a cache
+LINKS_HELD = 1_000_000  # links that are counted together
 BLANK = "▁"
 
 
@@ -63,17 +65,37 @@ class PieceTokens(dict):
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
             raise ValueError("the vocabulary has pieces that cross from a word to the next")
+        # A mark after a letter begins a token if no piece joins the two.
+        joined = {b for i, piece in enumerate(pieces) if not (self.model.is_control(i) or self.model.is_unknown(i))
+                  for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        self.marks = "".join(set(string.punctuation) - joined)
+        self.tails: dict[str, bytes] = {}  # marks after a letter
+        self.older: dict[str, bytes] = {}  # what was known before this half of the cache began
         self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(BLANK, " ").encode()
                       for i, piece in enumerate(pieces)]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
+            self.older = dict(self)
             self.clear()
-        ids = self._whole(word)
+        if word in self.older:
+            ids = self.older.pop(word)
+        else:
+            letters = word.rstrip(self.marks)
+            if len(letters) < len(word) and letters[-1:].isalpha():
+                return self[letters] + self._tail(word[len(letters):])
+            ids = self._whole(word)
         if len(word) < 64:
             self[word] = ids
         return ids
 
+    def _tail(self, marks: str) -> bytes:
+        if marks not in self.tails:
+            if len(self.tails) >= CACHE_ENTRIES:
+                self.tails.clear()
+            self.tails[marks] = self._whole("a" + marks)[len(self._whole("a")):]
+        return self.tails[marks]
+
     def _whole(self, text: str) -> bytes:
         ids = self.model.encode(text, num_threads=1)
         return pack(ids) if b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode() else b""
@@ -158,7 +180,7 @@ def _align(first: str, second: str):
             a, b = np.concatenate(a), np.concatenate(b)
             cuts_a, cuts_b = merge_in_lockstep(np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b]), a_starts, b_starts)
             codes = _by_group(a, b, cuts_a, cuts_b, 2 * len(one.bytes)).tolist()
-            links = np.stack([a[cuts_a], b[cuts_b]], axis=1).astype("<u4")
+            links = np.stack([a[cuts_a], b[cuts_b]], axis=1).astype("<u2" if max(len(t.bytes) for t in (one, two)) <= 1 << 16 else "<u4")
             at = np.searchsorted(cuts_a, a_starts)
             rows = []
             for i, key in enumerate(keys):
@@ -183,17 +205,29 @@ def _align(first: str, second: str):
     return align
 
 
-def _pair_numbers(links: bytes) -> np.ndarray:
-    pairs = np.frombuffer(links, "<u4").astype(np.int64).reshape(-1, 2)
+def _pair_numbers(links: bytes, n: int) -> np.ndarray:
+    """``n`` links, each one number."""
+    pairs = np.frombuffer(links, f"<u{len(links) // (2 * n)}" if n else "<u2").astype(np.int64).reshape(-1, 2)
     return pairs[:, 0] << 32 | pairs[:, 1]
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        found, n = np.unique(_pair_numbers(b"".join(batch.column(0).to_pylist())), return_counts=True)
+    pairs, counts, held, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
+
+    def add() -> tuple[np.ndarray, np.ndarray]:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
         every, at = np.unique(np.r_[pairs, found], return_inverse=True)
-        pairs, counts = every, np.bincount(at, np.r_[counts, n], len(every)).astype(np.int64)
+        return every, np.bincount(at, np.r_[counts, n], len(every)).astype(np.int64)
+
+    for batch in batches:
+        for links, n in zip(batch.column(0), batch.column(1).to_pylist()):
+            held.append(_pair_numbers(links.as_buffer(), n))
+            size += n
+            if size > LINKS_HELD:
+                pairs, counts = add()
+                held, size = [], 0
+    if held:
+        pairs, counts = add()
     yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "n": pa.array(counts)})
 
 
@@ -203,8 +237,8 @@ def align_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id",
     Byte offsets where tokens of both end cut a text into groups; the two tokens
     that end there are linked.  Returns one row per input row: ``key``, ``n_a``
     and ``n_b`` (tokens), ``n_groups``, ``groups_sha256`` (of the groups as text,
-    ``a1,a2|b1;a3|b2``), ``links`` (pairs of ids, little-endian unsigned 32-bit
-    integers), ``n_links``, ``n_best`` (links to the token that the whole corpus
+    ``a1,a2|b1;a3|b2``), ``links`` (pairs of ids, little-endian unsigned integers
+    of 16 bits or, for larger vocabularies, 32), ``n_links``, ``n_best`` (links to the token that the whole corpus
     links most often with the second one) and ``count_sum`` (over the links, how
     often the corpus has them).  A null or empty text, or one that a tokenizer
     alters, has no tokens.  Repeated rows count again, null keys are kept, other
@@ -215,7 +249,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id",
     aligned = materialize(docs.select(key, text).mapInArrow(_align(first, second), kind), "aligned-tokens")
 
     # One of two linked tokens always ends the other, so there are at most as many pairs as the vocabularies have bytes.
-    counts = (aligned.select("links").mapInArrow(_count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = (aligned.select("links", "n_groups").mapInArrow(_count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
               .orderBy("pair").toPandas())
     pairs, n = counts["pair"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     second_id = pairs & 0xFFFFFFFF
@@ -224,12 +258,12 @@ def align_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id",
     best = n == most[second_id]
 
     @F.pandas_udf("n_links long, n_best long, count_sum long")
-    def weigh(links: pd.Series) -> pd.DataFrame:
+    def weigh(links: pd.Series, n_groups: pd.Series) -> pd.DataFrame:
         rows = []
-        for document in links:
-            at = np.searchsorted(pairs, _pair_numbers(document))
+        for document, size in zip(links, n_groups):
+            at = np.searchsorted(pairs, _pair_numbers(document, size))
             rows.append((len(at), np.count_nonzero(best[at]), int(n[at].sum())))
         return pd.DataFrame(rows, columns=["n_links", "n_best", "count_sum"], dtype="int64")
 
-    return aligned.withColumn("weighed", weigh("links")).select(
+    return aligned.withColumn("weighed", weigh("links", "n_groups")).select(
         F.col("key").alias(key), "n_a", "n_b", "n_groups", "groups_sha256", "links", "weighed.*")
