@@ -35,6 +35,22 @@ def top_k_with_ties(df: DataFrame, k: int, by: str, partition_by: list[str] | No
               .where(F.col(rank_col) <= k))
 
 
+def top_k_with_close_ties(df: DataFrame, k: int, by: str, partition_by: list[str], tolerance: float = 1e-9) -> DataFrame:
+    """``top_k_with_ties`` for computed values: those that differ by rounding only share a rank.
+
+    Rows below the k-th value of their group are dropped first, so the rank is
+    taken over a short list.
+    """
+    least = top_k_with_ties(df.select(*partition_by, by), k, by, partition_by).groupBy(*partition_by).agg(F.min(by).alias("_least"))
+    near = df.join(least, partition_by).where(F.col(by) >= F.col("_least") - 10 * tolerance * F.abs("_least")).drop("_least")
+    order = Window.partitionBy(*partition_by).orderBy(F.col(by).desc())
+    above = F.lag(by).over(order)
+    new = above.isNull() | (F.col(by) < above - tolerance * F.abs(above))
+    ranked = near.withColumn("_place", F.when(new, F.row_number().over(order)))
+    return ranked.withColumn("rank", F.max("_place").over(order.rowsBetween(Window.unboundedPreceding, 0))).where(
+        F.col("rank") <= k).drop("_place")
+
+
 def position_in_group(df: DataFrame, partition_by: list[str], order: list[Column],
                       out: str) -> DataFrame:
     """1-based position by ``order`` inside each group of an already small table.

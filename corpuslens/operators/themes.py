@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from corpuslens.functions.text import is_danish_word, words
 from corpuslens.operators.frequency import count_by
 from corpuslens.operators.joins import lookup_join
-from corpuslens.operators.ordering import running_total, top_k_with_ties
+from corpuslens.operators.ordering import running_total, top_k_with_close_ties, top_k_with_ties
+from corpuslens.session import materialize
 from corpuslens.sources.word_lists import OTHER_CATEGORY
 
 
@@ -117,3 +118,33 @@ def theme_trend(per_page: DataFrame, doc: str = "doc", page: str = "page") -> Da
         F.col("running_words").cast("long").alias("running_words"),
         F.when(F.col("running_words") > 0,
                F.col("running_n") / F.col("running_words")).alias("running_share"))
+
+
+def leading_theme_words(counts: DataFrame, dictionary: DataFrame, page: list[str], k: int = 20) -> DataFrame:
+    """Per theme, the ``k`` words it lacks that are most typical of the pages where it leads.
+
+    ``counts`` has ``page, word, n``.  A page belongs to the theme with most word
+    occurrences on it, the first by name of equals; pages without theme words
+    belong to none.  A word in no theme scores by the log-likelihood ratio of its
+    use on a theme's pages against all others, if it is used more there.
+    Columns: ``category, word, n`` (on the theme's pages), ``score, rank``; ties
+    are kept.
+    """
+    tagged = categorize(counts, dictionary, other="").withColumn("_theme", F.nullif("category", F.lit("")))
+    totals = tagged.where(F.col("_theme").isNotNull()).groupBy(*page, "_theme").agg(F.sum("n").alias("_n"))
+    # the smallest of (-n, name) is the leading theme
+    leading = totals.groupBy(*page).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("_theme").alias("name")))["name"].alias("_leading"))
+    used = materialize(tagged.join(leading, page, "left").groupBy("_leading", "word", "_theme").agg(F.sum("n").alias("n")), "theme-page-words")
+
+    whole = used.agg(F.sum("n").alias("_all"))
+    theirs = used.where(F.col("_leading").isNotNull()).groupBy("_leading").agg(F.sum("n").alias("_c"))
+    candidates = used.where(F.col("_theme").isNull())
+    everywhere = candidates.groupBy("word").agg(F.sum("n").alias("_word"))
+    a, c, word, all_words = (F.col(name).cast("double") for name in ("n", "_c", "_word", "_all"))
+    b, e = word - a, c * word / all_words
+    f = word - e
+    rest = F.when(b > 0, b * F.log(b / f)).otherwise(0.0)
+    scored = (candidates.where(F.col("_leading").isNotNull()).join(everywhere, "word").join(F.broadcast(theirs), "_leading")
+              .crossJoin(F.broadcast(whole)).where(a > e)
+              .select(F.col("_leading").alias("category"), "word", "n", (2 * (a * F.log(a / e) + rest)).alias("score")))
+    return top_k_with_close_ties(scored, k, "score", ["category"]).select("category", "word", "n", "score", "rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import collocations, frequency, graph, sections, sentiment, tokens
+from corpuslens.operators import collocations, frequency, graph, sections, sentiment, tokens, word_rank
 from corpuslens.operators.frequency import count_by
 from corpuslens.operators.ordering import top_k_with_ties
 from corpuslens.session import materialize
@@ -117,6 +117,11 @@ def word_graph_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.word_graph_vertices(word_graph_edges(spark, base_dir))
 
 
+def word_graph_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The central words of the frequent-pair graph: where a walk along its edges most often comes by."""
+    return word_rank.word_rank(word_graph_edges(spark, base_dir))
+
+
 def novel_sentiment_by_chapter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per novel and chapter: positive, negative and net lexicon occurrences
     over the chapter's lines (chapters start at ``CHAPTER n`` heading lines)."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import is_danish_word
-from corpuslens.operators import collocations, frequency, sentiment, themes, tokens
+from corpuslens.operators import collocations, frequency, sentiment, similarity, themes, tokens
 from corpuslens.operators.ordering import position_in_group, top_k_with_ties
 from corpuslens.session import materialize
 from corpuslens.sources.pages import current_pages
@@ -242,3 +242,16 @@ def report_bigram_tf_idf(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
     scored = frequency.tf_idf(counts, n_docs)
     return top_k_with_ties(scored, k, "tf_idf", ["doc"]).select(
         "doc", F.col("word").alias("bigram"), "n", "tf", "idf", "tf_idf", "rank")
+
+
+def similar_reports(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """For every report, the ``k`` other reports most alike in wording, by the cosine of their tf-idf weights."""
+    counts = materialize(frequency.word_counts(cleaned_tokens(spark, base_dir), ["doc"]), "report_word_counts")
+    return similarity.most_similar(similarity.tf_idf_vectors(counts), k)
+
+
+def theme_word_candidates(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """Words that a theme dictionary lacks: per theme, those most typical of the pages where that theme leads."""
+    counts = frequency.word_counts(cleaned_tokens(spark, base_dir), ["doc", "page"])
+    dictionary = theme_dictionary(read_table(spark, base_dir, "theme_words"), THEME_DICTIONARY)
+    return themes.leading_theme_words(counts, dictionary, ["doc", "page"], k)

@@ -246,3 +246,54 @@ SELECT doc, word AS bigram, n, tf, idf, tf_idf, CAST(rnk AS INTEGER) AS rank FRO
   SELECT *, tf * idf AS tf_idf, rank() OVER (PARTITION BY doc ORDER BY tf * idf DESC) AS rnk
   FROM scored) WHERE rnk <= 10
 """
+
+# All pairs of reports; ties are told apart at 1e-9 of the value.
+SIMILAR_REPORTS_SQL = _BASE + """
+, counts AS (SELECT doc, word, count(*) AS n FROM clean GROUP BY doc, word),
+spread AS (SELECT word, count(*) AS docs FROM counts GROUP BY word),
+weights AS (
+  SELECT doc, word, n * ln(CAST((SELECT count(DISTINCT doc) FROM counts) AS DOUBLE) / docs) AS w
+  FROM counts JOIN spread USING (word)
+),
+lengths AS (SELECT doc, sqrt(sum(w * w)) AS len FROM weights GROUP BY doc),
+pairs AS (
+  SELECT a.doc, b.doc AS other, sum(a.w * b.w) / any_value(x.len * y.len) AS similarity
+  FROM weights a JOIN weights b ON a.word = b.word AND a.doc <> b.doc
+  JOIN lengths x ON x.doc = a.doc JOIN lengths y ON y.doc = b.doc
+  WHERE a.w > 0 GROUP BY a.doc, b.doc
+),
+ranked AS (
+  SELECT a.doc, a.other, a.similarity, CAST(1 + count(b.other) AS INTEGER) AS rank
+  FROM pairs a LEFT JOIN pairs b ON a.doc = b.doc AND b.similarity * (1 - 1e-9) > a.similarity
+  GROUP BY ALL
+)
+SELECT doc, other, similarity, rank FROM ranked WHERE rank <= 5
+"""
+
+THEME_WORD_CANDIDATES_SQL = _BASE + """
+, on_page AS (
+  SELECT doc, page, category, count(*) AS n FROM tagged WHERE category <> 'Andet' GROUP BY ALL
+),
+leaders AS (
+  SELECT doc, page, category AS leader FROM on_page
+  QUALIFY row_number() OVER (PARTITION BY doc, page ORDER BY n DESC, category) = 1
+),
+used AS (SELECT * FROM tagged LEFT JOIN leaders USING (doc, page)),
+themes AS (SELECT leader, count(*) AS c FROM used WHERE leader IS NOT NULL GROUP BY leader),
+counts AS (
+  SELECT t.leader, u.word, count(*) FILTER (WHERE u.leader = t.leader) AS a,
+         count(*) FILTER (WHERE u.leader IS DISTINCT FROM t.leader) AS b,
+         t.c, (SELECT count(*) FROM used) - t.c AS d
+  FROM used u CROSS JOIN themes t WHERE u.category = 'Andet' GROUP BY t.leader, u.word, t.c
+),
+expected AS (SELECT *, c * (a + b) / (c + d) AS e, d * (a + b) / (c + d) AS f FROM counts),
+scored AS (
+  SELECT leader AS category, word, a AS n, 2 * (a * ln(a / e) + CASE WHEN b > 0 THEN b * ln(b / f) ELSE 0 END) AS score
+  FROM expected WHERE a > e
+),
+ranked AS (
+  SELECT s.category, s.word, s.n, s.score, CAST(1 + count(t.word) AS INTEGER) AS rank
+  FROM scored s LEFT JOIN scored t ON s.category = t.category AND t.score * (1 - 1e-9) > s.score GROUP BY ALL
+)
+SELECT category, word, n, score, rank FROM ranked WHERE rank <= 20
+"""

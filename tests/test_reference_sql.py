@@ -32,6 +32,8 @@ CASES = [
     (report_words.keyword_counts, report_words_sql.KEYWORD_COUNTS_SQL),
     (report_words.keyword_counts_by_document, report_words_sql.KEYWORD_COUNTS_BY_DOCUMENT_SQL),
     (report_words.document_sentiment, report_words_sql.DOCUMENT_SENTIMENT_SQL),
+    (report_words.similar_reports, report_words_sql.SIMILAR_REPORTS_SQL),
+    (report_words.theme_word_candidates, report_words_sql.THEME_WORD_CANDIDATES_SQL),
     (reports.theme_report, reports_sql.THEME_REPORT_SQL),
     (reports.strategy_theme_report, reports_sql.STRATEGY_THEME_REPORT_SQL),
     (lexicons.read_word_list, lexicons_sql.READ_WORD_LIST_SQL),
