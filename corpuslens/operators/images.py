@@ -53,6 +53,18 @@ def valid_images(tensors: DataFrame, class_names: DataFrame) -> DataFrame:
     return lookup_join(well_formed(tensors), known, "label", "left_semi")
 
 
+def to_rgb(images: DataFrame) -> DataFrame:
+    """Images of any number of channels with three: grey is copied to all of them, alpha is dropped."""
+    colours, count = F.col("channels") >= 3, F.col("height") * F.col("width") * 3
+
+    def pick(k):
+        return F.get("pixels", F.floor(k / 3).cast("int") * F.col("channels") + F.when(colours, k % 3).otherwise(0))
+
+    pixels = F.when((F.col("channels") == 3) | (F.size("pixels") == 0), F.col("pixels")).otherwise(
+        F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), pick))
+    return images.withColumn("pixels", pixels).withColumn("channels", F.lit(3))  # in this order, as pixels need the old number
+
+
 def _src_index(i: Column, n_in: Column, n_out: int) -> Column:
     # floor((i + 0.5) * n_in / n_out) in exact integer arithmetic.
     return F.floor(((i * 2 + 1) * n_in) / F.lit(2 * n_out)).cast("int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def score_image_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_photos(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Read a folder of photos, one ``path=<name>`` folder each, into a 75 x 100 RGB tensor table.
+    """Read the photos in a folder and the folders below it into a 75 x 100 RGB tensor table.
 
     Writes the tensors to ``photos/decoded=true`` and the names of undecodable
     files to ``quarantine`` under ``out_dir``; returns the tensors.
@@ -122,3 +123,24 @@ def ingest_photos(spark: SparkSession, folder: str, out_dir: str | None = None)
     (photos.where("not decoded").select("path", F.lit("undecodable").alias("problem"))
      .write.mode("errorifexists").parquet(f"{out}/quarantine"))
     return photos.where("decoded").drop("decoded")
+
+
+def score_with_saved_model(tensors: DataFrame, model_dir: str, keep: list[str]) -> DataFrame:
+    """``keep, probability, prediction`` of 75 x 100 RGB tensors by a classifier saved earlier; nothing is trained."""
+    return classify.predict(PipelineModel.load(model_dir), classify.image_features(tensors, keep), keep)
+
+
+def score_new_photos(spark: SparkSession, base_dir: str, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Train the watch classifier on the labelled image files, save it, and score a folder of photos with the saved one.
+
+    Returns ``role, path, probability, prediction``: a row per decodable photo
+    (``photo``) and, to check the model, per training image (``check``).  Writes
+    ``model``, ``image_tensors``, ``quarantine`` and the photos' own tables, with
+    their quarantine, in ``new_photos`` under ``out_dir``.
+    """
+    out = out_dir or scratch_path(spark, "score_new_photos")
+    _watch_model(spark, base_dir, out)
+    columns = ["role", "path", "height", "width", "channels", "pixels"]
+    photos = ingest_photos(spark, folder, f"{out}/new_photos").withColumn("role", F.lit("photo"))
+    trained = spark.read.parquet(f"{out}/image_tensors").where("label is not null").withColumn("role", F.lit("check"))
+    return score_with_saved_model(photos.select(columns).union(trained.select(columns)), f"{out}/model", ["role", "path"])

@@ -26,7 +26,7 @@ def _n_classes(spark: SparkSession, base_dir: str) -> int:
 def _valid_features(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = images.valid_images(read_table(spark, base_dir, "image_tensors"),
                                 read_table(spark, base_dir, "class_names"))
-    scaled = images.scale_pixels(valid)
+    scaled = images.scale_pixels(images.to_rgb(valid))
     return materialize(classify.image_features(scaled, ["image_id", "split", "label"]),
                        "image_features")
 

@@ -81,8 +81,9 @@ def decode_files(files: DataFrame, height: int, width: int, keep: list[str]) ->
 def read_photos(spark: SparkSession, folder: str, height: int, width: int) -> DataFrame:
     """Photos of any format that Spark's image source reads, JPEG among them, as RGB tensors.
 
-    ``folder`` has one folder ``path=<name>`` per photo.  Columns: ``path, height,
-    width, channels, pixels, decoded``; undecodable files have null pixels.
+    Reads all files of ``folder`` and the folders in it.  Columns: ``path`` (below
+    ``folder``), ``height, width, channels, pixels, decoded``; undecodable files
+    have null pixels.
     """
     @F.pandas_udf("array<float>")
     def shrink(data: pd.Series, rows: pd.Series, columns: pd.Series, channels: pd.Series) -> pd.Series:
@@ -97,8 +98,11 @@ def read_photos(spark: SparkSession, folder: str, height: int, width: int) -> Da
             out.append((rgb / np.float32(255)).astype(np.float32).reshape(-1))
         return pd.Series(out, dtype=object)
 
-    files = spark.read.schema("image struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>, path string")
-    image = files.format("image").load(folder)
+    image = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()
+    # the source gives each file's address, with special characters encoded
+    origin = F.url_decode(F.replace(F.regexp_extract("image.origin", "^[^:/]+:(?://[^/]*)?(/.*)$", 1), F.lit("+"), F.lit("%2B")))
+    path = F.substring_index(origin, f"{root.rstrip('/')}/", -1)
     pixels = shrink("image.data", "image.height", "image.width", "image.nChannels")
-    return image.select("path", F.lit(height).alias("height"), F.lit(width).alias("width"), F.lit(3).alias("channels"),
+    return image.select(path.alias("path"), F.lit(height).alias("height"), F.lit(width).alias("width"), F.lit(3).alias("channels"),
                         pixels.alias("pixels"), (F.col("image.height") > 0).alias("decoded"))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpuslens.functions.network import Layer, class_probabilities
-from corpuslens.operators import audit, images
+from corpuslens.operators import audit, classify, images
 from corpuslens.plans import image_files, pages, tensors
 
 
@@ -30,22 +30,55 @@ def test_network_equals_a_naive_loop():
     assert np.allclose(class_probabilities(image, [conv, dense, last]), np.array(odds) / sum(odds), atol=1e-4)
 
 
-def test_jpeg_folder_becomes_rgb_tensors_and_a_quarantine(spark, tmp_path):
+def write_jpeg(spark, path, kind, colour):
+    """A plain JPEG of 120 x 90 pixels; ``kind`` is one of the JVM's kinds of image, 5 for colour and 10 for grey."""
     jvm = spark.sparkContext._jvm
-    for name, kind, colour in (("red.JPG", 5, 0xC81E14), ("grey.jpg", 10, 0x808080)):  # kinds of BufferedImage
-        (tmp_path / "photos" / f"path={name}").mkdir(parents=True)
-        image = jvm.java.awt.image.BufferedImage(120, 90, kind)
-        for x, y in itertools.product(range(120), range(90)):
-            image.setRGB(x, y, colour)
-        jvm.javax.imageio.ImageIO.write(image, "jpg", jvm.java.io.File(str(tmp_path / "photos" / f"path={name}" / "image")))
-    (tmp_path / "photos" / "path=broken.jpg").mkdir()
-    (tmp_path / "photos" / "path=broken.jpg" / "image").write_bytes(b"no image, made up for the test")
-    rows = {r.path: r for r in image_files.ingest_photos(spark, str(tmp_path / "photos"), str(tmp_path / "out")).collect()}
-    assert set(rows) == {"red.JPG", "grey.jpg"}
-    red, grey = (np.array(rows[name].pixels).reshape(75, 100, 3) for name in ("red.JPG", "grey.jpg"))
+    image = jvm.java.awt.image.BufferedImage(120, 90, kind)
+    for x, y in itertools.product(range(120), range(90)):
+        image.setRGB(x, y, colour)
+    jvm.javax.imageio.ImageIO.write(image, "jpg", jvm.java.io.File(str(path)))
+
+
+def test_jpeg_folder_becomes_rgb_tensors_and_a_quarantine(spark, tmp_path):
+    photos = tmp_path / "photos"
+    (photos / "trip" / "day 1+2").mkdir(parents=True)
+    write_jpeg(spark, photos / "red.JPG", 5, 0xC81E14)
+    write_jpeg(spark, photos / "trip" / "day 1+2" / "grå æble.jpg", 10, 0x808080)
+    (photos / "trip" / "broken.jpg").write_bytes(b"no image, made up for the test")
+    rows = {r.path: r for r in image_files.ingest_photos(spark, str(photos), str(tmp_path / "out")).collect()}
+    assert set(rows) == {"red.JPG", "trip/day 1+2/grå æble.jpg"}
+    red, grey = (np.array(rows[name].pixels).reshape(75, 100, 3) for name in sorted(rows))
     assert np.abs(red - np.array([200, 30, 20]) / 255).max() < 0.012
     assert np.ptp(grey) < 0.012
-    assert spark.read.parquet(str(tmp_path / "out/quarantine")).collect() == [("broken.jpg", "undecodable")]
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).collect() == [("trip/broken.jpg", "undecodable")]
+
+
+def test_a_saved_model_scores_new_photos(spark, sf001, tmp_path):
+    (tmp_path / "photos").mkdir()
+    write_jpeg(spark, tmp_path / "photos" / "red.jpg", 5, 0xC81E14)
+    rows = image_files.score_new_photos(spark, sf001, str(tmp_path / "photos"), str(tmp_path / "out")).collect()
+    photo, checks = [r for r in rows if r.role == "photo"], {r.path: r for r in rows if r.role == "check"}
+    assert [r.path for r in photo] == ["red.jpg"] and all(math.isclose(sum(r.probability), 1, abs_tol=1e-6) for r in rows)
+    labels = {r.path: r.label for r in image_files.attach_labels(spark, sf001).collect()}
+    assert np.mean([r.prediction == labels[path] for path, r in checks.items()]) >= 0.9
+    # the same file scores the same alone
+    tensors = spark.read.parquet(str(tmp_path / "out/new_photos/photos")).drop("decoded")
+    alone = image_files.score_with_saved_model(tensors, str(tmp_path / "out/model"), ["path"]).first()
+    assert alone.probability == photo[0].probability
+
+
+def test_images_of_any_channels_become_rgb_and_train(spark):
+    shapes = [(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, 4), (5, 0, 1)]
+    rows = [(i, h, 2, c, [float(v) for v in range(h * 2 * c)]) for i, h, c in shapes]
+    found = images.to_rgb(spark.createDataFrame(rows, "image_id long, height int, width int, channels int, pixels array<float>"))
+    assert {r.image_id: r.pixels for r in found.collect()} == {
+        1: [0, 0, 0, 1, 1, 1], 2: [0, 0, 0, 2, 2, 2], 3: [0, 1, 2, 3, 4, 5], 4: [0, 1, 2, 4, 5, 6], 5: []}
+    make = np.random.default_rng(1)
+    rows = [(i, i % 2, 8, 8, c := 1 + i % 4, (make.random(64 * c) * 50 + 150 * (i % 2)).tolist()) for i in range(24)]
+    table = spark.createDataFrame(rows, "image_id long, label int, height int, width int, channels int, pixels array<float>")
+    features = classify.image_features(images.scale_pixels(images.to_rgb(table)), ["image_id", "label"])
+    model = classify.train(features, 2, 3)
+    assert classify.predict(model, features, ["label"]).count() == 24
 
 
 def test_unusable_tensors_are_written_to_quarantine(spark, sf001, tmp_path):
