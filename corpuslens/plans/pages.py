@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import audit, collocations, frequency, graph, sections, sentiment, tokens
+from corpuslens.operators import audit, collocations, frequency, graph, history, sections, sentiment, tokens
 from corpuslens.operators.ordering import global_ordinal, top_k_with_ties
 from corpuslens.operators.upsert import upsert_latest
 from corpuslens.session import materialize, scratch_path
@@ -203,3 +203,14 @@ def merge_page_updates(spark: SparkSession, base_dir: str, out_dir: str | None =
     base = spark.read.parquet(f"{out}/base")
     _write_current(upsert_latest(base, updates), f"{out}/merged")
     return spark.read.parquet(f"{out}/merged").select(*PAGE_COLUMNS)
+
+
+def pages_as_of(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every report page with its period of validity.
+
+    Writes the history to ``out_dir/page_history`` and returns it; ``history.as_of``
+    gives the reports as they stood at any time.
+    """
+    out = out_dir or scratch_path(spark, "pages_as_of")
+    history.page_history(read_table(spark, base_dir, "report_pages")).write.mode("errorifexists").parquet(f"{out}/page_history")
+    return spark.read.parquet(f"{out}/page_history")

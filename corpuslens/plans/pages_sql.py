@@ -195,3 +195,13 @@ SECTION_BIGRAM_GRAPH_SQL = _SECTIONS + f"""
 SELECT doc, section, w[i] AS src, w[i + 1] AS dst, count(*) AS n FROM idx
 GROUP BY doc, section, w[i], w[i + 1] HAVING count(*) > 1
 """
+
+PAGES_AS_OF_SQL = """
+WITH versions AS (
+  SELECT DISTINCT ON (doc, page, extracted_at) * FROM report_pages
+  WHERE page IS NOT NULL ORDER BY doc, page, extracted_at, page_uid DESC
+)
+SELECT doc, page, page_uid, text, lang, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY doc, page ORDER BY extracted_at) AS valid_to
+FROM versions
+"""

@@ -79,6 +79,7 @@ CASES = [
     (novels.chapter_word_contrast, novels_sql.CHAPTER_WORD_CONTRAST_SQL),
     (pages.ingest_pages, pages_sql.INGEST_PAGES_SQL),
     (pages.merge_page_updates, pages_sql.MERGE_PAGE_UPDATES_SQL),
+    (pages.pages_as_of, pages_sql.PAGES_AS_OF_SQL),
     (topics.document_term_counts, topics_sql.DOCUMENT_TERM_COUNTS_SQL),
     (topics.document_term_matrix, topics_sql.DOCUMENT_TERM_MATRIX_SQL),
     (topics.pivot_topics, topics_sql.PIVOT_TOPICS_SQL),
