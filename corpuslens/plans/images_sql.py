@@ -92,3 +92,25 @@ WITH l AS (SELECT DISTINCT path, label FROM image_labels),
 one AS (SELECT path, min(label) AS label FROM l GROUP BY path HAVING count(*) = 1)
 SELECT f.path, one.label FROM image_files f JOIN one USING (path)
 """
+
+SCORE_CURVES_SQL = _USABLE + """
+, each_class AS (
+  SELECT model, label AS truth, unnest(probability) AS threshold,
+         CAST(generate_subscripts(probability, 1) - 1 AS INTEGER) AS label
+  FROM usable WHERE len(list_filter(probability, lambda p: p IS NULL)) = 0
+),
+points AS (
+  SELECT model, label, threshold, count(*) FILTER (truth = label) AS p, count(*) FILTER (truth <> label) AS q
+  FROM each_class GROUP BY model, label, threshold
+),
+curve AS (
+  SELECT *, sum(p) OVER down AS tp, sum(q) OVER down AS fp
+  FROM points WINDOW down AS (PARTITION BY model, label ORDER BY threshold DESC)
+),
+areas AS (
+  SELECT model, label, sum(q * (tp - p / 2)) / nullif(CAST(sum(p) AS DOUBLE) * sum(q), 0) AS area
+  FROM curve GROUP BY model, label
+)
+SELECT model, label, threshold, CAST(tp AS BIGINT) AS true_positives, CAST(fp AS BIGINT) AS false_positives, area
+FROM curve JOIN areas USING (model, label)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import collocations, frequency, graph, sections, sentiment, tokens, word_rank
+from corpuslens.operators import collocations, frequency, graph, phrases, sections, sentiment, tokens, word_rank
 from corpuslens.operators.frequency import count_by
 from corpuslens.operators.ordering import top_k_with_ties
 from corpuslens.session import materialize
@@ -177,3 +177,10 @@ def chapter_word_contrast(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     scored = frequency.group_contrast(counts, ["book"], ["chapter", "heading"])
     return top_k_with_ties(scored, k, "ratio", ["book", "chapter", "heading"]).select(
         "book", "chapter", "heading", "word", "n", "n_rest", "log_ratio", "rank")
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str,
+                     min_count_exclusive: int = MIN_COUNT_EXCLUSIVE) -> DataFrame:
+    """Phrases of any length seen more than the bound, without those that only occur inside one longer phrase."""
+    lines = collocations.distinct_lines(read_table(spark, base_dir, "book_lines").select("line_uid", "text"))
+    return phrases.frequent_phrases(tokens.tokenize(lines, ["line_uid"]), "line_uid", min_count_exclusive)

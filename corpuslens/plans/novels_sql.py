@@ -189,3 +189,15 @@ FROM (SELECT *, rank() OVER (PARTITION BY book, chapter, heading ORDER BY ratio
       FROM scored)
 WHERE rnk <= 10
 """
+
+FREQUENT_PHRASES_SQL = _BASE + """
+, starts AS (SELECT w, unnest(range(1, len(w))) AS i FROM arr WHERE len(w) >= 2),
+runs AS (SELECT w, i, unnest(range(i + 1, len(w) + 1)) AS j FROM starts),
+f AS (
+  SELECT array_to_string(w[i:j], ' ') AS phrase, CAST(any_value(j - i + 1) AS INTEGER) AS words, count(*) AS n
+  FROM runs GROUP BY 1 HAVING count(*) > 10
+)
+SELECT phrase, words, n FROM f
+WHERE NOT EXISTS (SELECT 1 FROM f AS g WHERE g.n = f.n AND g.words > f.words
+                  AND contains(' ' || g.phrase || ' ', ' ' || f.phrase || ' '))
+"""

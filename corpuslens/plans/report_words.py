@@ -7,13 +7,15 @@ current version of every report page (see ``sources.pages``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import is_danish_word
-from corpuslens.operators import collocations, frequency, sentiment, similarity, themes, tokens
+from corpuslens.operators import collocations, frequency, misread, search, sentiment, similarity, themes, tokens
 from corpuslens.operators.ordering import position_in_group, top_k_with_ties
-from corpuslens.session import materialize
+from corpuslens.session import materialize, scratch_path
 from corpuslens.sources.pages import current_pages
 from corpuslens.sources.tables import read_table
 from corpuslens.sources.word_lists import (keyword_set, polarity_lexicon, stop_word_set,
@@ -21,6 +23,7 @@ from corpuslens.sources.word_lists import (keyword_set, polarity_lexicon, stop_w
 
 THEME_DICTIONARY = "klub"
 KEYWORD_LIST = "handling"
+INDEX_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)  # later extractions update the search index
 WORD_CLOUD_LISTS = ("da", "custom")
 
 
@@ -255,3 +258,27 @@ def theme_word_candidates(spark: SparkSession, base_dir: str, k: int = 20) -> Da
     counts = frequency.word_counts(cleaned_tokens(spark, base_dir), ["doc", "page"])
     dictionary = theme_dictionary(read_table(spark, base_dir, "theme_words"), THEME_DICTIONARY)
     return themes.leading_theme_words(counts, dictionary, ["doc", "page"], k)
+
+
+def match_misread_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that were probably misread when the reports were extracted, with the common word each stands for."""
+    counts = frequency.word_counts(tokens.drop_digit_words(page_tokens(spark, base_dir)))
+    return misread.misread_words(materialize(counts, "report_word_counts"))
+
+
+def search_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 cutoff: dt.datetime = INDEX_CUTOFF) -> DataFrame:
+    """The ten best pages for every theme, found through a search index.
+
+    Writes the index to ``out_dir/page_index`` from the extractions before
+    ``cutoff``, updates it with the later ones and answers the searches from it.
+    """
+    index = f"{out_dir or scratch_path(spark, 'search_pages')}/page_index"
+    extractions = read_table(spark, base_dir, "report_pages")
+    before = F.col("extracted_at") < F.lit(cutoff)
+    search.update_index(extractions.where(before), index)
+    search.update_index(extractions.where(~before), index)
+    themed = (read_table(spark, base_dir, "theme_words").groupBy("dictionary", "word")
+              .agg(F.min(F.struct("priority", "category")).alias("_first"))
+              .select("dictionary", "_first.category", "word"))
+    return search.search(spark, index, themed, ["dictionary", "category"])

@@ -297,3 +297,23 @@ ranked AS (
 )
 SELECT category, word, n, score, rank FROM ranked WHERE rank <= 20
 """
+
+SEARCH_PAGES_SQL = _BASE + """
+, len AS (SELECT doc, page, count(*) AS l FROM tok GROUP BY doc, page),
+total AS (SELECT count(*) AS pages, avg(l) AS mean FROM len),
+q AS (
+  SELECT dictionary, category, word FROM theme_words
+  QUALIFY row_number() OVER (PARTITION BY dictionary, word ORDER BY priority, category) = 1
+),
+tf AS (SELECT doc, page, word, count(*) AS n FROM tok WHERE word IN (SELECT word FROM q) GROUP BY doc, page, word),
+df AS (SELECT word, count(*) AS p FROM tf GROUP BY word),
+scored AS (
+  SELECT dictionary, category, doc, page,
+         sum(ln(1 + (pages - p + 0.5) / (p + 0.5)) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * l / mean))) AS score
+  FROM tf JOIN df USING (word) JOIN q USING (word) JOIN len USING (doc, page) CROSS JOIN total
+  GROUP BY dictionary, category, doc, page
+)
+SELECT dictionary, category, doc, page, score,
+       CAST(rank() OVER (PARTITION BY dictionary, category ORDER BY round(score, 9) DESC) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= 10
+"""

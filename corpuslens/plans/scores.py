@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import metrics
+from corpuslens.operators import curves, metrics
 from corpuslens.operators.images import distinct_images
 from corpuslens.operators.joins import lookup_join
 from corpuslens.sources.tables import read_table
@@ -45,3 +45,14 @@ def label_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
                            .where(F.col("split") == "test")).select("image_id", "label")
     names = read_table(spark, base_dir, "class_names").select("label", "class_name")
     return lookup_join(test, names, "label", "left")
+
+
+def score_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and class, the true and false positives at every score, and the area under their curve.
+
+    Scores with a missing probability are left out.
+    """
+    complete = _usable(spark, base_dir).where(F.forall("probability", lambda p: p.isNotNull()))
+    scores = (complete.select("model", F.col("label").alias("_true"), F.posexplode("probability").alias("label", "score"))
+              .withColumn("inside", F.col("_true") == F.col("label")))
+    return curves.separation_curves(scores, ["model", "label"])

@@ -34,6 +34,7 @@ CASES = [
     (report_words.document_sentiment, report_words_sql.DOCUMENT_SENTIMENT_SQL),
     (report_words.similar_reports, report_words_sql.SIMILAR_REPORTS_SQL),
     (report_words.theme_word_candidates, report_words_sql.THEME_WORD_CANDIDATES_SQL),
+    (report_words.search_pages, report_words_sql.SEARCH_PAGES_SQL),
     (reports.theme_report, reports_sql.THEME_REPORT_SQL),
     (reports.strategy_theme_report, reports_sql.STRATEGY_THEME_REPORT_SQL),
     (lexicons.read_word_list, lexicons_sql.READ_WORD_LIST_SQL),
@@ -52,6 +53,7 @@ CASES = [
     (novels.anchor_followers, novels_sql.ANCHOR_FOLLOWERS_SQL),
     (novels.exclusive_followers, novels_sql.EXCLUSIVE_FOLLOWERS_SQL),
     (novels.remove_stop_followers, novels_sql.REMOVE_STOP_FOLLOWERS_SQL),
+    (novels.frequent_phrases, novels_sql.FREQUENT_PHRASES_SQL),
     (novels.word_graph_edges, novels_sql.WORD_GRAPH_EDGES_SQL),
     (novels.word_graph_vertices, novels_sql.WORD_GRAPH_VERTICES_SQL),
     (pages.find_pages, pages_sql.FIND_PAGES_SQL),
@@ -89,6 +91,7 @@ CASES = [
     (scores.class_probabilities, images_sql.CLASS_PROBABILITIES_SQL),
     (scores.confusion_matrix, images_sql.CONFUSION_MATRIX_SQL),
     (scores.evaluate_classifier, images_sql.EVALUATE_CLASSIFIER_SQL),
+    (scores.score_curves, images_sql.SCORE_CURVES_SQL),
     (scores.label_catalog, images_sql.LABEL_CATALOG_SQL),
     (tensors.validate_image_tensors, images_sql.VALIDATE_IMAGE_TENSORS_SQL),
     (tensors.resize_images, images_sql.RESIZE_IMAGES_SQL),
