@@ -8,7 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import audit, collocations, frequency, graph, history, sections, sentiment, tokens
+from corpuslens.functions.text import words
+from corpuslens.operators import (audit, collocations, frequency, graph, history, sections, segmentation, sentiment,
+                                  tokens)
 from corpuslens.operators.ordering import global_ordinal, top_k_with_ties
 from corpuslens.operators.upsert import upsert_latest
 from corpuslens.session import materialize, scratch_path
@@ -214,3 +216,14 @@ def pages_as_of(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     out = out_dir or scratch_path(spark, "pages_as_of")
     history.page_history(read_table(spark, base_dir, "report_pages")).write.mode("errorifexists").parquet(f"{out}/page_history")
     return spark.read.parquet(f"{out}/page_history")
+
+
+def segment_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sections of the reports without a contents page, with borders where their vocabulary changes."""
+    current = _current(spark, base_dir, ["doc", "page", "text"])
+    read = materialize(current.select("doc", "page", words(F.col("text")).alias("words"),
+                                      F.col("text").contains(sections.CONTENTS_HEADING).alias("contents")), "report-page-words")
+    plain = read.join(read.where("contents").select("doc").distinct(), "doc", "left_anti")
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    found = tokens.clean_words(plain.select("doc", "page", F.explode("words").alias("word")), stop)
+    return segmentation.segment_pages(plain.select("doc", "page"), frequency.count_by(found, ["doc", "page", "word"]))

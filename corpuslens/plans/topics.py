@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import tokens, topics
+from corpuslens.operators import resampling, tokens, topics
 from corpuslens.plans.report_words import page_tokens
 from corpuslens.session import materialize, scratch_path
 from corpuslens.sources.tables import read_table
@@ -63,6 +63,12 @@ def topic_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.topic_contrast(language_beta(spark, base_dir))
 
 
+def topic_contrast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log ratio of every frequent term between English and Danish pages, with a 95% interval over resampled pages."""
+    labelled = topic_tokens(spark, base_dir, ["lang"]).withColumn("topic", _language_topic()).where("topic is not null")
+    return resampling.contrast_intervals(topics.document_term_counts(labelled, ["doc", "page", "topic"]))
+
+
 def _fit(spark: SparkSession, base_dir: str, out: str):
     toks = topic_tokens(spark, base_dir)
     vectors, vocab = topics.page_term_vectors(toks)
