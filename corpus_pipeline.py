@@ -25,14 +25,20 @@ def row_key() -> Column:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base test or a rule learned from the labelled ones."""
+    """Drop documents that fail the base test or a rule learned from the labelled ones.
+
+    Null and empty texts fail the base test.  Repeated rows are judged alike and all stay.
+    """
     rules = fit_quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     rows = apply_quality_rules(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")), rules)
     return rows.where("quality.kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the lowest id."""
+    """Keep one document of each near-duplicate group: the one with the lowest id.
+
+    Of repeated rows one stays.  Texts without words, null ones included, are alike.
+    """
     rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
     groups = near_duplicates(docs.select(row_key().alias("key"), "text"), "key")
     kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
@@ -42,7 +48,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights."""
+    """Repeat or leave out documents so that sources meet their target weights.
+
+    Documents without a source form one of their own; those without words take no part.
+    """
     rows = docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
     drawn = mix_sources(docs.select(row_key().alias("key"), "text", "source"), key="key")
     # copies of one row are drawn one by one but are the same text: their numbers add up
@@ -53,7 +62,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack the mix into sequences of 1024 tokens."""
+    """Tokenize and pack the mix into sequences of 1024 tokens.
+
+    Each repeat of a document is packed; an empty or null text is its end token alone.
+    """
     return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
 
 
@@ -62,7 +74,7 @@ STAGES = [("quality rules", keep_good_documents), ("near-duplicate removal", dro
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table; returns the packed pieces."""
+    """All stages over the documents table; returns the packed pieces (none for an empty table)."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
