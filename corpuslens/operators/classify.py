@@ -8,6 +8,7 @@ continuing from the previous weights, with an evaluation after each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.functions.convolution import conv_pool_features, feature_count
+from corpuslens.functions.slices import slices
 from corpuslens.operators.metrics import argmax_first, cross_entropy
 
 HIDDEN_UNITS = 64
@@ -28,17 +30,16 @@ SEED = 1234
 
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))
-def _features_udf(pixels: pd.Series, height: pd.Series, width: pd.Series,
-                  channels: pd.Series) -> pd.Series:
-    out = [None] * len(pixels)
-    shapes = pd.DataFrame({"h": height, "w": width, "c": channels})
-    for (h, w, c), idx in shapes.groupby(["h", "w", "c"]).groups.items():
-        pos = [shapes.index.get_loc(i) for i in idx]
-        batch = np.stack([np.asarray(pixels.iloc[p], dtype=np.float32) for p in pos])
-        feats = conv_pool_features(batch.reshape(len(pos), int(h), int(w), int(c)))
-        for p, f in zip(pos, feats):
-            out[p] = f
-    return pd.Series(out)
+def _features_udf(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for pixels, height, width, channels in slices(batches):
+        out = [None] * len(pixels)
+        shapes = pd.DataFrame({"h": height, "w": width, "c": channels})
+        for (h, w, c), pos in shapes.groupby(["h", "w", "c"]).indices.items():
+            batch = np.stack([np.asarray(pixels.iloc[p], dtype=np.float32) for p in pos])
+            feats = conv_pool_features(batch.reshape(len(pos), int(h), int(w), int(c)))
+            for p, f in zip(pos, feats):
+                out[p] = f
+        yield pd.Series(out, dtype=object)
 
 
 def image_features(images: DataFrame, keep: list[str] | None = None) -> DataFrame:

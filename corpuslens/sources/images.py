@@ -7,6 +7,8 @@ fixed-size float arrays leave the task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.functions.png import PngError, decode_png_rgb, resize_nearest_hwc
+from corpuslens.functions.slices import slices
 
 DECODED = T.StructType([
     T.StructField("pixels", T.ArrayType(T.FloatType())),
@@ -51,18 +54,19 @@ def label_status(files: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _decoder(height: int, width: int):
     @F.pandas_udf(DECODED)
-    def decode(content: pd.Series) -> pd.DataFrame:
-        pixels, problems = [], []
-        for data in content:
-            try:
-                rgb = decode_png_rgb(data)
-                small = resize_nearest_hwc(rgb, height, width)
-                pixels.append((small.astype(np.float32) / np.float32(255.0)).reshape(-1))
-                problems.append(None)
-            except (PngError, ValueError):
-                pixels.append(None)
-                problems.append("undecodable")
-        return pd.DataFrame({"pixels": pixels, "problem": problems})
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for content, in slices((content,) for content in batches):
+            pixels, problems = [], []
+            for data in content:
+                try:
+                    rgb = decode_png_rgb(data)
+                    small = resize_nearest_hwc(rgb, height, width)
+                    pixels.append((small.astype(np.float32) / np.float32(255.0)).reshape(-1))
+                    problems.append(None)
+                except (PngError, ValueError):
+                    pixels.append(None)
+                    problems.append("undecodable")
+            yield pd.DataFrame({"pixels": pixels, "problem": problems})
     return decode
 
 
@@ -86,17 +90,18 @@ def read_photos(spark: SparkSession, folder: str, height: int, width: int) -> Da
     have null pixels.
     """
     @F.pandas_udf("array<float>")
-    def shrink(data: pd.Series, rows: pd.Series, columns: pd.Series, channels: pd.Series) -> pd.Series:
-        out = []
-        for content, h, w, c in zip(data, rows, columns, channels):
-            if h < 1 or w < 1:
-                out.append(None)
-                continue
-            small = resize_nearest_hwc(np.frombuffer(content, np.uint8).reshape(h, w, c), height, width)
-            # colours are stored as blue, green, red and perhaps alpha
-            rgb = small[..., 2::-1] if c > 1 else np.repeat(small, 3, axis=2)
-            out.append((rgb / np.float32(255)).astype(np.float32).reshape(-1))
-        return pd.Series(out, dtype=object)
+    def shrink(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for data, rows, columns, channels in slices(batches):
+            out = []
+            for content, h, w, c in zip(data, rows, columns, channels):
+                if h < 1 or w < 1:
+                    out.append(None)
+                    continue
+                small = resize_nearest_hwc(np.frombuffer(content, np.uint8).reshape(h, w, c), height, width)
+                # colours are stored as blue, green, red and perhaps alpha
+                rgb = small[..., 2::-1] if c > 1 else np.repeat(small, 3, axis=2)
+                out.append((rgb / np.float32(255)).astype(np.float32).reshape(-1))
+            yield pd.Series(out, dtype=object)
 
     image = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
     root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()
