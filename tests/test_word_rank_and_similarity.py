@@ -69,6 +69,15 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
     assert all(math.isclose(r["similarity"], expected[r["doc"], r["other"]][1], rel_tol=1e-9) for r in found)
 
 
+def test_similar_documents_do_not_depend_on_the_blocks_compared(spark):
+    make = random.Random(9)
+    rows = [(f"d{i}", f"w{w}", n) for i in range(50) for w, n in Counter(int(90 * make.random() ** 2) for _ in range(30)).items()]
+    vectors = tf_idf_vectors(spark.createDataFrame(rows, "doc string, word string, n long"))
+    one, many = ({(r["doc"], r["other"]): (r["rank"], round(r["similarity"], 9)) for r in most_similar(vectors, 3, block).collect()}
+                 for block in (50, 9))
+    assert len(one) >= 150 and one == many
+
+
 def test_a_tied_page_goes_to_the_first_theme_and_a_page_without_theme_to_none(spark):
     counts = [("d", 1, "ball", 2), ("d", 1, "law", 2), ("d", 1, "grass", 3), ("d", 2, "law", 1), ("d", 2, "court", 2),
               ("d", 3, "court", 1), ("d", 3, "rain", 4)]
