@@ -1,26 +1,32 @@
 """Topic models: document-term counts, vocabularies, topic-term tables.
 
 A document is one page.  The vocabulary is numbered by frequency with a
-distributed global ordinal; the LDA fit itself is MLlib's distributed
-expectation-maximisation.  MLlib keeps the topic-term matrix (topics x vocabulary) on the driver,
-so the vocabulary size is the one quantity of this module that reaches it.
+distributed global ordinal; the LDA fit is an expectation-maximisation over
+arrays of term numbers, one row per document.  The topic-term matrix (topics x
+vocabulary) goes through the driver to every task in each iteration, so the
+vocabulary size is the one quantity of this module that reaches it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpuslens.operators.frequency import count_by
 from corpuslens.operators.ordering import global_ordinal, top_k_with_ties
 from corpuslens.session import materialize
 
 DOC_KEY = ["doc", "page"]
+DOC_PRIOR, TERM_PRIOR = 50.0, 0.1  # occurrences that a document has in all topics, and a topic of each term, beforehand
+SHARE_STEPS = 5  # times that a document's topic shares are refined in an iteration
+DOCS_AT_ONCE = 500
 
 
 def document_term_counts(tokens: DataFrame, doc_key: list[str] | None = None) -> DataFrame:
@@ -106,51 +112,92 @@ def topic_contrast(wide: DataFrame, a: int = 1, b: int = 2, min_beta: float = 0.
     return top.select("term", f"topic{a}", f"topic{b}", "log_ratio", "direction")
 
 
-def page_term_vectors(tokens: DataFrame, doc_key: list[str] | None = None,
-                      min_df: float = 1.0):
-    """Count vectors per document for MLlib: ``doc_key, features`` and the vocabulary.
+def page_terms(counts: DataFrame, vocab: DataFrame, doc_key: list[str] | None = None) -> DataFrame:
+    """``doc_key, terms, counts``: the term numbers of each document and how often it has them."""
+    key = doc_key or DOC_KEY
+    return (document_term_matrix(counts, vocab, key).groupBy(*key).agg(F.collect_list(F.struct("term_id", "n")).alias("_terms"))
+            .select(*key, F.col("_terms.term_id").alias("terms"), F.col("_terms.n").alias("counts")))
+
+
+def _topic_counts(terms: np.ndarray, counts: np.ndarray, starts: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected occurrences per topic of every entry, and each document's topic shares, under the term shares ``beta``.
 
-    Each document's words are gathered into one array (bounded by the page
-    length); the vocabulary is uncapped.
+    The entries of document i begin at ``starts[i]``.
     """
-    key = doc_key or DOC_KEY
-    # Written once: the vocabulary count, the vectorizer fit and the transform
-    # all read these arrays instead of tokenizing the pages again.
-    docs = materialize(tokens.groupBy(*key).agg(F.collect_list("word").alias("words")), "page_words")
-    vocab_size = docs.select(F.explode("words").alias("word")).distinct().count()
-    cv = CountVectorizer(inputCol="words", outputCol="features",
-                         vocabSize=max(vocab_size, 1), minDF=min_df)
-    model = cv.fit(docs)
-    return model.transform(docs).select(*key, "features"), model.vocabulary
-
-
-def fit_lda(vectors: DataFrame, k: int = 2, seed: int = 1234, max_iter: int = 50):
-    """LDA fitted by MLlib's distributed expectation-maximisation.
-
-    Every document takes part in every iteration (no mini-batch sampling); on
-    pages whose languages differ mostly in function words this separates the
-    languages far better than the online optimizer.  The graph state is
-    checkpointed to the shared checkpoint folder every ten iterations, so a
-    lost executor does not replay the whole fit.
+    lengths = np.diff(starts, append=len(terms))
+    likely, shares = beta[:, terms], np.full((len(beta), len(starts)), 1 / len(beta))
+    for _ in range(SHARE_STEPS):
+        expected = likely * np.repeat(shares, lengths, axis=1)
+        expected *= counts / expected.sum(axis=0)
+        shares = np.add.reduceat(expected, starts, axis=1) + DOC_PRIOR / len(beta)
+        shares /= shares.sum(axis=0)
+    return expected, shares
+
+
+def _flat(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of a batch with their terms, counts and the first entry of each document."""
+    for first in range(0, len(batch), DOCS_AT_ONCE):
+        part = batch.slice(first, DOCS_AT_ONCE)
+        terms, counts = part["terms"], part["counts"]
+        starts = terms.value_lengths().to_numpy().cumsum()
+        yield part, terms.flatten().to_numpy(), counts.flatten().to_numpy(), np.concatenate([[0], starts[:-1]])
+
+
+def fit_lda(docs: DataFrame, n_terms: int, k: int = 2, seed: int = 1234, max_iter: int = 50) -> np.ndarray:
+    """Share of each term in each topic (``k`` x ``n_terms``), fitted by expectation-maximisation.
+
+    ``docs`` is the table of :func:`page_terms`.  Every document takes part in every
+    iteration: tasks work out the topics of its words, and Spark adds them up per
+    term.  The topics part slowly at first, so all iterations are run.
     """
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="em", checkpointInterval=10,
-              featuresCol="features", topicDistributionCol="topic_shares")
-    return lda.fit(vectors)
+    spark = docs.sparkSession
+    beta = np.random.default_rng(seed).gamma(100, 0.01, (k, n_terms))
+    beta /= beta.sum(axis=1, keepdims=True)
+    for _ in range(max_iter if n_terms else 0):
+        shared = spark.sparkContext.broadcast(beta)
+
+        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros_like(shared.value)
+            for batch in batches:
+                for _, terms, counts, starts in _flat(batch):
+                    expected, _ = _topic_counts(terms, counts, starts, shared.value)
+                    for topic, values in enumerate(expected):
+                        sums[topic] += np.bincount(terms, values, n_terms)
+            used = np.flatnonzero(sums.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[:, used])], ["term_id", *topics])
+
+        topics = [f"n{t}" for t in range(k)]
+        found = (docs.select("terms", "counts").mapInArrow(expect, ", ".join(["term_id long", *(f"{t} double" for t in topics)]))
+                 .groupBy("term_id").agg(*[F.sum(t).alias(t) for t in topics]).toPandas())
+        beta = np.full_like(beta, TERM_PRIOR)
+        beta[:, found["term_id"]] += found[topics].to_numpy().T
+        beta /= beta.sum(axis=1, keepdims=True)
+        shared.destroy()
+    return beta
+
+
+def topic_shares(docs: DataFrame, beta: np.ndarray, doc_key: list[str] | None = None) -> DataFrame:
+    """``doc_key, topic_shares``: the share of each topic in every document, as a vector."""
+    key = doc_key or DOC_KEY
+    shared = docs.sparkSession.sparkContext.broadcast(beta)
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, terms, counts, starts in _flat(batch):
+                shares = _topic_counts(terms, counts, starts, shared.value)[1]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in key), pa.array(list(shares.T))], [*key, "topic_shares"])
+
+    schema = T.StructType([*docs.select(*key).schema, T.StructField("topic_shares", T.ArrayType(T.DoubleType()))])
+    return docs.mapInArrow(share, schema).withColumn("topic_shares", array_to_vector("topic_shares"))
 
 
-def lda_beta(model, vocab: list[str], spark) -> DataFrame:
+def lda_beta(beta: np.ndarray, vocab: DataFrame) -> DataFrame:
     """``topic, term, beta`` for every topic (1-based) and vocabulary word."""
-    topics = model.describeTopics(len(vocab))
-    # MLlib hands the vocabulary over as a driver-side list; a pandas frame
-    # sends it to the executors in Arrow batches rather than row by row.
-    terms = spark.createDataFrame(
-        pd.DataFrame({"term_index": np.arange(len(vocab), dtype=np.int32),
-                      "term": pd.Series(vocab, dtype=object)}),
-        "term_index int, term string")
-    long = topics.select((F.col("topic") + 1).cast("int").alias("topic"),
-                         F.inline(F.arrays_zip(F.col("termIndices").alias("term_index"),
-                                               F.col("termWeights").alias("beta"))))
-    return long.join(terms, "term_index").select("topic", "term", "beta")
+    k, n_terms = beta.shape
+    shares = vocab.sparkSession.createDataFrame(
+        pd.DataFrame({"term_id": np.arange(n_terms, dtype=np.int32), **{f"topic{t + 1}": beta[t] for t in range(k)}}),
+        ", ".join(["term_id int", *(f"topic{t + 1} double" for t in range(k))]))
+    return beta_long(vocab.select("term_id", F.col("word").alias("term")).join(shares, "term_id"), k)
 
 
 def dominant_topic(shares: DataFrame, doc_key: list[str] | None = None) -> DataFrame:

@@ -69,15 +69,14 @@ def topic_contrast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return resampling.contrast_intervals(topics.document_term_counts(labelled, ["doc", "page", "topic"]))
 
 
-def _fit(spark: SparkSession, base_dir: str, out: str):
-    toks = topic_tokens(spark, base_dir)
-    vectors, vocab = topics.page_term_vectors(toks)
-    model = topics.fit_lda(vectors, k=N_TOPICS, seed=SEED)
-    model.transform(vectors).select("doc", "page", "topic_shares") \
-         .write.mode("errorifexists").parquet(f"{out}/page_topic_shares")
-    beta = topics.lda_beta(model, vocab, spark)
-    beta.write.mode("errorifexists").parquet(f"{out}/topic_terms")
-    return spark.read.parquet(f"{out}/topic_terms"), model
+def _fit(counts: DataFrame, out: str) -> DataFrame:
+    spark = counts.sparkSession
+    vocab = materialize(topics.vocabulary(counts), "vocabulary")
+    pages = materialize(topics.page_terms(counts, vocab), "page-terms")
+    shares = topics.fit_lda(pages, vocab.count(), k=N_TOPICS, seed=SEED)
+    topics.topic_shares(pages, shares).write.mode("errorifexists").parquet(f"{out}/page_topic_shares")
+    topics.lda_beta(shares, vocab).write.mode("errorifexists").parquet(f"{out}/topic_terms")
+    return spark.read.parquet(f"{out}/topic_terms")
 
 
 def fit_topics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,8 +85,7 @@ def fit_topics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     Writes ``page_topic_shares`` and ``topic_terms`` under ``out_dir``.
     """
     out = out_dir or scratch_path(spark, "fit_topics")
-    beta, _ = _fit(spark, base_dir, out)
-    return beta
+    return _fit(materialize(document_term_counts(spark, base_dir), "document_term_counts"), out)
 
 
 def topic_model_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,9 +95,8 @@ def topic_model_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     ``topic_contrast`` under ``out_dir``; returns the top 10 terms per topic.
     """
     out = out_dir or scratch_path(spark, "topic_model_report")
-    topics.document_term_counts(topic_tokens(spark, base_dir)) \
-          .write.mode("errorifexists").parquet(f"{out}/document_terms")
-    beta, _ = _fit(spark, base_dir, out)
+    document_term_counts(spark, base_dir).write.mode("errorifexists").parquet(f"{out}/document_terms")
+    beta = _fit(spark.read.parquet(f"{out}/document_terms"), out)
     topics.topic_contrast(topics.pivot_topics(beta, N_TOPICS)) \
           .write.mode("errorifexists").parquet(f"{out}/topic_contrast")
     return topics.top_topic_terms(beta, 10)
@@ -113,7 +110,7 @@ def document_topic_shares(spark: SparkSession, base_dir: str, out_dir: str | Non
     a surviving word have no row.
     """
     out = out_dir or scratch_path(spark, "document_topic_shares")
-    _fit(spark, base_dir, out)
+    _fit(materialize(document_term_counts(spark, base_dir), "document_term_counts"), out)
     return topics.topic_shares_long(spark.read.parquet(f"{out}/page_topic_shares"))
 
 
@@ -126,6 +123,6 @@ def report_topic_mix(spark: SparkSession, base_dir: str, out_dir: str | None = N
     ``out_dir``.
     """
     out = out_dir or scratch_path(spark, "report_topic_mix")
-    _fit(spark, base_dir, out)
+    _fit(materialize(document_term_counts(spark, base_dir), "document_term_counts"), out)
     shares = topics.topic_shares_long(spark.read.parquet(f"{out}/page_topic_shares"))
     return topics.topic_mix(shares, ["doc"])
