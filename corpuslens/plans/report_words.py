@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.functions.text import is_danish_word
+from corpuslens.functions.text import is_danish_word, words
 from corpuslens.operators import collocations, frequency, misread, search, sentiment, similarity, themes, tokens
 from corpuslens.operators.ordering import position_in_group, top_k_with_ties
 from corpuslens.session import materialize, scratch_path
@@ -34,6 +34,13 @@ def page_tokens(spark: SparkSession, base_dir: str, extra: list[str] | None = No
     return tokens.tokenize(pages, ["doc", "page", *(extra or [])])
 
 
+def page_word_counts(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """``doc, page, word, n`` (plus ``extra`` page columns): occurrences of every word on each current page."""
+    keys = ["doc", "page", *(extra or [])]
+    pages = current_pages(read_table(spark, base_dir, "report_pages"), [*keys, "text"])
+    return frequency.counts_within_rows(pages, keys, words(F.col("text")))
+
+
 def cleaned_tokens(spark: SparkSession, base_dir: str, extra: list[str] | None = None,
                    min_chars: int | None = None) -> DataFrame:
     """Tokens of current pages without stop words, passing the alphabet test."""
@@ -255,7 +262,8 @@ def similar_reports(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame
 
 def theme_word_candidates(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Words that a theme dictionary lacks: per theme, those most typical of the pages where that theme leads."""
-    counts = frequency.word_counts(cleaned_tokens(spark, base_dir), ["doc", "page"])
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"))
+    counts = tokens.clean_words(page_word_counts(spark, base_dir), stop)
     dictionary = theme_dictionary(read_table(spark, base_dir, "theme_words"), THEME_DICTIONARY)
     return themes.leading_theme_words(counts, dictionary, ["doc", "page"], k)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.operators import resampling, tokens, topics
-from corpuslens.plans.report_words import page_tokens
+from corpuslens.plans.report_words import page_tokens, page_word_counts
 from corpuslens.session import materialize, scratch_path
 from corpuslens.sources.tables import read_table
 from corpuslens.sources.word_lists import stop_word_set
@@ -22,9 +22,10 @@ def topic_tokens(spark: SparkSession, base_dir: str, extra: list[str] | None = N
     return tokens.drop_digit_words(tokens.remove_stopwords(page_tokens(spark, base_dir, extra), stop))
 
 
-def document_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def document_term_counts(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Occurrences of each cleaned word on each page."""
-    return topics.document_term_counts(topic_tokens(spark, base_dir))
+    stop = stop_word_set(read_table(spark, base_dir, "stop_words"), TOPIC_STOP_LIST)
+    return tokens.drop_digit_words(tokens.remove_stopwords(page_word_counts(spark, base_dir, extra), stop))
 
 
 def document_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,8 +35,7 @@ def document_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     the vocabulary numbering and the matrix both read them, so the pages are
     tokenized once.
     """
-    counts = materialize(topics.document_term_counts(topic_tokens(spark, base_dir)),
-                         "document_term_counts")
+    counts = materialize(document_term_counts(spark, base_dir), "document_term_counts")
     return topics.document_term_matrix(counts, topics.vocabulary(counts))
 
 
@@ -65,8 +65,8 @@ def topic_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_contrast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log ratio of every frequent term between English and Danish pages, with a 95% interval over resampled pages."""
-    labelled = topic_tokens(spark, base_dir, ["lang"]).withColumn("topic", _language_topic()).where("topic is not null")
-    return resampling.contrast_intervals(topics.document_term_counts(labelled, ["doc", "page", "topic"]))
+    labelled = document_term_counts(spark, base_dir, ["lang"]).withColumn("topic", _language_topic()).where("topic is not null")
+    return resampling.contrast_intervals(labelled.drop("lang"))
 
 
 def _fit(counts: DataFrame, out: str) -> DataFrame:

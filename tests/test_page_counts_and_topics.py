@@ -1,10 +1,12 @@
-"""Topics of pages with two vocabularies."""
+"""Words counted page by page, and topics of pages with two vocabularies."""
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from corpuslens.operators import topics
+from corpuslens.operators.frequency import counts_within_rows
 
 
 def test_pages_of_two_vocabularies_get_two_topics(spark):
@@ -16,3 +18,10 @@ def test_pages_of_two_vocabularies_get_two_topics(spark):
     assert beta.shape == (2, vocab.count()) and np.allclose(beta.sum(axis=1), 1) and (beta > 0).all()
     found = {r["page"]: r["topic"] for r in topics.dominant_topic(topics.topic_shares(pages, beta)).collect()}
     assert len(found) == 60 and len({(page % 2, topic) for page, topic in found.items()}) == 2
+
+
+def test_words_are_counted_without_gathering_them_from_many_rows(spark):
+    rows = [(1, ["b", "a", "b", "ab"]), (2, []), (3, None), (4, ["a"]), (4, ["c", "c", "c"])]
+    counts = counts_within_rows(spark.createDataFrame(rows, "page int, words array<string>"), ["page"], F.col("words"))
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "ab", 1), (1, "b", 2), (4, "a", 1), (4, "c", 3)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
