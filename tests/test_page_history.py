@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from corpuslens.operators.history import as_of, page_history
@@ -17,3 +19,12 @@ def test_pages_at_any_time_are_the_current_ones_of_earlier_extractions(spark, sf
     for time in (first, first + (last - first) / 2, last):
         expected = current_pages(pages.where(F.col("extracted_at") <= time), columns)
         assert sorted(as_of(history, F.lit(time)).select(columns).collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_pages_are_shuffled_before_their_text_is_sorted(spark):
+    rows = [("d", page, page * 10 + version, f"text {version}", "da", dt.datetime(2024, 1, 1 + version)) for page in (1, 2) for version in (0, 1, 2)]
+    extracts = spark.createDataFrame(rows, "doc string, page int, page_uid long, text string, lang string, extracted_at timestamp")
+    current = current_pages(extracts, ["doc", "page", "text"])
+    before_shuffle = current._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+    assert sorted(map(tuple, current.collect())) == [("d", 1, "text 2"), ("d", 2, "text 2")]
