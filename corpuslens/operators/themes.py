@@ -120,6 +120,17 @@ def theme_trend(per_page: DataFrame, doc: str = "doc", page: str = "page") -> Da
                F.col("running_n") / F.col("running_words")).alias("running_share"))
 
 
+def words_by_leading_theme(counts: DataFrame, dictionary: DataFrame, page: list[str]) -> DataFrame:
+    """``_leading, word, _theme, n``: occurrences of every word, with its theme, on the pages where each theme leads."""
+    tagged = categorize(counts, dictionary, other="").withColumn("_theme", F.nullif("category", F.lit("")))
+    totals = tagged.where(F.col("_theme").isNotNull()).groupBy(*page, "_theme").agg(F.sum("n").alias("_n"))
+    # the smallest of (-n, name) is the leading theme
+    leading = totals.groupBy(*page).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("_theme").alias("name")))["name"].alias("_leading"))
+    # One row per page is looked up by hash; a merge join would sort the words of all pages.
+    return (tagged.join(leading.hint("shuffle_hash"), page, "left")
+            .groupBy("_leading", "word", "_theme").agg(F.sum("n").alias("n")))
+
+
 def leading_theme_words(counts: DataFrame, dictionary: DataFrame, page: list[str], k: int = 20) -> DataFrame:
     """Per theme, the ``k`` words it lacks that are most typical of the pages where it leads.
 
@@ -130,11 +141,7 @@ def leading_theme_words(counts: DataFrame, dictionary: DataFrame, page: list[str
     Columns: ``category, word, n`` (on the theme's pages), ``score, rank``; ties
     are kept.
     """
-    tagged = categorize(counts, dictionary, other="").withColumn("_theme", F.nullif("category", F.lit("")))
-    totals = tagged.where(F.col("_theme").isNotNull()).groupBy(*page, "_theme").agg(F.sum("n").alias("_n"))
-    # the smallest of (-n, name) is the leading theme
-    leading = totals.groupBy(*page).agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("_theme").alias("name")))["name"].alias("_leading"))
-    used = materialize(tagged.join(leading, page, "left").groupBy("_leading", "word", "_theme").agg(F.sum("n").alias("n")), "theme-page-words")
+    used = materialize(words_by_leading_theme(counts, dictionary, page), "theme-page-words")
 
     whole = used.agg(F.sum("n").alias("_all"))
     theirs = used.where(F.col("_leading").isNotNull()).groupBy("_leading").agg(F.sum("n").alias("_c"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators import topics
 from corpuslens.operators.frequency import counts_within_rows
+from corpuslens.operators.themes import words_by_leading_theme
 
 
 def test_pages_of_two_vocabularies_get_two_topics(spark):
@@ -25,3 +26,13 @@ def test_words_are_counted_without_gathering_them_from_many_rows(spark):
     counts = counts_within_rows(spark.createDataFrame(rows, "page int, words array<string>"), ["page"], F.col("words"))
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "ab", 1), (1, "b", 2), (4, "a", 1), (4, "c", 3)]
     assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_meet_the_leading_theme_of_their_page_without_being_sorted(spark):
+    counts = spark.createDataFrame([("d", 1, "goal", 3), ("d", 1, "money", 1), ("d", 1, "x", 2), ("d", 2, "x", 5)],
+                                   "doc string, page int, word string, n long")
+    dictionary = spark.createDataFrame([("goal", "sport"), ("money", "trade")], "word string, category string")
+    found = words_by_leading_theme(counts, dictionary, ["doc", "page"])
+    assert {tuple(r) for r in found.collect()} == {("sport", "goal", "sport", 3), ("sport", "money", "trade", 1),
+                                                   ("sport", "x", None, 2), (None, "x", None, 5)}
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
