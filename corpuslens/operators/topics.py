@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from corpuslens.session import materialize
 DOC_KEY = ["doc", "page"]
 DOC_PRIOR, TERM_PRIOR = 50.0, 0.1  # occurrences that a document has in all topics, and a topic of each term, beforehand
 SHARE_STEPS = 5  # times that a document's topic shares are refined in an iteration
-DOCS_AT_ONCE = 500
+DOCS_AT_ONCE = 100
+PACKED = ["terms", "counts", "starts"]
 
 
 def document_term_counts(tokens: DataFrame, doc_key: list[str] | None = None) -> DataFrame:
@@ -120,18 +122,24 @@ def page_terms(counts: DataFrame, vocab: DataFrame, doc_key: list[str] | None =
 
 
 def _topic_counts(terms: np.ndarray, counts: np.ndarray, starts: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expected occurrences per topic of every entry, and each document's topic shares, under the term shares ``beta``.
+    """Each document's topic shares under the term shares ``beta``, and per topic and entry
+    the expected occurrences divided by the term's share.
 
     The entries of document i begin at ``starts[i]``.
     """
     lengths = np.diff(starts, append=len(terms))
-    likely, shares = beta[:, terms], np.full((len(beta), len(starts)), 1 / len(beta))
+    likely = [topic.take(terms) for topic in beta]
+    shares, product = np.full((len(beta), len(starts)), 1 / len(beta)), np.empty(len(terms))
     for _ in range(SHARE_STEPS):
-        expected = likely * np.repeat(shares, lengths, axis=1)
-        expected *= counts / expected.sum(axis=0)
-        shares = np.add.reduceat(expected, starts, axis=1) + DOC_PRIOR / len(beta)
+        spread = [np.repeat(topic, lengths) for topic in shares]
+        weight = spread[0] * likely[0]
+        for share, chance in zip(spread[1:], likely[1:]):
+            weight += np.multiply(share, chance, out=product)
+        np.divide(counts, weight, out=weight)
+        shares *= [np.add.reduceat(np.multiply(weight, chance, out=product), starts) for chance in likely]
+        shares += DOC_PRIOR / len(beta)
         shares /= shares.sum(axis=0)
-    return expected, shares
+    return shares, np.multiply(spread, weight)
 
 
 def _flat(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -143,36 +151,48 @@ def _flat(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, n
         yield part, terms.flatten().to_numpy(), counts.flatten().to_numpy(), np.concatenate([[0], starts[:-1]])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per part of a batch, its terms, counts and starts as bytes, which Spark hands on without looking at each number."""
+    for batch in batches:
+        for _, *arrays in _flat(batch):
+            yield pa.RecordBatch.from_arrays([pa.array([a.astype(np.int32).tobytes()]) for a in arrays], PACKED)
+
+
 def fit_lda(docs: DataFrame, n_terms: int, k: int = 2, seed: int = 1234, max_iter: int = 50) -> np.ndarray:
     """Share of each term in each topic (``k`` x ``n_terms``), fitted by expectation-maximisation.
 
     ``docs`` is the table of :func:`page_terms`.  Every document takes part in every
     iteration: tasks work out the topics of its words, and Spark adds them up per
-    term.  The topics part slowly at first, so all iterations are run.
+    term.  The topics part slowly at first, so all iterations are run.  The documents
+    are dealt out evenly and kept on the executors' disks for all iterations.
     """
     spark = docs.sparkSession
     beta = np.random.default_rng(seed).gamma(100, 0.01, (k, n_terms))
     beta /= beta.sum(axis=1, keepdims=True)
+    parts = (docs.select("terms", "counts").mapInArrow(_packed, ", ".join(f"{c} binary" for c in PACKED))
+             .repartition(3 * spark.sparkContext.defaultParallelism).persist(StorageLevel.DISK_ONLY))
+    topics = [f"n{t}" for t in range(k)]
     for _ in range(max_iter if n_terms else 0):
         shared = spark.sparkContext.broadcast(beta)
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros_like(shared.value)
             for batch in batches:
-                for _, terms, counts, starts in _flat(batch):
-                    expected, _ = _topic_counts(terms, counts, starts, shared.value)
-                    for topic, values in enumerate(expected):
+                for part in zip(*batch.columns):
+                    terms, counts, starts = (np.frombuffer(a.as_buffer(), np.int32) for a in part)
+                    for topic, values in enumerate(_topic_counts(terms, counts, starts, shared.value)[1]):
                         sums[topic] += np.bincount(terms, values, n_terms)
+            sums *= shared.value
             used = np.flatnonzero(sums.any(axis=0))
             yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[:, used])], ["term_id", *topics])
 
-        topics = [f"n{t}" for t in range(k)]
-        found = (docs.select("terms", "counts").mapInArrow(expect, ", ".join(["term_id long", *(f"{t} double" for t in topics)]))
+        found = (parts.mapInArrow(expect, ", ".join(["term_id long", *(f"{t} double" for t in topics)]))
                  .groupBy("term_id").agg(*[F.sum(t).alias(t) for t in topics]).toPandas())
         beta = np.full_like(beta, TERM_PRIOR)
         beta[:, found["term_id"]] += found[topics].to_numpy().T
         beta /= beta.sum(axis=1, keepdims=True)
         shared.destroy()
+    parts.unpersist()
     return beta
 
 
@@ -184,7 +204,7 @@ def topic_shares(docs: DataFrame, beta: np.ndarray, doc_key: list[str] | None =
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, terms, counts, starts in _flat(batch):
-                shares = _topic_counts(terms, counts, starts, shared.value)[1]
+                shares = _topic_counts(terms, counts, starts, shared.value)[0]
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in key), pa.array(list(shares.T))], [*key, "topic_shares"])
 
     schema = T.StructType([*docs.select(*key).schema, T.StructField("topic_shares", T.ArrayType(T.DoubleType()))])

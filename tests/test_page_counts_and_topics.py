@@ -21,6 +21,19 @@ def test_pages_of_two_vocabularies_get_two_topics(spark):
     assert len(found) == 60 and len({(page % 2, topic) for page, topic in found.items()}) == 2
 
 
+def test_pages_are_read_once_for_all_iterations_of_the_fit(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    pages = spark.createDataFrame([([0, 1], [3, page]) for page in range(1, 251)], "terms array<int>, counts array<long>")
+    topics.fit_lda(pages.mapInArrow(count, pages.schema), 2, max_iter=4)
+    assert seen.value == 250
+
+
 def test_words_are_counted_without_gathering_them_from_many_rows(spark):
     rows = [(1, ["b", "a", "b", "ab"]), (2, []), (3, None), (4, ["a"]), (4, ["c", "c", "c"])]
     counts = counts_within_rows(spark.createDataFrame(rows, "page int, words array<string>"), ["page"], F.col("words"))
