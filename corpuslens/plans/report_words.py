@@ -37,7 +37,7 @@ def page_tokens(spark: SparkSession, base_dir: str, extra: list[str] | None = No
 def page_word_counts(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
     """``doc, page, word, n`` (plus ``extra`` page columns): occurrences of every word on each current page."""
     keys = ["doc", "page", *(extra or [])]
-    pages = current_pages(read_table(spark, base_dir, "report_pages"), [*keys, "text"])
+    pages = current_pages(read_table(spark, base_dir, "report_pages"), [*keys, "text"], spread=True)
     return frequency.counts_within_rows(pages, keys, words(F.col("text")))
 
 

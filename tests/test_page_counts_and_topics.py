@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpuslens.operators import topics
 from corpuslens.operators.frequency import counts_within_rows
 from corpuslens.operators.themes import words_by_leading_theme
+from corpuslens.sources.pages import current_pages
 
 
 def test_pages_of_two_vocabularies_get_two_topics(spark):
@@ -49,3 +50,8 @@ def test_words_meet_the_leading_theme_of_their_page_without_being_sorted(spark):
     assert {tuple(r) for r in found.collect()} == {("sport", "goal", "sport", 3), ("sport", "money", "trade", 1),
                                                    ("sport", "x", None, 2), (None, "x", None, 5)}
     assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pages_with_long_work_are_spread_over_all_shuffle_partitions(spark):
+    rows = spark.range(100).selectExpr("id page_uid", "concat('d', id % 7) doc", "int(id) page", "'a' text", "timestamp'2024-01-01' extracted_at")
+    assert current_pages(rows, ["doc", "page", "text"], spread=True).rdd.getNumPartitions() == 8
