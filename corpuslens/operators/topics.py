@@ -127,7 +127,7 @@ def _topic_counts(terms: np.ndarray, counts: np.ndarray, starts: np.ndarray, bet
 
     The entries of document i begin at ``starts[i]``.
     """
-    lengths = np.diff(starts, append=len(terms))
+    lengths, counts = np.diff(starts, append=len(terms)), counts.astype(np.float64)
     likely = [topic.take(terms) for topic in beta]
     shares, product = np.full((len(beta), len(starts)), 1 / len(beta)), np.empty(len(terms))
     for _ in range(SHARE_STEPS):
@@ -151,11 +151,23 @@ def _flat(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, n
         yield part, terms.flatten().to_numpy(), counts.flatten().to_numpy(), np.concatenate([[0], starts[:-1]])
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 in the narrowest type that holds them all, then the bytes that each takes."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    return narrow.tobytes() + bytes([narrow.itemsize])
+
+
+def from_bytes(data: bytes | pa.Buffer) -> np.ndarray:
+    """The numbers of :func:`to_bytes`."""
+    width = memoryview(data)[-1]
+    return np.frombuffer(data, f"u{width}", (len(data) - 1) // width).astype(np.int64)
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per part of a batch, its terms, counts and starts as bytes, which Spark hands on without looking at each number."""
     for batch in batches:
         for _, *arrays in _flat(batch):
-            yield pa.RecordBatch.from_arrays([pa.array([a.astype(np.int32).tobytes()]) for a in arrays], PACKED)
+            yield pa.RecordBatch.from_arrays([pa.array([to_bytes(a)]) for a in arrays], PACKED)
 
 
 def fit_lda(docs: DataFrame, n_terms: int, k: int = 2, seed: int = 1234, max_iter: int = 50) -> np.ndarray:
@@ -179,17 +191,19 @@ def fit_lda(docs: DataFrame, n_terms: int, k: int = 2, seed: int = 1234, max_ite
             sums = np.zeros_like(shared.value)
             for batch in batches:
                 for part in zip(*batch.columns):
-                    terms, counts, starts = (np.frombuffer(a.as_buffer(), np.int32) for a in part)
+                    terms, counts, starts = (from_bytes(a.as_buffer()) for a in part)
                     for topic, values in enumerate(_topic_counts(terms, counts, starts, shared.value)[1]):
                         sums[topic] += np.bincount(terms, values, n_terms)
             sums *= shared.value
             used = np.flatnonzero(sums.any(axis=0))
             yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[:, used])], ["term_id", *topics])
 
+        # Dealt out by term first: a task has each term once, so it has nothing to add up before.
         found = (parts.mapInArrow(expect, ", ".join(["term_id long", *(f"{t} double" for t in topics)]))
-                 .groupBy("term_id").agg(*[F.sum(t).alias(t) for t in topics]).toPandas())
+                 .repartition(spark.sparkContext.defaultParallelism, "term_id")
+                 .groupBy("term_id").agg(*[F.sum(t).alias(t) for t in topics]).toArrow())
         beta = np.full_like(beta, TERM_PRIOR)
-        beta[:, found["term_id"]] += found[topics].to_numpy().T
+        beta[:, found["term_id"].to_numpy()] += [found[t].to_numpy() for t in topics]
         beta /= beta.sum(axis=1, keepdims=True)
         shared.destroy()
     parts.unpersist()

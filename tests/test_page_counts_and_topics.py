@@ -55,3 +55,9 @@ def test_words_meet_the_leading_theme_of_their_page_without_being_sorted(spark):
 def test_pages_with_long_work_are_spread_over_all_shuffle_partitions(spark):
     rows = spark.range(100).selectExpr("id page_uid", "concat('d', id % 7) doc", "int(id) page", "'a' text", "timestamp'2024-01-01' extracted_at")
     assert current_pages(rows, ["doc", "page", "text"], spread=True).rdd.getNumPartitions() == 8
+
+
+def test_numbers_are_packed_in_the_fewest_bytes(spark):
+    for numbers, width in [([], 1), ([0, 255], 1), ([256, 3], 2), ([65536], 4), ([2**32], 8)]:
+        packed = topics.to_bytes(np.array(numbers, np.int64))
+        assert len(packed) == width * len(numbers) + 1 and topics.from_bytes(packed).tolist() == numbers
