@@ -3,6 +3,8 @@ watch classifier and scoring files with a network trained elsewhere."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
@@ -14,7 +16,7 @@ from corpuslens.operators import classify
 from corpuslens.operators.metrics import argmax_first
 from corpuslens.session import materialize, scratch_path
 from corpuslens.sources.images import attach_labels as attach
-from corpuslens.sources.images import decode_files, label_status, read_photos
+from corpuslens.sources.images import decode_files, label_status, png_pixels, read_photos
 from corpuslens.sources.tables import read_table
 
 TARGET_HEIGHT, TARGET_WIDTH = 75, 100
@@ -92,16 +94,21 @@ def score_files(files: DataFrame, layers: DataFrame) -> DataFrame:
 
     ``layers`` has one row per layer: ``position``, ``kind`` (``conv`` or
     ``dense``), ``shape``, ``weights`` (row-major) and ``bias``.  Undecodable
-    files give no row.
+    files give no row.  A file is decoded and scored in one go, so that a task
+    needs one Python process and holds the pixels of one image.
     """
     network = files.sparkSession.sparkContext.broadcast(_network(layers))
 
-    @F.pandas_udf("array<double>")
-    def score(pixels: pd.Series) -> pd.Series:
-        return pd.Series([class_probabilities(p.reshape(TARGET_HEIGHT, TARGET_WIDTH, 3), network.value) for p in pixels])
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path, data in zip(batch["path"], batch["content"]):
+                pixels = png_pixels(data, TARGET_HEIGHT, TARGET_WIDTH)
+                if pixels is not None:
+                    found.append((path, class_probabilities(pixels.reshape(TARGET_HEIGHT, TARGET_WIDTH, 3), network.value)))
+            yield pd.DataFrame(found, columns=["path", "probability"])
 
-    decoded = decode_files(files.select("path", "content"), TARGET_HEIGHT, TARGET_WIDTH, ["path"])
-    return (decoded.where(F.col("problem").isNull()).select("path", score("pixels").alias("probability"))
+    return (files.select("path", "content").mapInPandas(score, "path string, probability array<double>")
             .withColumn("prediction", argmax_first(F.col("probability"))))
 
 

@@ -52,21 +52,21 @@ def label_status(files: DataFrame, labels: DataFrame) -> DataFrame:
                   .drop("_labels", "_label"))
 
 
+def png_pixels(data: bytes, height: int, width: int) -> np.ndarray | None:
+    """The image in ``data`` at ``height`` x ``width``, flattened, with values in 0..1; undecodable bytes give none."""
+    try:
+        small = resize_nearest_hwc(decode_png_rgb(data), height, width)
+    except (PngError, ValueError):
+        return None
+    return (small.astype(np.float32) / np.float32(255.0)).reshape(-1)
+
+
 def _decoder(height: int, width: int):
     @F.pandas_udf(DECODED)
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for content, in slices((content,) for content in batches):
-            pixels, problems = [], []
-            for data in content:
-                try:
-                    rgb = decode_png_rgb(data)
-                    small = resize_nearest_hwc(rgb, height, width)
-                    pixels.append((small.astype(np.float32) / np.float32(255.0)).reshape(-1))
-                    problems.append(None)
-                except (PngError, ValueError):
-                    pixels.append(None)
-                    problems.append("undecodable")
-            yield pd.DataFrame({"pixels": pixels, "problem": problems})
+            pixels = [png_pixels(data, height, width) for data in content]
+            yield pd.DataFrame({"pixels": pixels, "problem": ["undecodable" if p is None else None for p in pixels]})
     return decode
 
 
