@@ -67,6 +67,17 @@ def _divide(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": rows["doc"].iloc[0], "start": pages[starts]})
 
 
+def window_words(units: DataFrame, placed: DataFrame, lengths: DataFrame, sizes: DataFrame, step: int) -> DataFrame:
+    """The words of every window, two steps long, dealt out by window: else Spark may put them where the few
+    rows of ``placed`` are, all in one task."""
+    part = F.floor((F.col("position") - 1) / step)
+    last = F.greatest(F.lit(0), F.ceil(F.col("units") / step) - 2)
+    windows = F.sequence(F.greatest(F.lit(0), part - 1), F.least(part, last))
+    return (units.join(placed, ["doc", "start"]).join(lengths, "doc").join(sizes, "doc")
+            .select("doc", "start", "word", "n", "total", "distinct", F.explode(windows).alias("window"))
+            .repartition("doc", "window"))
+
+
 def section_starts(counts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc, start``: the first page with words of every section, from counts ``doc, page, word, n``.
 
@@ -76,16 +87,12 @@ def section_starts(counts: DataFrame, window: int = WINDOW) -> DataFrame:
     joins those that a window's edge had parted, until no border falls away.
     """
     units = materialize(counts.select("doc", F.col("page").alias("start"), "word", "n"), "page-words")
-    sizes = units.groupBy("doc").agg(F.sum("n").alias("total"), F.count_distinct("word").alias("distinct"))
+    sizes = materialize(units.groupBy("doc").agg(F.sum("n").alias("total"), F.count_distinct("word").alias("distinct")), "document-sizes")
     step, found = window // 2, None
     while True:
-        placed = group_ordinal(units.select("doc", "start").distinct(), ["doc"], "start", out="position")
+        placed = materialize(group_ordinal(units.select("doc", "start").distinct(), ["doc"], "start", out="position"), "page-places")
         lengths = placed.groupBy("doc").agg(F.max("position").alias("units"))
-        part = F.floor((F.col("position") - 1) / step)
-        last = F.greatest(F.lit(0), F.ceil(F.col("units") / step) - 2)
-        windows = F.sequence(F.greatest(F.lit(0), part - 1), F.least(part, last))
-        rows = (units.join(placed, ["doc", "start"]).join(lengths, "doc").join(sizes, "doc")
-                .select("doc", "start", "word", "n", "total", "distinct", F.explode(windows).alias("window")))
+        rows = window_words(units, placed, lengths, sizes, step)
         starts = materialize(rows.groupBy("doc", "window").applyInPandas(_divide, "doc string, start int").distinct(),
                              "section-starts")
         fewer = (starts.groupBy("doc").agg(F.count("*").alias("left")).join(lengths, "doc")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from corpuslens.operators.resampling import contrast_intervals
-from corpuslens.operators.segmentation import segment_pages
+from corpuslens.operators.segmentation import segment_pages, window_words
 
 COUNTS = "doc string, page int, word string, n long"
 
@@ -100,3 +102,13 @@ def test_intervals_equal_a_plain_bootstrap(spark):
 
 def test_no_pages_give_no_intervals(spark):
     assert contrast_intervals(spark.createDataFrame([], "doc string, page int, topic int, word string, n long")).count() == 0
+
+
+def test_windows_of_a_document_are_dealt_to_several_tasks(spark):
+    units = spark.createDataFrame([("d", page, "a", 1) for page in range(1, 41)], "doc string, start int, word string, n long")
+    placed = units.select("doc", "start", F.col("start").cast("long").alias("position"))
+    lengths = spark.createDataFrame([("d", 40)], "doc string, units long")
+    sizes = spark.createDataFrame([("d", 40, 1)], "doc string, total long, distinct long")
+    rows = window_words(units, placed, lengths, sizes, 2)
+    assert rows.groupBy("window").count().count() == 19
+    assert re.search(r"Exchange hashpartitioning\(doc#\d+, window#\d+L?, ", rows._jdf.queryExecution().executedPlan().toString())
